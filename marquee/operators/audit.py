@@ -133,16 +133,17 @@ def privilege_escalation(grants: DataFrame, as_of, lookback: dt.timedelta = dt.t
 # ------------------------------------------------------------------ detections
 
 
-def trailing_count(
-    events: DataFrame, key: str, ts: str, window_us: int, bucket_us: int = HOUR_US
+def trailing_window(
+    events: DataFrame, keys: list[str], ts: str, window_us: int, aggs: dict, bucket_us: int = HOUR_US
 ) -> DataFrame:
-    """For each event, how many events of the same key fall in ``[t - window, t]``.
+    """For each event, aggregates over the same key's events in ``[t - window, t]``.
 
     Events are split into fixed time buckets per key; an event also joins the
     next bucket as context when it lies within ``window`` of that bucket's
     start.  A range window inside (key, bucket) then sees every event of the
     trailing interval, and no partition is larger than one key's bucket plus
-    its window.  Peers at the same instant are all counted.
+    its window.  Peers at the same instant are all included.  ``aggs`` maps
+    output names to aggregate Columns (e.g. ``F.count(F.lit(1))``).
     """
     if bucket_us < window_us:
         raise ValueError("bucket must be at least as long as the window")
@@ -154,9 +155,15 @@ def trailing_count(
         .withColumn("_target", F.lit(False))
     )
     both = own.unionByName(spill)
-    w = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-window_us, 0)
-    counted = both.withColumn("in_window", F.count(F.lit(1)).over(w))
-    return counted.where("_target").drop("_t", "_b", "_target")
+    w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-window_us, 0)
+    for name, agg in aggs.items():
+        both = both.withColumn(name, agg.over(w))
+    return both.where("_target").drop("_t", "_b", "_target")
+
+
+def trailing_count(events: DataFrame, key: str, ts: str, window_us: int, bucket_us: int = HOUR_US) -> DataFrame:
+    """Per event, the number of same-key events in ``[t - window, t]`` (column ``in_window``)."""
+    return trailing_window(events, [key], ts, window_us, {"in_window": F.count(F.lit(1))}, bucket_us)
 
 
 def brute_force(logins: DataFrame, n: int = 3, window: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
@@ -287,3 +294,56 @@ def catalog_recon(queries: DataFrame, n: int = 5) -> DataFrame:
         F.max("start_time").alias("last_at"),
     )
     return g.where(F.col("lookups") >= n)
+
+
+def correlate_logs(app_log: DataFrame, queries: DataFrame, pattern: str,
+                   window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Extract a user from raw application log lines and attach that user's queries of the preceding ``window``.
+
+    ``pattern``'s first capture group is the user.  The time condition is made
+    an equi-join: each line is matched against the user's queries in its own
+    and the previous window-long bucket, then the exact interval
+    ``[logged_at - window, logged_at]`` is applied, so a busy user never puts
+    all of its queries against all of its lines.  Lines with no user or no
+    query keep one row with null query columns.
+    """
+    w_us = int(window.total_seconds() * 1_000_000)
+    lines = app_log.withColumn("user_name", F.nullif(F.regexp_extract("line", pattern, 1), F.lit("")))
+    lines = lines.withColumn("_b", F.explode(F.array(
+        F.floor(epoch_micros(F.col("logged_at")) / w_us), F.floor(epoch_micros(F.col("logged_at")) / w_us) - 1
+    )))
+    q = dedup(queries, "query_id").select(
+        "user_name", "query_id", "start_time", "query_type", "execution_status", "warehouse_name",
+        F.floor(epoch_micros(F.col("start_time")) / w_us).alias("_b"),
+    )
+    cond = (
+        (lines["user_name"] == q["user_name"]) & (lines["_b"] == q["_b"])
+        & (q["start_time"] <= lines["logged_at"])
+        & (q["start_time"] >= F.timestamp_add("MICROSECOND", F.lit(-w_us), lines["logged_at"]))
+    )
+    matched = lines.join(q, cond).select(
+        "line_id", "logged_at", lines["user_name"], "query_id", "start_time", "query_type", "execution_status",
+        "warehouse_name",
+    )
+    unmatched = app_log.join(matched.select("line_id").distinct(), "line_id", "left_anti").select(
+        "line_id", "logged_at", F.nullif(F.regexp_extract("line", pattern, 1), F.lit("")).alias("user_name"),
+        *[F.lit(None).cast(t).alias(c) for c, t in [("query_id", "string"), ("start_time", "timestamp_ntz"),
+                                                     ("query_type", "string"), ("execution_status", "string"),
+                                                     ("warehouse_name", "string")]],
+    )
+    return matched.unionByName(unmatched)
+
+
+def user_hygiene(users: DataFrame) -> DataFrame:
+    """Users whose login name has no at-sign, who have no default role, or who are disabled."""
+    no_at = ~F.coalesce(F.col("login_name").contains("@"), F.lit(False))
+    no_role = F.col("default_role").isNull()
+    disabled = F.coalesce(F.lower(F.col("disabled").cast("string")) == "true", F.lit(False))
+    reasons = F.array_compact(
+        F.array(
+            F.when(no_at, F.lit("login_name_without_at")),
+            F.when(no_role, F.lit("no_default_role")),
+            F.when(disabled, F.lit("disabled")),
+        )
+    )
+    return users.select("name", "login_name", "default_role", "disabled", reasons.alias("issues")).where(F.size("issues") > 0)

@@ -175,3 +175,68 @@ def unexpected_role(queries: DataFrame, grants: DataFrame) -> DataFrame:
         & (q["start_time"] < held["hi"])
     )
     return q.join(held, cond, "left_anti").select("query_id", "user_name", "role_name", "start_time", "query_type")
+
+
+def entitlement_check(requests: DataFrame, held: DataFrame, role_privileges: DataFrame, database_role: str,
+                      broad_role: str, blanket_privilege: str, all_models: str = "*") -> DataFrame:
+    """Whether each (user, function, kind, model) request may run.
+
+    A caller needs the database role **and** the blanket privilege or a
+    per-function privilege; aggregate functions also need the broad role;
+    a model needs a grant for that model or for all models.  ``held`` is
+    (user_name, role) including inherited roles; ``role_privileges`` is
+    (role, privilege, object_name) with privileges ``USE FUNCTION`` (object =
+    function name) and ``USE MODEL`` (object = model name or ``*``).
+    """
+    roles = held.groupBy("user_name").agg(F.collect_set("role").alias("roles"))
+    privs = held.join(role_privileges, "role").select("user_name", "privilege", "object_name").distinct()
+    r = requests.withColumn("request_id", F.monotonically_increasing_id())
+    fn_ok = r.join(privs.where(F.col("privilege").isin(blanket_privilege, "USE FUNCTION")), "user_name", "left").groupBy(
+        "request_id"
+    ).agg(
+        F.bool_or(
+            F.coalesce(
+                (F.col("privilege") == blanket_privilege)
+                | ((F.col("privilege") == "USE FUNCTION") & (F.col("object_name") == F.col("function_name"))),
+                F.lit(False),
+            )
+        ).alias("function_ok")
+    )
+    model_ok = r.join(privs.where(F.col("privilege") == "USE MODEL"), "user_name", "left").groupBy("request_id").agg(
+        F.bool_or(F.coalesce(F.col("object_name").isin(all_models) | (F.col("object_name") == F.col("model_name")), F.lit(False))).alias("model_grant")
+    )
+    j = r.join(roles, "user_name", "left").join(fn_ok, "request_id").join(model_ok, "request_id")
+    has_db = F.coalesce(F.array_contains("roles", database_role), F.lit(False))
+    has_broad = F.coalesce(F.array_contains("roles", broad_role), F.lit(False))
+    agg_ok = (F.col("function_kind") != "aggregate") | has_broad
+    m_ok = F.col("model_name").isNull() | F.col("model_grant")
+    reason = (
+        F.when(~has_db, F.lit("missing database role"))
+        .when(~F.col("function_ok"), F.lit("missing function privilege"))
+        .when(~agg_ok, F.lit("aggregate needs broad role"))
+        .when(~m_ok, F.lit("model not granted"))
+    )
+    return j.select(
+        "user_name", "function_name", "function_kind", "model_name",
+        (has_db & F.col("function_ok") & agg_ok & m_ok).alias("allowed"), reason.alias("reason"),
+    )
+
+
+def grant_plan(intended: DataFrame, actual: DataFrame, level_roles: dict[str, str]) -> DataFrame:
+    """One GRANT statement per intended (role, access level); unknown levels become a comment.
+
+    Statements are only generated, never executed; ``already_held`` marks
+    grants the role holds today (``actual`` is (role, granted_role)).
+    """
+    levels = intended.sparkSession.createDataFrame(list(level_roles.items()), "access_level string, granted_role string")
+    plan = intended.join(F.broadcast(levels), "access_level", "left")
+    held = actual.select(F.col("role").alias("role_name"), "granted_role").distinct().withColumn("held", F.lit(True))
+    plan = plan.join(held, ["role_name", "granted_role"], "left")
+    statement = F.when(
+        F.col("granted_role").isNotNull(),
+        F.format_string("GRANT DATABASE ROLE %s TO ROLE %s;", F.col("granted_role"), F.col("role_name")),
+    ).otherwise(F.format_string("-- unknown access level '%s' for role %s", F.col("access_level"), F.col("role_name")))
+    return plan.select(
+        "role_name", "access_level", "granted_role", statement.alias("statement"),
+        F.coalesce("held", F.lit(False)).alias("already_held"),
+    )

@@ -85,3 +85,23 @@ def refresh_rollup(rollup: DataFrame, all_queries: DataFrame, arrived: DataFrame
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def merge_snapshot(target_root: str, batch: DataFrame, key: list[str], batch_id: int) -> str:
+    """Merge one arriving batch into the newest snapshot under ``target_root`` as a new snapshot.
+
+    Snapshot folders are numbered by batch; a batch whose snapshot already
+    exists is not merged again, and merging the same rows twice leaves the
+    table unchanged (rows are replaced by key), so replays are idempotent.
+    """
+    from marquee.sources import files
+
+    spark = batch.sparkSession
+    name = f"snapshot-{batch_id:06d}"
+    done = files.complete_child(spark, target_root, name)
+    if done:
+        return done
+    earlier = [n for n in files.list_children(spark, target_root) if n.startswith("snapshot-") and n < name]
+    earlier = [n for n in earlier if files.complete(spark, f"{target_root}/{n}")]
+    current = spark.read.parquet(f"{target_root}/{earlier[-1]}") if earlier else None
+    return files.write_once(merge_on_key(current, batch, key), target_root, name)

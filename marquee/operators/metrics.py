@@ -247,3 +247,14 @@ def revenue_by_region(orders: DataFrame) -> DataFrame:
     """Revenue and order count per region, largest first (the orders model)."""
     out = metric_query(ORDERS_MODEL, orders, {}, ["region"], ["total_revenue", "order_count"])
     return out.orderBy(F.col("total_revenue").desc(), "region")
+
+
+def declared_names(model: MetricModel) -> list[str]:
+    """Every name (and synonym) the model declares for dimensions, measures and ratios."""
+    names: list[str] = []
+    for item in (*model.dimensions, *model.measures, *model.ratios):
+        names.append(item.name)
+        names.extend(item.synonyms)
+        if isinstance(item, Measure):
+            names.append(item.column)
+    return sorted(set(names))

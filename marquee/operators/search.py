@@ -311,3 +311,22 @@ def vector_top_k(doc_vectors: DataFrame, request_vectors: DataFrame, key: str, k
     for p in passes[1:]:
         out = out.unionByName(p)
     return out
+
+
+def hybrid_search(index: SearchIndex, doc_vectors: DataFrame, requests: DataFrame, key: str, k: int,
+                  allowed: DataFrame | None = None, depth: int = 20, rrf_k: int = 60) -> DataFrame:
+    """Keyword and vector retrieval under an access filter, fused by reciprocal rank.
+
+    ``requests`` has ``key``, ``query`` (text) and ``vector``; ``allowed`` is
+    (``key``, doc_id) pairs a request may see.  Each retriever keeps its best
+    ``depth`` allowed documents, and the fused list keeps ``k``.
+    """
+    keyword = bm25_scores(index, requests.select(key, "query"), [key], "query")
+    if allowed is not None:
+        keyword = keyword.join(allowed, [key, "doc_id"], "left_semi")
+    kw_ranks = top_k(keyword, [key], depth)
+    vec = doc_vectors
+    vec_ranks = vector_top_k(vec, requests.select(key, "vector"), key, depth * 4 if allowed is not None else depth)
+    if allowed is not None:
+        vec_ranks = top_k(vec_ranks.join(allowed, [key, "doc_id"], "left_semi").drop("rank"), [key], depth)
+    return fuse_ranks([kw_ranks, vec_ranks], [key], k, rrf_k).select(key, "rank", "doc_id", "score")
