@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from marquee.functions.timeutil import as_datetime, ts_lit
-from marquee.operators.grants import _cut
+from marquee.operators.grants import _cut, _grow
 
 VIEW_SUFFIX = "_V"
 
@@ -60,7 +60,7 @@ def column_lineage(edges: DataFrame, max_depth: int = 10) -> DataFrame:
 
     Breadth-first and semi-naive: each round extends only the pairs found in
     the previous round and keeps those not reached before, so a pair's first
-    depth is its shortest.  Rounds are checkpointed to cut lineage.
+    depth is its shortest.  Lineage is cut by a checkpoint every few rounds.
     """
     e = edges.select("src", "dst").distinct()
     known = _cut(e.select(F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("depth")))
@@ -72,10 +72,12 @@ def column_lineage(edges: DataFrame, max_depth: int = 10) -> DataFrame:
             .where(F.col("source") != F.col("target"))
             .distinct()
         )
-        new = _cut(step.join(known.select("source", "target"), ["source", "target"], "left_anti").withColumn("depth", F.lit(depth)))
+        new = _cut(step.join(known.select("source", "target"), ["source", "target"], "left_anti").withColumn(
+            "depth", F.lit(depth)
+        ))
         if new.isEmpty():
             break
-        known = _cut(known.unionByName(new))
+        known = _grow(known, new, depth)
         frontier = new
     return known.where(F.col("source") != F.col("target")).select(
         "source", "target", F.col("depth").cast(IntegerType())

@@ -35,11 +35,21 @@ def role_edges(grants: DataFrame) -> DataFrame:
     return rows.select(F.col("grantee_name").alias("parent"), F.col("name").alias("child")).distinct()
 
 
+CUT_EVERY = 4
+
+
 def _cut(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder, cutting its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _grow(known: DataFrame, new: DataFrame, round_no: int) -> DataFrame:
+    """Add a round's (materialized) new rows; the accumulated result is checkpointed every few rounds."""
+    merged = known.unionByName(new)
+    return _cut(merged.coalesce(max(1, known.rdd.getNumPartitions()))) if round_no % CUT_EVERY == 0 else merged
+
+
 def role_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Every (ancestor, descendant) pair of the role graph, each role its own ancestor.
 
@@ -50,7 +60,7 @@ def role_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     roles = edges.select(F.col("parent").alias("r")).union(edges.select(F.col("child").alias("r"))).distinct()
     known = _cut(roles.select(F.col("r").alias("ancestor"), F.col("r").alias("descendant")))
     frontier = known
-    for _ in range(max_depth):
+    for round_no in range(1, max_depth + 1):
         step = (
             frontier.join(edges, frontier["descendant"] == edges["parent"])
             .select("ancestor", F.col("child").alias("descendant"))
@@ -59,7 +69,7 @@ def role_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         new = _cut(step.join(known, ["ancestor", "descendant"], "left_anti"))
         if new.isEmpty():
             return known
-        known = _cut(known.unionByName(new))
+        known = _grow(known, new, round_no)
         frontier = new
     raise RuntimeError(f"role hierarchy deeper than {max_depth} levels")
 
@@ -140,7 +150,7 @@ def role_path_intervals(grants: DataFrame, max_depth: int = MAX_DEPTH) -> DataFr
     keys = ["user_name", "role", "lo", "hi"]
     known = _cut(direct.distinct())
     frontier = known
-    for _ in range(max_depth):
+    for round_no in range(1, max_depth + 1):
         step = (
             frontier.join(edges, frontier["role"] == edges["parent"])
             .select(
@@ -155,7 +165,7 @@ def role_path_intervals(grants: DataFrame, max_depth: int = MAX_DEPTH) -> DataFr
         new = _cut(step.join(known, keys, "left_anti"))
         if new.isEmpty():
             return known
-        known = _cut(known.unionByName(new))
+        known = _grow(known, new, round_no)
         frontier = new
     raise RuntimeError(f"role hierarchy deeper than {max_depth} levels")
 

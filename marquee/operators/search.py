@@ -126,15 +126,32 @@ def request_terms(requests: DataFrame, key: list[str], query_col: str, boundary_
     return requests.select(*key, b.alias("_b"), F.explode(F.array_distinct(tokens(F.col(query_col)))).alias("term"))
 
 
+def corpus_constants(index: SearchIndex) -> tuple[Column, Column]:
+    """Document count and mean length per boundary as literal expressions.
+
+    The corpus table has one row per boundary (a handful), so it is read on
+    the driver and inlined, instead of joining every candidate to it.
+    """
+    stats = index.corpus.collect()
+    if not stats:
+        return F.lit(0.0), F.lit(1.0)
+    if len(stats) == 1:
+        return F.lit(float(stats[0]["n_docs"])), F.lit(float(stats[0]["avgdl"]))
+    keys = [F.lit(r["_b"]) for r in stats]
+    n_map = F.create_map(*[x for r, k in zip(stats, keys) for x in (k, F.lit(float(r["n_docs"])))])
+    dl_map = F.create_map(*[x for r, k in zip(stats, keys) for x in (k, F.lit(float(r["avgdl"])))])
+    return n_map[F.col("_b")], dl_map[F.col("_b")]
+
+
 def bm25_scores(index: SearchIndex, requests: DataFrame, key: list[str], query_col: str = "query",
                 boundary_col: str | None = None) -> DataFrame:
     """BM25 score of every (request, document) sharing at least one term; score > 0 only."""
     qt = bounded_broadcast(request_terms(requests, key, query_col, boundary_col))
-    corpus = F.broadcast(index.corpus)  # one row per boundary: bounded by the boundary count
-    cand = qt.join(index.postings, ["_b", "term"]).join(index.term_stats, ["_b", "term"]).join(corpus, "_b")
-    n, df, tf = F.col("n_docs"), F.col("df"), F.col("tf").cast(DoubleType())
+    n, avgdl = corpus_constants(index)
+    cand = qt.join(index.postings, ["_b", "term"]).join(index.term_stats, ["_b", "term"])
+    df, tf = F.col("df"), F.col("tf").cast(DoubleType())
     idf = F.log(1 + (n - df + 0.5) / (df + 0.5))
-    norm = tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
+    norm = tf + K1 * (1 - B + B * F.col("dl") / avgdl)
     contrib = idf * tf * (K1 + 1) / norm
     scores = cand.groupBy(*key, "doc_id").agg(F.sum(contrib).alias("score"))
     return scores.where(F.col("score") > 0)

@@ -4,8 +4,10 @@ Candidates come from deletion neighbourhoods: two strings within edit
 distance r share a string obtained by deleting at most r characters from
 each.  Joining phrases and values on those variants finds *every* value
 within distance r without comparing all pairs.  The search radius grows
-until each phrase's best distance is no larger than the radius searched, at
-which point no unseen value can be closer, so the answer is exact.
+from 1; a phrase is settled as soon as its best distance is no larger than
+the radius searched (no unseen value can be closer), so each answer is the
+exact nearest value.  Phrases with nothing within ``max_distance`` edits are
+returned with a null match: they are not near any stored value.
 """
 
 from __future__ import annotations
@@ -42,13 +44,17 @@ def _candidates(phrases: DataFrame, values: DataFrame, radius: int) -> DataFrame
     return pairs.select("phrase", "value", F.levenshtein("phrase", "lowered").alias("distance"))
 
 
-def resolve_values(phrases: DataFrame, values: DataFrame, phrase_col: str, value_col: str, max_radius: int = 8) -> DataFrame:
-    """For each phrase, the value with the smallest edit distance to it (case-folded); ties to the smaller value."""
+def resolve_values(phrases: DataFrame, values: DataFrame, phrase_col: str, value_col: str, max_distance: int = 2) -> DataFrame:
+    """For each phrase, the value with the smallest edit distance to it (case-folded); ties to the smaller value.
+
+    Every phrase gets one row; ``best`` and ``distance`` are null when no value
+    lies within ``max_distance`` edits.
+    """
     p = phrases.select(F.col(phrase_col).alias("phrase")).distinct()
     v = values.select(F.col(value_col).alias("value")).distinct().withColumn("lowered", F.lower("value"))
     resolved = None
     pending = p
-    for radius in range(1, max_radius + 1):
+    for radius in range(1, max_distance + 1):
         cand = _candidates(pending, v, radius)
         w = Window.partitionBy("phrase").orderBy("distance", "value")
         best = cand.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn", "lowered")
@@ -57,6 +63,5 @@ def resolve_values(phrases: DataFrame, values: DataFrame, phrase_col: str, value
         pending = pending.join(settled.select("phrase"), "phrase", "left_anti")
         if pending.isEmpty():
             break
-    else:
-        raise RuntimeError(f"phrases farther than {max_radius} edits from every value remain")
-    return resolved.select("phrase", F.col("value").alias("best"), F.col("distance").cast(IntegerType()))
+    far = pending.select("phrase", F.lit(None).cast("string").alias("value"), F.lit(None).cast("int").alias("distance"))
+    return resolved.unionByName(far).select("phrase", F.col("value").alias("best"), F.col("distance").cast(IntegerType()))
