@@ -100,3 +100,23 @@ def write_once(df: DataFrame, root: str, prefix: str, fmt: str = "parquet") -> s
     path = f"{root}/{prefix}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
+
+
+def load_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Create a table from a query or literal rows (``errorifexists``), or add to it (``append``)."""
+    if mode not in ("errorifexists", "append"):
+        raise ValueError("tables are created or appended to; replacing one is a new snapshot path")
+    df.write.mode(mode).parquet(path)
+
+
+def update_where(df: DataFrame, cond, assignments: dict) -> DataFrame:
+    """Rewrite or add columns on rows matching ``cond``; other rows keep their values.
+
+    Parquet has no in-place update, so the caller writes the result as a new
+    snapshot (``write_snapshot``) instead of over the table being read.
+    """
+    out = df
+    for col, value in assignments.items():
+        old = F.col(col) if col in df.columns else F.lit(None)
+        out = out.withColumn(col, F.when(cond, value).otherwise(old))
+    return out
