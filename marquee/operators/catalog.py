@@ -185,8 +185,8 @@ def metric_definitions(queries: DataFrame) -> DataFrame:
 
 
 def normalize_definition(col) -> F.Column:
-    """Case- and space-insensitive form of a definition."""
-    return F.regexp_replace(F.lower(F.trim(col)), r"\s+", " ")
+    """Case- and space-insensitive form of a definition (white space removed, lower case)."""
+    return F.regexp_replace(F.lower(col), r"\s+", "")
 
 
 def definition_conflicts(definitions: DataFrame) -> DataFrame:

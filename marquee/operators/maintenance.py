@@ -26,7 +26,9 @@ def validate_facts(facts: DataFrame, campaigns: DataFrame, clients: DataFrame, c
     repeated rows count once.  Nothing is dropped silently: every distinct
     input row is either good or quarantined.
     """
-    rows = facts.select(*FACT_COLUMNS).distinct()
+    # One shuffle on perf_id serves the copy removal, the per-key variant count
+    # and the join back: hash partitioning on perf_id satisfies all three.
+    rows = facts.select(*FACT_COLUMNS).repartition("perf_id").distinct()
     variants = rows.groupBy("perf_id").agg(F.count(F.lit(1)).alias("_variants"))
     camp = campaigns.select("campaign_id", F.col("start_date").alias("_start"), F.col("end_date").alias("_end"), F.lit(True).alias("_has_campaign"))
     cli = clients.select("client_id", F.lit(True).alias("_has_client")).distinct()
