@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 GLOBAL_ROLE = "GLOBAL_ANALYST"
 REGIONAL_SUFFIX = "_ANALYST"
 PRIVILEGED_ROLES = ("ACCOUNTADMIN",)
-EMAIL_MASK_PATTERN = ".+@"
+# The masking rule replaces every match of ".+@" (greedy; "." does not cross a
+# line break) with "***@".  Per line that is exactly one match, from the line
+# start through the line's last "@" (when that "@" is not the line's first
+# character), so the pattern is anchored at line starts: same result, but
+# linear in the text instead of retrying the greedy match at every position.
+EMAIL_MASK_PATTERN = "(?m)^.+@"
 EMAIL_MASK = "***@"
 
 

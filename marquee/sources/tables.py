@@ -180,14 +180,19 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: bool = Fal
 
 
 class TableSet:
-    """Lazily opened tables of one folder, each read at most once per job."""
+    """Lazily opened tables of one folder, each read at most once per job.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Tables with a declared schema are read with it, so no file footers are
+    read on the driver to infer one; other tables use the Parquet schema.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, declared: bool = True):
         self.spark = spark
         self.folder = folder
+        self.declared = declared
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            self._frames[name] = read_table(self.spark, self.folder, name, declared=self.declared)
         return self._frames[name]
