@@ -41,7 +41,10 @@ CUT_EVERY = 4
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder, cutting its lineage."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    cut = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return cut
 
 
 def _grow(known: DataFrame, new: DataFrame, round_no: int) -> DataFrame:

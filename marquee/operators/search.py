@@ -285,6 +285,7 @@ def fuse_ranks(rank_lists: list[DataFrame], key: list[str], k: int, rrf_k: int =
 
 
 VECTOR_REQUESTS_PER_PASS = 256
+MAX_VECTOR_REQUESTS = 10_000
 
 
 def vector_top_k(doc_vectors: DataFrame, request_vectors: DataFrame, key: str, k: int,
@@ -305,6 +306,8 @@ def vector_top_k(doc_vectors: DataFrame, request_vectors: DataFrame, key: str, k
     if allowed is not None:
         docs = docs.join(allowed, "doc_id", "left_semi")
     docs = docs.withColumn("dn", F.sqrt(dot(F.col("dv"), F.col("dv"))))
+    if request_vectors.limit(MAX_VECTOR_REQUESTS + 1).count() > MAX_VECTOR_REQUESTS:
+        raise ValueError(f"more than {MAX_VECTOR_REQUESTS} request vectors: split the requests into batches")
     reqs = request_vectors.select(key, "vector").orderBy(key).collect()
     passes = []
     for start in range(0, len(reqs), VECTOR_REQUESTS_PER_PASS):
