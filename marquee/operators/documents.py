@@ -16,21 +16,36 @@ def enrich_documents(docs: DataFrame, clients: DataFrame, campaigns: DataFrame,
     Inner join to the advertiser (documents without one are dropped), then left
     joins to the campaign and to the campaign's channel; missing names become
     ``'N/A'``.  Attributes always come from the joins, never from the title.
+
+    Names depend only on (client, campaign), so the joins run on the distinct
+    pairs of those ids and the names are joined back to the documents once
+    (null-safe on the campaign): long texts cross the network at most once,
+    and not at all when the pair table is small enough to broadcast.
     """
     camp = campaigns.select("campaign_id", "campaign_name", F.col("channel_id").alias("campaign_channel_id"))
     chan = F.broadcast(channels.select(F.col("channel_id").alias("campaign_channel_id"), "channel_name"))
-    out = (
-        docs.join(clients.select("client_id", "client_name"), "client_id")
+    names = (
+        docs.select("client_id", "campaign_id")
+        .distinct()
+        .join(clients.select("client_id", "client_name"), "client_id")
         .join(camp, "campaign_id", "left")
         .join(chan, "campaign_channel_id", "left")
+        .select(
+            F.col("client_id").alias("n_client_id"),
+            F.col("campaign_id").alias("n_campaign_id"),
+            "client_name",
+            F.coalesce("campaign_name", F.lit(NOT_APPLICABLE)).alias("campaign_name"),
+            F.coalesce("channel_name", F.lit(NOT_APPLICABLE)).alias("channel_name"),
+        )
     )
-    return out.select(
+    on = (docs["client_id"] == names["n_client_id"]) & docs["campaign_id"].eqNullSafe(names["n_campaign_id"])
+    return docs.join(names, on).select(
         "doc_id",
         "client_id",
         "client_name",
         "campaign_id",
-        F.coalesce("campaign_name", F.lit(NOT_APPLICABLE)).alias("campaign_name"),
-        F.coalesce("channel_name", F.lit(NOT_APPLICABLE)).alias("channel_name"),
+        "campaign_name",
+        "channel_name",
         "doc_type",
         "title",
         "content",

@@ -202,15 +202,20 @@ def secure_search(index: SearchIndex, requests: DataFrame, accounts: DataFrame,
                   acl: str = "authorized_ids") -> DataFrame:
     """Search on behalf of callers, forcing documents whose access list shares one of the caller's accounts.
 
-    The access lists are exploded to (document, account) pairs and joined with
-    the callers' accounts, so the filter is an equi-join, not a per-row scan of
-    every list.  Callers with no account get one ``no_account`` row.
+    Only scored candidates are checked: each (caller, document) candidate is
+    joined to the document's access-list entries and kept when one of them is
+    an account of the caller (an equi-join on caller and account).  The work
+    therefore grows with the candidates, never with callers times documents.
+    Null or empty access lists allow nobody; callers with no account get one
+    ``no_account`` row.
     """
     acc = accounts.select(F.col("user_name").alias(caller), "account_id").distinct()
     doc_acl = index.docs.select("doc_id", F.explode(acl).alias("account_id"))
-    allowed = doc_acl.join(acc, "account_id").select(caller, "doc_id").distinct()
-    scores = bm25_scores(index, requests, [caller], "query").join(allowed, [caller, "doc_id"], "left_semi")
-    hits = top_k(scores, [caller], k).select(caller, F.lit("ok").alias("status"), "rank", "doc_id", "score")
+    scores = bm25_scores(index, requests, [caller], "query")
+    allowed = scores.join(doc_acl, "doc_id").join(acc, [caller, "account_id"], "left_semi").select(
+        caller, "doc_id", "score"
+    ).dropDuplicates([caller, "doc_id"])
+    hits = top_k(allowed, [caller], k).select(caller, F.lit("ok").alias("status"), "rank", "doc_id", "score")
     has_account = requests.join(acc.select(caller).distinct(), caller, "left_semi")
     refused = requests.join(has_account.select(caller), caller, "left_anti").select(
         caller,

@@ -18,7 +18,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    ckpt = tempfile.mkdtemp(prefix="marquee-test-ckpt-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("marquee-tests")
@@ -26,10 +25,12 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", ckpt)
         .getOrCreate()
     )
-    session.sparkContext.setCheckpointDir(ckpt)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        ckpt = tempfile.mkdtemp(prefix="marquee-test-ckpt-")
+        session.conf.set("spark.checkpoint.dir", ckpt)
+        session.sparkContext.setCheckpointDir(ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
