@@ -83,3 +83,22 @@ def epoch_seconds(ts: Column) -> Column:
 
 def from_epoch_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ))
+
+
+GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def period_start(day: dt.date, grain: str) -> dt.date:
+    """First day of the month, quarter or year containing ``day``."""
+    if grain == "month":
+        return month_start(day)
+    if grain == "quarter":
+        return quarter_start(day)
+    if grain == "year":
+        return year_start(day)
+    raise ValueError(f"unknown grain {grain!r}")
+
+
+def previous_period_start(day: dt.date, grain: str) -> dt.date:
+    """First day of the whole period before the one containing ``day``."""
+    return add_months(period_start(day, grain), -GRAIN_MONTHS[grain])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType
 
-from marquee.functions.timeutil import as_date, as_datetime, date_lit, ts_lit
+from marquee.functions.timeutil import as_date, as_datetime, ts_lit
 from marquee.operators.audit import HOUR_US, trailing_window
 
 TOKEN_KEYS = {"input_tokens": "$.input", "output_tokens": "$.output", "cached_tokens": "$.cache_read_input"}

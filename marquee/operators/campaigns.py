@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from marquee.functions.numeric import exact, ratio, round_to
-from marquee.functions.timeutil import as_date, date_lit, month_start, previous_month_range, quarter_start, year_start
+from marquee.functions.timeutil import (
+    as_date,
+    date_lit,
+    period_start,
+    previous_period_start,
+    quarter_start,
+    year_start,
+)
 
 SPEND = DecimalType(22, 2)
 REVENUE_SUM = DecimalType(24, 2)
@@ -289,15 +296,15 @@ def spend_by_objective(facts: DataFrame, campaigns: DataFrame, as_of) -> DataFra
     )
 
 
-def period_comparison(facts: DataFrame, channels: DataFrame, as_of) -> DataFrame:
-    """Month to date against the whole previous month, per channel, in one scan.
+def period_comparison(facts: DataFrame, channels: DataFrame, as_of, grain: str = "month") -> DataFrame:
+    """Period to date (month, quarter or year) against the whole previous period, per channel, in one scan.
 
     Both periods are read with one filter and split by conditional aggregation,
     so the fact table is scanned and deduplicated once.
     """
     d = as_date(as_of)
-    cur_start = month_start(d)
-    prev_start, _ = previous_month_range(d)
+    cur_start = period_start(d, grain)
+    prev_start = previous_period_start(d, grain)
     f = facts_between(facts, prev_start, d, ["channel_id", "spend", "revenue"])
     is_cur = F.col("perf_date") >= date_lit(cur_start)
 
@@ -328,27 +335,45 @@ def period_comparison(facts: DataFrame, channels: DataFrame, as_of) -> DataFrame
     ).orderBy("channel_name")
 
 
-def lod_metric(facts: DataFrame, campaigns: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each campaign's spend beside its advertiser's total (a fixed level of detail).
+def level_of_detail(df: DataFrame, measure: str, dims: list[str], fixed_dims: list[str], name: str = "value") -> DataFrame:
+    """A measure at the query's grain beside the same measure at a fixed, coarser grain, and its share.
 
-    The fixed-grain total is a separate aggregate joined back on the client key,
-    not a window over facts; a client owning many campaigns only makes its
-    join key hot, which adaptive skew handling splits.
+    The fixed-grain total is a separate aggregate joined back (null-safe) on
+    the fixed dimensions -- not a window over rows -- so a hot fixed key is a
+    skewed join that adaptive execution splits, never one oversized task.
     """
+    grain = df.groupBy(*dims).agg(F.sum(measure).alias(name))
+    fixed = grain.groupBy(*fixed_dims).agg(F.sum(name).alias(f"fixed_{name}")).select(
+        *[F.col(c).alias(f"_f_{c}") for c in fixed_dims], f"fixed_{name}"
+    )
+    joined = grain.join(fixed, _all_null_safe(grain, fixed_dims))
+    return joined.drop(*[f"_f_{c}" for c in fixed_dims]).withColumn(
+        "share_pct", ratio(F.col(name), F.col(f"fixed_{name}"), 2, times=100)
+    )
+
+
+def _all_null_safe(grain: DataFrame, cols: list[str]):
+    cond = None
+    for c in cols:
+        part = grain[c].eqNullSafe(F.col(f"_f_{c}"))
+        cond = part if cond is None else cond & part
+    return cond
+
+
+def lod_metric(facts: DataFrame, campaigns: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each campaign's spend beside its advertiser's total (a fixed level of detail)."""
     f = facts_between(facts, None, None, ["campaign_id", "client_id", "spend"])
-    grain = (
-        f.groupBy("client_id", "campaign_id")
-        .agg(F.sum("spend").alias("campaign_spend"))
-        .join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+    known = (
+        f.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
         .join(clients.select("client_id"), "client_id", "left_semi")
     )
-    per_client = grain.groupBy("client_id").agg(F.sum("campaign_spend").alias("client_spend"))
-    return grain.join(per_client, "client_id").select(
+    lod = level_of_detail(known, "spend", ["client_id", "campaign_id"], ["client_id"], "spend")
+    return lod.select(
         "client_id",
         "campaign_id",
-        F.col("campaign_spend").cast(SPEND).alias("campaign_spend"),
-        F.col("client_spend").cast(SPEND).alias("client_spend"),
-        ratio(F.col("campaign_spend"), F.col("client_spend"), 2, times=100).alias("share_pct"),
+        F.col("spend").cast(SPEND).alias("campaign_spend"),
+        F.col("fixed_spend").cast(SPEND).alias("client_spend"),
+        "share_pct",
     )
 
 

@@ -201,3 +201,19 @@ def test_correlate_logs_window(spark, pattern_user):
     ]
     got = A.correlate_logs(log, spark.createDataFrame(q, SCHEMAS["query_log"]), r"user=([A-Z0-9_]+)").collect()
     assert sorted((r["line_id"], r["query_id"]) for r in got) == [(1, "a"), (2, None)]
+
+
+def test_level_of_detail_with_null_fixed_key(spark):
+    df = spark.createDataFrame([("a", 1, D("30")), ("a", 2, D("10")), (None, 3, D("5")), (None, 4, D("5"))],
+                               "client string, campaign int, spend decimal(12,2)")
+    got = {r["campaign"]: (r["fixed_spend"], r["share_pct"]) for r in C.level_of_detail(df, "spend", ["client", "campaign"], ["client"], "spend").collect()}
+    assert got == {1: (D("40.00"), D("75.00")), 2: (D("40.00"), D("25.00")), 3: (D("10.00"), D("50.00")), 4: (D("10.00"), D("50.00"))}
+
+
+@pytest.mark.parametrize("grain,cur,prev", [("month", 5, 7), ("quarter", 5 + 7 + 11, 13), ("year", 5 + 7 + 11 + 13, 17)])
+def test_period_comparison_grains(spark, grain, cur, prev):
+    chans = spark.createDataFrame([(1, "Paid Search", "Digital")], SCHEMAS["media_channel"])
+    days = {dt.date(2025, 12, 3): 5, dt.date(2025, 11, 3): 7, dt.date(2025, 10, 3): 11, dt.date(2025, 8, 3): 13, dt.date(2024, 12, 3): 17}
+    rows = [(i, 1, 1, 1, d, 1, 1, 1, D(v), D(v), D("1")) for i, (d, v) in enumerate(days.items())]
+    row = C.period_comparison(facts(spark, rows), chans, "2025-12-20", grain).first()
+    assert (row["cur_spend"], row["prev_spend"]) == (D(cur), D(prev))
