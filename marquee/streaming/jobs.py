@@ -7,7 +7,8 @@ exactly-once sink, so a stop and restart neither loses nor repeats rows.
 it again after more files land resumes from the checkpoint.
 
 Log timestamps are zone-free; watermarks need a time-zone-aware timestamp, so
-each job derives ``_event_time`` (the same wall-clock value read as UTC) for
+each job derives ``_event_time`` (the instant whose UTC wall clock is the log
+time, computed from epoch microseconds, so the session zone never matters) for
 the watermark and drops it before writing.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from marquee.functions.timeutil import epoch_micros, from_epoch_micros
 from marquee.operators import usage as U
 
 LATE_ARRIVAL = "4 days"
@@ -38,7 +40,7 @@ def read_landed(spark: SparkSession, source: str, schema: StructType, files_per_
 
 def with_event_time(df: DataFrame, ts_col: str, delay: str) -> DataFrame:
     """Watermark on the log's own time column, interpreted as UTC wall-clock time."""
-    return df.withColumn("_event_time", F.col(ts_col).cast("timestamp")).withWatermark("_event_time", delay)
+    return df.withColumn("_event_time", F.timestamp_micros(epoch_micros(F.col(ts_col)))).withWatermark("_event_time", delay)
 
 
 def run_available(query_builder, checkpoint: str) -> None:
@@ -66,9 +68,10 @@ def ingest_deduplicated(spark: SparkSession, source: str, schema: StructType, ke
 def failure_windows_stream(stream: DataFrame, size: str = "10 minutes", n: int = 3, delay: str = LATE_ARRIVAL) -> DataFrame:
     """Failed logins per name in tumbling windows, emitted once per window when it reaches ``n``.
 
-    The watermark is taken on the whole login stream (so any login moves event
-    time forward), failures are deduplicated on event id, and a window is
-    emitted in append mode once the watermark passes its end.
+    Failures are deduplicated on event id and counted per window; a window is
+    emitted in append mode once the watermark passes its end.  The filter on
+    failures is pushed below the watermark, so event time is that of failed
+    logins: a window closes when a later failure (of any name) arrives.
     """
     timed = with_event_time(stream, "event_timestamp", delay)
     failures = timed.where(F.col("is_success") == "NO").dropDuplicatesWithinWatermark(["event_id"])
@@ -77,8 +80,8 @@ def failure_windows_stream(stream: DataFrame, size: str = "10 minutes", n: int =
     )
     return counts.where(F.col("failures") >= n).select(
         "user_name",
-        F.col("w.start").cast("string").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("string").cast("timestamp_ntz").alias("window_end"),
+        from_epoch_micros(F.unix_micros(F.col("w.start"))).alias("window_start"),
+        from_epoch_micros(F.unix_micros(F.col("w.end"))).alias("window_end"),
         F.col("failures").cast("bigint"),
     )
 

@@ -46,3 +46,24 @@ def test_quota_stream_matches_batch_report(spark):
     streamed = sorted(map(tuple, spark.read.parquet(sink).collect()))
     batch = sorted(map(tuple, U.quota_triggers(spark.createDataFrame(hours, schema)).collect()))
     assert streamed == batch and len(batch) > 0
+
+
+def test_failure_windows_do_not_depend_on_session_zone(spark):
+    schema = SCHEMAS["login_history"]
+    t = dt.datetime(2025, 10, 1, 12, 1)
+    rows = [(i, t + dt.timedelta(minutes=i), "U", "1.1.1.1", "X", "1", None, "NO", "E", "m", "PASSWORD", None) for i in range(5)]
+    # A later made-up failure of another name moves event time past the windows so they close.
+    rows.append((99, t + dt.timedelta(days=30), "V", "1.1.1.1", "X", "1", None, "NO", "E", "m", "PASSWORD", None))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        root = tempfile.mkdtemp(prefix="stream-")
+        src, sink, ckpt = f"{root}/src", f"{root}/sink", f"{root}/ckpt"
+        _land(spark.createDataFrame(rows[:-1], schema), src, 0)
+        J.failure_windows(spark, src, schema, sink, ckpt)
+        _land(spark.createDataFrame(rows[-1:], schema), src, 1)
+        J.failure_windows(spark, src, schema, sink, ckpt)
+        got = [(r["window_start"], r["failures"]) for r in spark.read.parquet(sink).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(dt.datetime(2025, 10, 1, 12, 0), 5)]
