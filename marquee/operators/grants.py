@@ -110,7 +110,13 @@ def effective_grants(grants: DataFrame, at) -> DataFrame:
 def revocation_impact(grants: DataFrame, at, revoked: DataFrame) -> DataFrame:
     """Privileges users would lose if the ``revoked`` grant rows were removed (no other path left)."""
     before = effective_grants(grants, at)
-    after = effective_grants(grants.join(revoked, grants.columns, "left_anti"), at)
+    # Grant rows carry nullable columns (deleted_on), so rows are matched null-safely.
+    r = revoked.select(*[F.col(c).alias(f"_r_{c}") for c in grants.columns])
+    same = None
+    for c in grants.columns:
+        part = grants[c].eqNullSafe(r[f"_r_{c}"])
+        same = part if same is None else same & part
+    after = effective_grants(grants.join(r, same, "left_anti"), at)
     return before.join(after, ["user_name", "privilege", "granted_on", "name"], "left_anti")
 
 
