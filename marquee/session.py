@@ -27,6 +27,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return builder.getOrCreate()
 
 
+def cluster_session(app: str = "marquee") -> SparkSession:
+    """A session on whatever master the environment names (spark-submit, defaults), with the library settings."""
+    builder = SparkSession.builder.appName(app)
+    for key, value in DEFAULT_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
