@@ -6,9 +6,9 @@ import inspect
 
 import pytest
 
-from marquee.plans import audit_jobs, campaign_reports, catalog_jobs, usage_reports
+from marquee.plans import audit_jobs, campaign_reports, catalog_jobs, governance_jobs, search_jobs, usage_reports
 
-PURE_MODULES = [campaign_reports, usage_reports, audit_jobs, catalog_jobs]
+PURE_MODULES = [campaign_reports, usage_reports, audit_jobs, catalog_jobs, search_jobs, governance_jobs]
 JOBS = [
     (m.__name__.rsplit(".", 1)[1], name, fn)
     for m in PURE_MODULES
@@ -16,7 +16,7 @@ JOBS = [
     if fn.__module__ == m.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
 ]
 # Jobs whose plans depend on iterative closures run them while planning; they are covered elsewhere.
-SKIP = {"effective_grants", "revocation_impact", "unexpected_role", "column_lineage"}
+SKIP = {"effective_grants", "revocation_impact", "unexpected_role", "column_lineage", "build_search_index", "publish_share"}
 
 
 def plan_of(df) -> str:
