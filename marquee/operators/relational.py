@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -85,5 +83,3 @@ def calendar(spark: SparkSession, first, last) -> DataFrame:
     """Every date from ``first`` to ``last`` inclusive."""
     return date_spine(spark, first, days_between(first, last))
 
-
-ONE_DAY = dt.timedelta(days=1)
