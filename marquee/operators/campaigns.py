@@ -41,11 +41,15 @@ def dedup_facts(facts: DataFrame, columns: list[str] | None = None) -> DataFrame
     return facts.dropDuplicates(["perf_id"])
 
 
-def facts_between(facts: DataFrame, first: dt.date | None, last: dt.date | None, columns: list[str]) -> DataFrame:
+def facts_between(
+    facts: DataFrame, first: dt.date | None, last: dt.date | None, columns: list[str], unique: bool = False
+) -> DataFrame:
     """Deduplicated facts with ``first <= perf_date <= last`` (either bound may be open).
 
     The date filter runs before the copy removal (copies share their date), so
-    it is pushed into the Parquet scan.
+    it is pushed into the Parquet scan.  ``unique=True`` is for facts already
+    cleaned (one row per ``perf_id``, as ``campaign_star_load`` writes them):
+    the copy-removal shuffle is then skipped.
     """
     cond = F.lit(True)
     if first is not None:
@@ -53,7 +57,8 @@ def facts_between(facts: DataFrame, first: dt.date | None, last: dt.date | None,
     if last is not None:
         cond = cond & (F.col("perf_date") <= date_lit(last))
     cols = list(dict.fromkeys(["perf_date", *columns]))
-    return dedup_facts(facts.where(cond).select("perf_id", *cols), None)
+    rows = facts.where(cond).select("perf_id", *cols)
+    return rows if unique else dedup_facts(rows, None)
 
 
 def channel_names(channels: DataFrame) -> DataFrame:
@@ -149,18 +154,18 @@ def _spend_report(grouped: DataFrame, key: list[str], *extra) -> DataFrame:
     )
 
 
-def roas_by_channel(facts: DataFrame, channels: DataFrame, as_of) -> DataFrame:
+def roas_by_channel(facts: DataFrame, channels: DataFrame, as_of, *, unique_facts: bool = False) -> DataFrame:
     """Year-to-date return on ad spend per channel, highest first (nulls last)."""
     d = as_date(as_of)
-    f = facts_between(facts, year_start(d), d, ["channel_id", "spend", "revenue"])
+    f = facts_between(facts, year_start(d), d, ["channel_id", "spend", "revenue"], unique_facts)
     grouped = f.join(channel_names(channels), "channel_id").groupBy("channel_name").agg(*_sums("spend", "revenue"))
     return _spend_report(grouped, ["channel_name"]).orderBy(F.col("roas").desc_nulls_last(), "channel_name")
 
 
-def ctr_by_channel(facts: DataFrame, channels: DataFrame, as_of) -> DataFrame:
+def ctr_by_channel(facts: DataFrame, channels: DataFrame, as_of, *, unique_facts: bool = False) -> DataFrame:
     """Year-to-date click-through rate per channel, excluding Connected TV."""
     d = as_date(as_of)
-    f = facts_between(facts, year_start(d), d, ["channel_id", "impressions", "clicks"])
+    f = facts_between(facts, year_start(d), d, ["channel_id", "impressions", "clicks"], unique_facts)
     ch = channel_names(channels).where(F.col("channel_name") != CONNECTED_TV)
     g = f.join(ch, "channel_id").groupBy("channel_name").agg(*_sums("impressions", "clicks"))
     return g.select(
@@ -171,10 +176,12 @@ def ctr_by_channel(facts: DataFrame, channels: DataFrame, as_of) -> DataFrame:
     ).orderBy(F.col("ctr").desc_nulls_last(), "channel_name")
 
 
-def recent_channel_spend(facts: DataFrame, channels: DataFrame, as_of, days: int = 30) -> DataFrame:
+def recent_channel_spend(
+    facts: DataFrame, channels: DataFrame, as_of, days: int = 30, *, unique_facts: bool = False
+) -> DataFrame:
     """Spend and revenue (whole units) and ROAS per channel over the last ``days`` days."""
     d = as_date(as_of)
-    f = facts_between(facts, d - dt.timedelta(days=days), d, ["channel_id", "spend", "revenue"])
+    f = facts_between(facts, d - dt.timedelta(days=days), d, ["channel_id", "spend", "revenue"], unique_facts)
     g = f.join(channel_names(channels), "channel_id").groupBy("channel_name").agg(*_sums("spend", "revenue"))
     return g.select(
         "channel_name",
@@ -184,9 +191,9 @@ def recent_channel_spend(facts: DataFrame, channels: DataFrame, as_of, days: int
     ).orderBy(F.col("total_spend").desc(), "channel_name")
 
 
-def _campaign_grain(facts: DataFrame, first, last, measures: list[str]) -> DataFrame:
+def _campaign_grain(facts: DataFrame, first, last, measures: list[str], unique: bool = False) -> DataFrame:
     """Deduplicated facts summed per (campaign, client, channel) before any dimension join."""
-    f = facts_between(facts, first, last, ["campaign_id", "client_id", "channel_id", *measures])
+    f = facts_between(facts, first, last, ["campaign_id", "client_id", "channel_id", *measures], unique)
     return f.groupBy("campaign_id", "client_id", "channel_id").agg(*_sums(*measures))
 
 
@@ -197,12 +204,13 @@ def _star_names(grain: DataFrame, campaigns: DataFrame, clients: DataFrame, chan
 
 
 def over_budget_campaigns(
-    facts: DataFrame, campaigns: DataFrame, clients: DataFrame, channels: DataFrame, as_of, k: int = 20
+    facts: DataFrame, campaigns: DataFrame, clients: DataFrame, channels: DataFrame, as_of, k: int = 20,
+    *, unique_facts: bool = False,
 ) -> DataFrame:
     """Active campaigns whose lifetime spend exceeds their budget, by budget utilization."""
     d = as_date(as_of)
     active = campaigns.where(F.col("end_date") >= date_lit(d))
-    grain = _campaign_grain(facts, None, d, ["spend"])
+    grain = _campaign_grain(facts, None, d, ["spend"], unique_facts)
     star = _star_names(grain, active, clients, channels, ["campaign_name", "budget"])
     key = ["campaign_name", "client_name", "channel_name", "budget"]
     g = star.groupBy(*key).agg(F.sum("spend").alias("spend")).where(F.col("spend") > F.col("budget"))
@@ -225,10 +233,12 @@ def bottom_campaigns_cvr(
     as_of,
     k: int = 5,
     min_clicks: int = 1000,
+    *,
+    unique_facts: bool = False,
 ) -> DataFrame:
     """Lowest year-to-date conversion rates among non-TV campaigns with enough clicks."""
     d = as_date(as_of)
-    grain = _campaign_grain(facts, year_start(d), d, ["clicks", "conversions"])
+    grain = _campaign_grain(facts, year_start(d), d, ["clicks", "conversions"], unique_facts)
     star = _star_names(grain, campaigns, clients, channels, ["campaign_name"]).where(
         F.col("channel_name") != CONNECTED_TV
     )
@@ -246,9 +256,9 @@ def bottom_campaigns_cvr(
     )
 
 
-def channel_quarterly_trend(facts: DataFrame, channels: DataFrame, channel: str) -> DataFrame:
+def channel_quarterly_trend(facts: DataFrame, channels: DataFrame, channel: str, *, unique_facts: bool = False) -> DataFrame:
     """Spend (whole units), impressions and CPM per quarter for one channel, all time."""
-    f = facts_between(facts, None, None, ["channel_id", "spend", "impressions"])
+    f = facts_between(facts, None, None, ["channel_id", "spend", "impressions"], unique_facts)
     ch = channel_names(channels).where(F.col("channel_name") == channel)
     g = (
         f.join(ch, "channel_id")
@@ -263,10 +273,10 @@ def channel_quarterly_trend(facts: DataFrame, channels: DataFrame, channel: str)
     ).orderBy("perf_quarter")
 
 
-def roas_by_client(facts: DataFrame, clients: DataFrame, as_of, k: int = 10) -> DataFrame:
+def roas_by_client(facts: DataFrame, clients: DataFrame, as_of, k: int = 10, *, unique_facts: bool = False) -> DataFrame:
     """Top advertisers by quarter-to-date ROAS, with vertical, spend and revenue."""
     d = as_date(as_of)
-    f = facts_between(facts, quarter_start(d), d, ["client_id", "spend", "revenue"])
+    f = facts_between(facts, quarter_start(d), d, ["client_id", "spend", "revenue"], unique_facts)
     per_client = f.groupBy("client_id").agg(*_sums("spend", "revenue"))
     g = (
         per_client.join(clients.select("client_id", "client_name", "vertical"), "client_id")
@@ -280,10 +290,10 @@ def roas_by_client(facts: DataFrame, clients: DataFrame, as_of, k: int = 10) ->
     )
 
 
-def spend_by_objective(facts: DataFrame, campaigns: DataFrame, as_of) -> DataFrame:
+def spend_by_objective(facts: DataFrame, campaigns: DataFrame, as_of, *, unique_facts: bool = False) -> DataFrame:
     """Year-to-date spend, revenue, ROAS and distinct campaigns per objective."""
     d = as_date(as_of)
-    f = facts_between(facts, year_start(d), d, ["campaign_id", "spend", "revenue"])
+    f = facts_between(facts, year_start(d), d, ["campaign_id", "spend", "revenue"], unique_facts)
     per_campaign = f.groupBy("campaign_id").agg(*_sums("spend", "revenue"))
     g = (
         per_campaign.join(campaigns.select("campaign_id", "objective"), "campaign_id")
@@ -296,7 +306,9 @@ def spend_by_objective(facts: DataFrame, campaigns: DataFrame, as_of) -> DataFra
     )
 
 
-def period_comparison(facts: DataFrame, channels: DataFrame, as_of, grain: str = "month") -> DataFrame:
+def period_comparison(
+    facts: DataFrame, channels: DataFrame, as_of, grain: str = "month", *, unique_facts: bool = False
+) -> DataFrame:
     """Period to date (month, quarter or year) against the whole previous period, per channel, in one scan.
 
     Both periods are read with one filter and split by conditional aggregation,
@@ -305,7 +317,7 @@ def period_comparison(facts: DataFrame, channels: DataFrame, as_of, grain: str =
     d = as_date(as_of)
     cur_start = period_start(d, grain)
     prev_start = previous_period_start(d, grain)
-    f = facts_between(facts, prev_start, d, ["channel_id", "spend", "revenue"])
+    f = facts_between(facts, prev_start, d, ["channel_id", "spend", "revenue"], unique_facts)
     is_cur = F.col("perf_date") >= date_lit(cur_start)
 
     def part(measure: str, cond):
@@ -360,9 +372,9 @@ def _all_null_safe(grain: DataFrame, cols: list[str]):
     return cond
 
 
-def lod_metric(facts: DataFrame, campaigns: DataFrame, clients: DataFrame) -> DataFrame:
+def lod_metric(facts: DataFrame, campaigns: DataFrame, clients: DataFrame, *, unique_facts: bool = False) -> DataFrame:
     """Each campaign's spend beside its advertiser's total (a fixed level of detail)."""
-    f = facts_between(facts, None, None, ["campaign_id", "client_id", "spend"])
+    f = facts_between(facts, None, None, ["campaign_id", "client_id", "spend"], unique_facts)
     known = (
         f.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
         .join(clients.select("client_id"), "client_id", "left_semi")

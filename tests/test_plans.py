@@ -51,3 +51,16 @@ def test_time_filters_reach_the_log_scan(spark, sf0001):
     plan = plan_of(usage_reports.top_users(spark, sf0001))
     scan = next(line for line in plan.splitlines() if "query_log" in line and "FileScan" in line)
     assert "GreaterThanOrEqual(start_time" in scan and "EqualTo(execution_status,SUCCESS)" in scan
+
+
+def test_clean_facts_skip_the_copy_removal_shuffle(spark, sf0001):
+    from marquee.operators import campaigns as C
+    from marquee.sources.tables import TableSet
+
+    t = TableSet(spark, sf0001)
+    clean = t["daily_performance"].dropDuplicates(["perf_id"]).cache()
+    default = C.roas_by_channel(clean, t["media_channel"], "2025-12-20")
+    fast = C.roas_by_channel(clean, t["media_channel"], "2025-12-20", unique_facts=True)
+    assert sorted(map(tuple, default.collect())) == sorted(map(tuple, fast.collect()))
+    plan = plan_of(C.roas_by_channel(t["daily_performance"], t["media_channel"], "2025-12-20", unique_facts=True))
+    assert "hashpartitioning(perf_id" not in plan
