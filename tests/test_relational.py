@@ -79,3 +79,9 @@ def test_table_counts_single_row(spark):
     b = spark.createDataFrame([], "x int")
     row = Q.table_counts({"a": a, "b": b}).collect()
     assert len(row) == 1 and (row[0]["a"], row[0]["b"]) == (2, 0)
+
+
+def test_scan_log_range_is_half_open(spark):
+    log = spark.createDataFrame([(dt.datetime(2025, 1, 1, h),) for h in range(4)], "ts timestamp_ntz")
+    got = [r["ts"].hour for r in R.scan_log_range(log, "ts", "2025-01-01 01:00:00", "2025-01-01 03:00:00").orderBy("ts").collect()]
+    assert got == [1, 2]
