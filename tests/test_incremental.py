@@ -106,3 +106,20 @@ def test_filter_on_undeclared_attribute_is_refused(spark):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, content string")
     with pytest.raises(ValueError):
         S.build_search_index(docs, "doc_id", "content", ["missing"])
+
+
+def test_boundary_scores_ignore_other_regions(spark):
+    base = [(1, "budget pacing plan", "EMEA"), (2, "pacing notes", "EMEA"), (3, "budget", "AMER")]
+    more = base + [(4, "budget budget pacing", "AMER"), (5, "pacing", "AMER")]
+    requests = spark.createDataFrame([("EMEA_ANALYST", "budget pacing"), ("INTERN", "budget pacing")], "role string, query string")
+    routes = {"EMEA_ANALYST": "EMEA", "AMER_ANALYST": "AMER"}
+
+    def run(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, content string, data_region string")
+        index = S.build_search_index(docs, "doc_id", "content", ["data_region"], boundary="data_region")
+        return sorted(map(tuple, S.boundary_search(index, requests, routes, 5).collect()), key=repr)
+
+    first, second = run(base), run(more)
+    assert first == second
+    assert ("INTERN", "budget pacing", "refused", None, None, None) in first
+    assert {r[4] for r in first if r[2] == "ok"} == {1, 2}
