@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,21 +37,21 @@ def cluster_session(app: str = "marquee") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared folder for intermediate tables.
 
-    On a cluster this setting names shared storage that survives executor loss.
-    It is read from the session; only when it is unset (local development and
-    tests) a fresh folder under the system temporary area is chosen and set.
+    ``spark.checkpoint.dir`` names it on a cluster, where it is storage that every
+    executor reaches and that outlives any of them; a folder given to the context by
+    ``setCheckpointDir`` serves as well.  Only a local master may go without either:
+    it gets a fresh folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="marquee-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not context.master.startswith("local[") and context.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-checkpoint-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

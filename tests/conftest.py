@@ -27,10 +27,6 @@ def spark() -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="marquee-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
