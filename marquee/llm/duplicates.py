@@ -39,9 +39,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     )
     maybe = _maybe_repeated(digests)
     repeated = space.save(digests.where(maybe).groupBy("text_sha256", "doc_id", "chars").agg(F.count("*").alias("rows")), "repeated")
-    groups = repeated.groupBy("text_sha256").agg(
-        F.sum("rows").alias("group_size"), F.min(_preference(F.col("chars"))).alias("best")
-    )
+    groups = repeated.groupBy("text_sha256").agg(F.sum("rows").alias("group_size"), F.min(_preference(F.col("chars"))).alias("best"))
+    # Written first, so that the join below can split a large group over tasks.
+    groups = space.save(groups, "groups")
     grouped = repeated.join(groups, "text_sha256").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"), "text_sha256",
