@@ -32,6 +32,7 @@ BAND_MISS = 1e-5  # chance that a pair at the threshold shares no band
 PRUNE_MISS = 1e-4  # chance below which a pair is given up
 BATCH = 32
 BLOCK_CLASSES = 1000
+TEXTS_AT_ONCE = 250
 
 
 def bands_for(threshold: float) -> int:
@@ -54,18 +55,25 @@ def minhash(values: np.ndarray, edges: np.ndarray, donors: np.ndarray) -> np.nda
     return mix(values[at[:-1]]).astype(np.uint16)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most TEXTS_AT_ONCE rows, which bounds the arrays made from them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _signatures(words: int, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([i * 2**64 // length for i in range(length)] + [2**64 - 1], np.uint64)
         donors = np.random.default_rng(length).permuted(np.tile(np.arange(length), (length, 1)), axis=1)
-        for batch in batches:
+        for part in _slices(batches):
             sizes, contents, signatures = [], [], []
-            for values in shingles(*text_bytes(batch.column(1)), words):
+            for values in shingles(*text_bytes(part.column(1)), words):
                 sizes.append(len(values))
                 contents.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
                 signatures.append(minhash(values, edges, donors).tobytes() if len(values) else None)
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(signatures, pa.binary())],
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(signatures, pa.binary())],
                 ["doc_id", "n_shingles", "content", "signature"],
             )
 
@@ -74,12 +82,10 @@ def _signatures(words: int, length: int) -> Callable[[Iterator[pa.RecordBatch]],
 
 def _shingle_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                sets = [s.view(np.int64) for s in shingles(*text_bytes(part.column(1)), words)]
-                offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(sets))], ["id", "shingles"])
+        for part in _slices(batches):
+            sets = [s.view(np.int64) for s in shingles(*text_bytes(part.column(1)), words)]
+            offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(sets))], ["id", "shingles"])
 
     return run
 
