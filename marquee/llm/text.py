@@ -54,7 +54,7 @@ def segments(data: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def _word_edges(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_edges(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of words; ``first`` marks bytes that open a text (one more entry than bytes)."""
     solid = ~SPACE[data]
     before = np.empty(len(data), bool)
@@ -64,7 +64,7 @@ def _word_edges(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(solid & (before | first[:-1])), np.flatnonzero(solid & (after | first[1:])) + 1
 
 
-def _text_starts(offsets: np.ndarray, start: int, stop: int) -> np.ndarray:
+def text_starts(offsets: np.ndarray, start: int, stop: int) -> np.ndarray:
     first = np.zeros(stop - start + 1, bool)
     inside = offsets[np.searchsorted(offsets, start) : np.searchsorted(offsets, stop, side="right")]
     first[inside - start] = True
@@ -75,7 +75,7 @@ def count_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Words of each text."""
     starts = [np.zeros(0, np.int64)]
     for a, b in segments(data):
-        starts.append(_word_edges(data[a:b], _text_starts(offsets, a, b))[0] + a)
+        starts.append(word_edges(data[a:b], text_starts(offsets, a, b))[0] + a)
     return np.diff(np.searchsorted(np.concatenate(starts), offsets)).astype(np.int64)
 
 
@@ -112,15 +112,20 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def hash_ranges(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, with A-Z lower-cased."""
+    up, down = _POWERS.upto(len(raw) + 1)
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=total[1:])
+    return mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word with A-Z lower-cased, and the first word of each text (one more entry than texts)."""
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for a, b in segments(data):
-        begin, end = _word_edges(data[a:b], _text_starts(offsets, a, b))
-        up, down = _POWERS.upto(b - a + 1)
-        total = np.zeros(b - a + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[a:b]] * up[: b - a], out=total[1:])
-        hashes.append(mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64)))
+        begin, end = word_edges(data[a:b], text_starts(offsets, a, b))
+        hashes.append(hash_ranges(data[a:b], begin, end))
         starts.append(begin + a)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 

@@ -12,6 +12,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,42 +25,83 @@ from pyspark.sql import functions as F
 
 from marquee.llm.files import create, open_seekable
 from marquee.llm.huffman import CHECKPOINT, Codec, code_lengths
+from marquee.llm.text import hash_ranges, segments, text_bytes, text_starts, word_edges
 
 BLOCK_IDS = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 3_000_000
 TEXTS_AT_ONCE = 500
 MAGIC = b"TOKENIDS"
+_CLOSING, _PLAIN = np.zeros(256, bool), np.zeros(256, bool)
+_CLOSING[[0x2C, 0x2E]] = True
+_PLAIN[65:91] = _PLAIN[97:123] = True
 FILES = "part int, path string, tokens long"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that splits at white space, looking up words seen before.
+    """Encodes texts with a tokenizer, looking up the words seen before.
 
-    ``definition`` is the tokenizer's JSON.  A text in which upper case or neighbouring words
-    could matter (marks that combine with letters, special tokens) goes to the tokenizer whole.
+    ``definition`` is the tokenizer's JSON.  Words are looked up when the tokenizer ignores
+    case and white space, as then a text's ids are those of its words.  Texts in which
+    neighbours matter (marks that combine with letters, special tokens) go to it whole.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words = Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        whole, upper, first, second = self._ids(["ab cd.", "AB\nCD.", "ab", "cd."])
+        self.by_word = whole == upper == first + second
+        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # known words, by hash
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)  # their ids, row by row
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [None if b"\xcc" in t or b"\xcd" in t or b"<|" in t else t.lower().split() for t in texts]
-        new = list(set().union(*filter(None, split)) - self.words.keys())
-        known = self.words
-        if new:
-            found = dict(zip(new, self._ids([w.decode() for w in new]), strict=True))
-            if len(known) + len(new) <= CACHED_WORDS:
-                known.update(found)
-            else:
-                known = known | found
-        return [b"".join(map(known.__getitem__, s)) if s is not None else self._ids([t.decode()])[0] for s, t in zip(split, texts, strict=True)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        data, offsets = text_bytes(texts)
+        marks = np.flatnonzero((data == 0xCC) | (data == 0xCD) | (data == 0x7C)) if self.by_word else offsets[:-1]
+        whole = np.unique(np.searchsorted(offsets, marks, side="right") - 1) if self.by_word else np.arange(len(texts))
+        out = self._by_word(data, offsets) if self.by_word else [np.zeros(0, np.uint32)] * len(texts)
+        for i, ids in zip(whole.tolist(), self._ids([texts[i].as_py() for i in whole.tolist()]), strict=True):
+            out[i] = np.frombuffer(ids, np.uint32)
+        return out
+
+    def _by_word(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        ids, places = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        sizes = [np.zeros(0, np.int64)]
+        for a, b in segments(data):
+            raw, first = data[a:b], text_starts(offsets, a, b)
+            begin, end = word_edges(raw, first)
+            # A full stop or comma that closes a word after a plain letter is always a piece of its own.
+            closing = end[_CLOSING[raw[end - 1]] & (end - begin > 1) & _PLAIN[raw[end - 2]]] - 1
+            begin, end = np.sort(np.concatenate([begin, closing])), np.sort(np.concatenate([end, closing]))
+            hashes, at, word = np.unique(hash_ranges(raw, begin, end), return_index=True, return_inverse=True)
+            rows = self._rows(hashes, raw, begin[at], end[at])[word]
+            size = self.starts[rows + 1] - self.starts[rows]
+            ends = np.cumsum(size)
+            ids.append(self.ids[np.repeat(self.starts[rows] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
+            places.append(begin + a)
+            sizes.append(size)
+            if len(self.hashes) > CACHED_WORDS:
+                self.hashes, self.rows, self.starts, self.ids = self.hashes[:0], self.rows[:0], self.starts[:1], self.ids[:0]
+        edges = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])[np.searchsorted(np.concatenate(places), offsets)]
+        return np.split(np.concatenate(ids), edges[1:-1])
+
+    def _rows(self, hashes: np.ndarray, raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Rows of distinct words, encoding those not yet known."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, 0)[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            text = raw.tobytes()
+            found = self._ids([text[i:j].decode() for i, j in zip(begin[new].tolist(), end[new].tolist(), strict=True)])
+            rows = len(self.starts) - 1 + np.arange(len(new))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) // 4 for f in found])])
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+            self.rows, self.hashes = np.insert(self.rows, at[new], rows), np.insert(self.hashes, at[new], hashes[new])
+            at = np.searchsorted(self.hashes, hashes)
+        return self.rows[at]
 
 
 @lru_cache(maxsize=1)
@@ -67,20 +109,20 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple[list[int | None], list[bytes]]]:
+def _encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     """Ids of documents and of their tokens with the end id, some hundred documents at a time."""
-    encoder, end = _encoder(definition), struct.pack("<I", end_id)
+    encoder, end = _encoder(definition), np.array([end_id], np.uint32)
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(start, TEXTS_AT_ONCE)
-            yield part.column(0).to_pylist(), [ids + end for ids in encoder.encode(part.column(1).cast(pa.binary()).to_pylist())]
+            yield part.column(0).to_pylist(), [np.concatenate([ids, end]) for ids in encoder.encode(part.column(1))]
 
 
 def _count_ids(definition, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for _, texts in _encoded(batches, definition.value, end_id):
-            more = np.bincount(np.frombuffer(b"".join(texts), "<u4"))
+            more = np.bincount(np.concatenate(texts))
             counts, more = (counts, more) if len(counts) >= len(more) else (more, counts)
             counts[: len(more)] += more
         used = np.flatnonzero(counts)
@@ -94,21 +136,21 @@ class TokenFileWriter:
 
     def __init__(self, path: str, codec: Codec):
         self.file, self.codec = create(path), codec
-        self.waiting: list[bytes] = []
+        self.waiting: list[np.ndarray] = [np.zeros(0, np.uint32)]
         self.waiting_ids = self.at = self.tokens = 0
         self.blocks: list[tuple[int, int, int]] = []
         self.checkpoints: list[np.ndarray] = []
         self.documents: list[tuple[int | None, int]] = []
 
-    def add(self, doc_id: int | None, ids: bytes) -> None:
-        self.documents.append((doc_id, len(ids) // 4))
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        self.documents.append((doc_id, len(ids)))
         self.waiting.append(ids)
-        self.waiting_ids += len(ids) // 4
+        self.waiting_ids += len(ids)
         if self.waiting_ids >= BLOCK_IDS:
             self._flush(keep_rest=True)
 
     def _flush(self, keep_rest: bool) -> None:
-        ids = np.frombuffer(b"".join(self.waiting), "<u4")
+        ids = np.concatenate(self.waiting)
         stop = len(ids) // BLOCK_IDS * BLOCK_IDS if keep_rest else len(ids)
         for start in range(0, stop, BLOCK_IDS):
             part = ids[start : min(start + BLOCK_IDS, stop)]
@@ -118,7 +160,7 @@ class TokenFileWriter:
             self.checkpoints.append(checkpoints)
             self.at += len(data)
         self.tokens += stop
-        self.waiting, self.waiting_ids = [ids[stop:].tobytes()], len(ids) - stop
+        self.waiting, self.waiting_ids = [ids[stop:]], len(ids) - stop
 
     def close(self) -> None:
         self._flush(keep_rest=False)
