@@ -8,7 +8,8 @@
    dropped if, given the matches so far, its similarity reaches the threshold with less
    than the chosen probability.  Survivors are confirmed on their full shingle sets.
 4. Members of a bucket that are still in different groups are compared with each other in
-   blocks, by the same test, so that no candidate pair between groups is left out.
+   blocks, by the same test and on their full sets, so that no candidate pair between groups
+   is left out.  A block gives one link for each two groups it joins, never all its pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ BAND_ROWS = 5
 BAND_MISS = 1e-5  # chance that a pair at the threshold shares no band
 PRUNE_MISS = 1e-4  # chance below which a pair is given up
 BATCH = 32
-BLOCK_CLASSES = 1000
+BLOCK_CLASSES = 400
 TEXTS_AT_ONCE = 250
 
 
@@ -123,22 +124,36 @@ def _matrix(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     return text_bytes(column)[0].view(np.uint16).reshape(-1, length)
 
 
-def _compare_block(least: list[int], length: int) -> Callable[[pa.Table], pa.Table]:
-    """Surviving pairs of different groups in one block, or between its two halves."""
+def _link_groups(least: list[int], length: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links that join the different groups of one block, at most one for each group joined."""
 
     def run(rows: pa.Table) -> pa.Table:
-        node, group, half = (rows[c].to_numpy() for c in ("node", "group", "half"))
-        signatures = _matrix(rows["signature"], length)
-        within = len(np.unique(half)) == 1
-        pairs = []
-        for i in range(len(node)):
+        node, signatures = rows["node"].to_numpy(), _matrix(rows["signature"], length)
+        group = np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
+        sets = rows["shingles"].combine_chunks()
+        edges = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+        sizes = np.diff(edges)
+        # For every shingle of the block, the rows that have it.
+        shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+        holders = np.repeat(np.arange(len(node)), sizes)[np.argsort(shingle, kind="stable")]
+        starts = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+        links = []
+        # Of two rows in different groups, one is outside the largest.
+        for i in np.flatnonzero(group != np.bincount(group).argmax()).tolist():
             others = np.flatnonzero(group != group[i])
-            others = others[others > i] if within else others[(half[others] > half[i])]
-            if len(others):
-                found = others[survivors(signatures[i], signatures[others], least)]
-                pairs.append(np.stack([np.full(len(found), node[i]), node[found]]))
-        a, b = np.concatenate([np.zeros((2, 0), np.int64), *pairs], axis=1)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            others = others[survivors(signatures[i], signatures[others], least)]
+            if not len(others):
+                continue
+            own = shingle[edges[i] : edges[i + 1]]
+            many = starts[own + 1] - starts[own]
+            at = np.repeat(starts[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            shared = np.bincount(holders[at], minlength=len(node))[others]
+            for j in others[shared * 100 >= (sizes[i] + sizes[others] - shared) * percent].tolist():
+                if group[j] != group[i]:
+                    links.append((node[i], node[j]))
+                    group[group == group[j]] = group[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
 
     return run
 
@@ -181,7 +196,7 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     stars = buckets.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     stars = stars.join(signature_of("a"), "a").join(signature_of("b"), "b").where(may_link("a_signature", "b_signature")).select("a", "b")
-    links = _confirmed(texts, space.save(stars, "stars"), words, percent, space, "first")
+    links = _confirmed(texts, space.save(stars, "stars"), words, percent, space)
 
     # What one leader for each bucket left in different groups.
     groups = connected_components(links, space, "groups")
@@ -189,16 +204,18 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     others = space.save(others.select("key", "node", F.coalesce("component", "node").alias("group")), "others")
     mixed = others.groupBy("key").agg(F.count("*").alias("left"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     blocks = F.ceil(F.col("left") / BLOCK_CLASSES).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
     crossed = (
-        others.join(mixed.select("key", "left"), "key").withColumn("half", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("key", "node", "group", "half", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"))
-        .join(classes.select("node", "signature"), "node")
+        others.join(mixed.select("key", "left"), "key").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).where((F.col("own") != F.col("other")) | (blocks == 1))
+        .select("key", "node", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    pairs = crossed.groupBy("key", "low", "high").applyInArrow(_compare_block(least, length), "a long, b long")
-    pairs = space.save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = links.unionByName(_confirmed(texts, pairs, words, percent, space, "second"))
+    crossed = space.save(crossed, "crossed")
+    sets = _shingles_of(texts, crossed.select(F.col("node").alias("id")).distinct(), words, space, "group-sets")
+    joined = (
+        crossed.join(classes.select("node", "signature"), "node").join(sets.withColumnRenamed("id", "node"), "node")
+        .groupBy("key", "low", "high").applyInArrow(_link_groups(least, length, percent), "a long, b long")
+    )
+    links = links.unionByName(space.save(joined.distinct(), "second-links"))
 
     components = connected_components(links, space, "components")
     members = classes.select("content", "node").join(components, F.col("node") == F.col("id"), "left").select("content", F.coalesce("component", "node").alias("component"))
@@ -208,7 +225,7 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
-    space.drop("buckets", "stars", "others", "pairs")
+    space.drop("buckets", "stars", "others", "crossed", "group-sets")
     return out
 
 
@@ -223,17 +240,22 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     return docs.where(~suspect).unionByName(docs.where(suspect).join(dropped, "doc_id", "left_anti").select(*docs.columns))
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int, space: Workspace, name: str) -> DataFrame:
+def _shingles_of(texts: DataFrame, ids: DataFrame, words: int, space: Workspace, name: str) -> DataFrame:
+    """The shingle sets of the documents in ``ids``, and of a few others that pass its filter by chance."""
+    wanted = bloom.member(ids.select(F.xxhash64("id").alias("id")))(F.xxhash64("doc_id"))
+    return space.save(texts.where("doc_id IS NOT NULL").where(wanted).mapInArrow(_shingle_sets(words), "id long, shingles array<long>"), name)
+
+
+def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int, space: Workspace) -> DataFrame:
     """The pairs whose full shingle sets are similar enough.  Only texts in a pair are shuffled."""
     ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = bloom.member(ids.select(F.xxhash64("id").alias("id")))(F.xxhash64("doc_id"))
-    sets = space.save(texts.where("doc_id IS NOT NULL").where(wanted).mapInArrow(_shingle_sets(words), "id long, shingles array<long>"), f"{name}-sets")
+    sets = _shingles_of(texts, ids, words, space, "pair-sets")
     joined = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
         .withColumn("shared", F.size(F.array_intersect("left", "right")))
     )
     similar = F.col("shared") * 100 >= (F.size("left") + F.size("right") - F.col("shared")) * percent
-    links = space.save(joined.where(similar).select("a", "b").distinct(), f"{name}-links")
-    space.drop(f"{name}-sets")
+    links = space.save(joined.where(similar).select("a", "b").distinct(), "first-links")
+    space.drop("pair-sets")
     return links
