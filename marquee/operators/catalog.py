@@ -14,17 +14,24 @@ from marquee.operators.grants import _cut, _grow
 VIEW_SUFFIX = "_V"
 
 
-def asset_popularity(access: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Queries, distinct users and last access per base object over ``days`` days up to ``as_of``."""
+def asset_popularity(access: DataFrame, as_of, days: int = 30, with_views: bool = False) -> DataFrame:
+    """Queries, distinct users and last access per base object over ``days`` days up to ``as_of``.
+
+    ``with_views`` adds the views that queries read directly.
+    """
     end = as_datetime(as_of)
     a = access.where(
         (F.col("query_start_time") >= ts_lit(end - dt.timedelta(days=days))) & (F.col("query_start_time") <= ts_lit(end))
     ).dropDuplicates(["query_id"])
+    read = F.col("base_objects_accessed")
+    if with_views:
+        views = F.filter("direct_objects_accessed", lambda o: o["object_name"].endswith(VIEW_SUFFIX))
+        read = F.concat(F.coalesce(read, F.array()), F.coalesce(views, F.array()))
     objs = a.select(
         "query_id",
         "user_name",
         "query_start_time",
-        F.explode(F.array_distinct(F.transform("base_objects_accessed", lambda o: o["object_name"]))).alias("object_name"),
+        F.explode(F.array_distinct(F.transform(read, lambda o: o["object_name"]))).alias("object_name"),
     )
     return objs.groupBy("object_name").agg(
         F.count(F.lit(1)).cast(LongType()).alias("queries"),
@@ -159,6 +166,8 @@ def rank_assets(popularity: DataFrame, modelled: DataFrame, requests: DataFrame,
 AGGREGATE_PATTERN = r"(?i)\b(sum|avg|count|min|max)\s*\(\s*(distinct\s+)?([A-Za-z_][A-Za-z0-9_]*)\s*\)"
 FROM_PATTERN = r"(?i)\bfrom\s+([A-Za-z0-9_.]+)"
 WHERE_PATTERN = r"(?i)\bwhere\b(.*?)(\bgroup\s+by\b|\border\s+by\b|\blimit\b|;|$)"
+# A comparison with a date, with the AND that follows it.
+TIME_RANGE_PATTERN = r"[a-z_][a-z0-9_.]*\s*(?:>=|<=|<>|=|<|>|between)\s*(?:date\s*|timestamp\s*)?'\d{4}-\d\d-\d\d[^']*'(?:\s*and\s*'\d{4}-\d\d-\d\d[^']*')?(?:\s*and\b)?"
 FILTER_COLUMN_PATTERN = r"(?i)\b([A-Za-z_][A-Za-z0-9_]*)\s*(=|>=|<=|<>|!=|<|>|\blike\b|\bin\b|\bbetween\b)"
 
 
@@ -185,8 +194,11 @@ def metric_definitions(queries: DataFrame) -> DataFrame:
 
 
 def normalize_definition(col) -> F.Column:
-    """Case- and space-insensitive form of a definition (white space removed, lower case)."""
-    return F.regexp_replace(F.lower(col), r"\s+", "")
+    """What a definition computes: lower case, without white space, time ranges and the values compared with."""
+    without_times = F.regexp_replace(F.lower(col), TIME_RANGE_PATTERN, " ")
+    without_values = F.regexp_replace(without_times, r"'[^']*'|(?<![a-z0-9_])\d+(?:\.\d+)?", "?")
+    joined = F.regexp_replace(F.regexp_replace(without_values, r"\bwhere\s+(?:and\b|$)|(?:\s+and)+\s*$", " where "), r"\s*\bwhere\s*$", "")
+    return F.regexp_replace(joined, r"\s+", "")
 
 
 def definition_conflicts(definitions: DataFrame) -> DataFrame:

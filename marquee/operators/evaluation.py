@@ -76,8 +76,12 @@ def compare_runs(scores: DataFrame, baseline: str) -> tuple[DataFrame, DataFrame
     """Questions improved or regressed against a baseline configuration, and a summary per configuration."""
     per_q = scores.groupBy("config", "question_id").agg(F.bool_and("correct").alias("correct"))
     base = per_q.where(F.col("config") == baseline).select("question_id", F.col("correct").alias("baseline_correct"))
+    # Every configuration answers for every question of the baseline, whether it ran it or not.
     others = per_q.where(F.col("config") != baseline)
-    changes = others.join(base, "question_id", "full").select(
+    configs = [r["config"] for r in others.select("config").distinct().collect()]
+    expected = base.select("question_id", F.explode(F.array(*map(F.lit, configs)).cast("array<string>")).alias("config"))
+    others = others.join(expected, ["config", "question_id"], "full")
+    changes = others.join(base, "question_id", "left").select(
         "config",
         "question_id",
         F.coalesce("baseline_correct", F.lit(False)).alias("baseline_correct"),

@@ -8,6 +8,7 @@ idempotency key everywhere downstream (append, outbox, ledger).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -86,14 +87,14 @@ def append_findings(findings: DataFrame, table_path: str, run_id: str) -> DataFr
     its complete folders.
     """
     spark = findings.sparkSession
-    prefix = f"run={run_id}-"
     existing = [f"{table_path}/{n}" for n in files.list_children(spark, table_path) if n.startswith("run=")]
-    existing = [p for p in existing if files.complete(spark, p) and not p.rsplit("/", 1)[1].startswith(prefix)]
+    existing = [p for p in existing if files.complete(spark, p)]
     new = findings
     if existing:
         stored = spark.read.parquet(*existing).select("finding_id")
         new = findings.join(stored, "finding_id", "left_anti")
-    target = files.write_once(new.select(*FINDING_COLUMNS), table_path, prefix)
+    # A run may be repeated when there is more to find, so its id does not decide what is written.
+    target = files.write_once(new.select(*FINDING_COLUMNS), table_path, f"run={run_id}-{uuid.uuid4().hex[:8]}")
     return spark.read.parquet(*existing, target).select(*FINDING_COLUMNS)
 
 

@@ -14,6 +14,8 @@ shared checkpoint folder to cut lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from marquee.functions.timeutil import ts_lit
 from marquee.session import checkpoint_root
 
 PUBLIC = "PUBLIC"
-MAX_DEPTH = 64
 
 
 def in_force(grants: DataFrame, at) -> DataFrame:
@@ -53,17 +54,16 @@ def _grow(known: DataFrame, new: DataFrame, round_no: int) -> DataFrame:
     return _cut(merged.coalesce(max(1, known.rdd.getNumPartitions()))) if round_no % CUT_EVERY == 0 else merged
 
 
-def role_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def role_closure(edges: DataFrame) -> DataFrame:
     """Every (ancestor, descendant) pair of the role graph, each role its own ancestor.
 
-    Semi-naive fixed point: only the frontier is expanded each round.  Fails
-    loudly if the graph is deeper than ``max_depth`` (cycles do not count,
-    since known pairs are never re-added).
+    Semi-naive fixed point: only the frontier is expanded each round.  Known
+    pairs are never added again, so cycles end too.
     """
     roles = edges.select(F.col("parent").alias("r")).union(edges.select(F.col("child").alias("r"))).distinct()
     known = _cut(roles.select(F.col("r").alias("ancestor"), F.col("r").alias("descendant")))
     frontier = known
-    for round_no in range(1, max_depth + 1):
+    for round_no in count(1):
         step = (
             frontier.join(edges, frontier["descendant"] == edges["parent"])
             .select("ancestor", F.col("child").alias("descendant"))
@@ -74,7 +74,6 @@ def role_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
             return known
         known = _grow(known, new, round_no)
         frontier = new
-    raise RuntimeError(f"role hierarchy deeper than {max_depth} levels")
 
 
 def user_roles(grants: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def grant_snapshot_diff(grants: DataFrame, t1, t2) -> DataFrame:
     return snapshot_diff(snapshot(grants, t2), snapshot(grants, t1), keys).select(*keys, "change")
 
 
-def role_path_intervals(grants: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def role_path_intervals(grants: DataFrame) -> DataFrame:
     """Time intervals in which a user holds a role, one row per path interval.
 
     A user->role path is valid while all its grant rows are in force: from the
@@ -159,7 +158,7 @@ def role_path_intervals(grants: DataFrame, max_depth: int = MAX_DEPTH) -> DataFr
     keys = ["user_name", "role", "lo", "hi"]
     known = _cut(direct.distinct())
     frontier = known
-    for round_no in range(1, max_depth + 1):
+    for round_no in count(1):
         step = (
             frontier.join(edges, frontier["role"] == edges["parent"])
             .select(
@@ -176,7 +175,6 @@ def role_path_intervals(grants: DataFrame, max_depth: int = MAX_DEPTH) -> DataFr
             return known
         known = _grow(known, new, round_no)
         frontier = new
-    raise RuntimeError(f"role hierarchy deeper than {max_depth} levels")
 
 
 def unexpected_role(queries: DataFrame, grants: DataFrame) -> DataFrame:
@@ -208,23 +206,20 @@ def entitlement_check(requests: DataFrame, held: DataFrame, role_privileges: Dat
     function name) and ``USE MODEL`` (object = model name or ``*``).
     """
     roles = held.groupBy("user_name").agg(F.collect_set("role").alias("roles"))
-    privs = held.join(role_privileges, "role").select("user_name", "privilege", "object_name").distinct()
-    r = requests.withColumn("request_id", F.monotonically_increasing_id())
-    fn_ok = r.join(privs.where(F.col("privilege").isin(blanket_privilege, "USE FUNCTION")), "user_name", "left").groupBy(
-        "request_id"
-    ).agg(
-        F.bool_or(
-            F.coalesce(
-                (F.col("privilege") == blanket_privilege)
-                | ((F.col("privilege") == "USE FUNCTION") & (F.col("object_name") == F.col("function_name"))),
-                F.lit(False),
-            )
-        ).alias("function_ok")
-    )
-    model_ok = r.join(privs.where(F.col("privilege") == "USE MODEL"), "user_name", "left").groupBy("request_id").agg(
-        F.bool_or(F.coalesce(F.col("object_name").isin(all_models) | (F.col("object_name") == F.col("model_name")), F.lit(False))).alias("model_grant")
+    # One short list of privileges for each user, so that a request needs no id and stays one row.
+    privileges = held.join(role_privileges, "role").groupBy("user_name").agg(
+        F.collect_set(F.struct("privilege", "object_name")).alias("privileges")
     )
-    j = r.join(roles, "user_name", "left").join(fn_ok, "request_id").join(model_ok, "request_id")
+
+    def granted(test) -> F.Column:
+        return F.coalesce(F.exists("privileges", lambda p: F.coalesce(test(p), F.lit(False))), F.lit(False))
+
+    function_ok = granted(lambda p: (p["privilege"] == blanket_privilege)
+                          | ((p["privilege"] == "USE FUNCTION") & (p["object_name"] == F.col("function_name"))))
+    model_ok = granted(lambda p: (p["privilege"] == "USE MODEL")
+                       & (p["object_name"].isin(all_models) | (p["object_name"] == F.col("model_name"))))
+    j = requests.join(roles, "user_name", "left").join(privileges, "user_name", "left")
+    j = j.withColumn("function_ok", function_ok).withColumn("model_grant", model_ok)
     has_db = F.coalesce(F.array_contains("roles", database_role), F.lit(False))
     has_broad = F.coalesce(F.array_contains("roles", broad_role), F.lit(False))
     agg_ok = (F.col("function_kind") != "aggregate") | has_broad

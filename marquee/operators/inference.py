@@ -40,7 +40,7 @@ def batch_inference(df: DataFrame, key: str, input_col: str, model: Callable[[li
                             errors[i] = "missing result"
                 except Exception as exc:
                     for i in idx:
-                        errors[i] = f"{type(exc).__name__}: {exc}"[:500]
+                        errors[i] = f"{type(exc).__name__}: {exc}"
             yield pd.DataFrame({key: keys, "result": results, "error": errors})
 
     return df.select(key, input_col).mapInPandas(run, schema)

@@ -289,69 +289,37 @@ def fuse_ranks(rank_lists: list[DataFrame], key: list[str], k: int, rrf_k: int =
     return top_k(fused, key, k)
 
 
-VECTOR_REQUESTS_PER_PASS = 256
-MAX_VECTOR_REQUESTS = 10_000
+def vector_top_k(doc_vectors: DataFrame, request_vectors: DataFrame, key: str, k: int, allowed: DataFrame) -> DataFrame:
+    """Cosine-similarity ranking of the documents each request may see.
 
-
-def vector_top_k(doc_vectors: DataFrame, request_vectors: DataFrame, key: str, k: int,
-                 allowed: DataFrame | None = None) -> DataFrame:
-    """Cosine-similarity ranking of document vectors for each request vector.
-
-    Request vectors are a small batch: they are checked for size, brought to
-    the driver and compiled into literal expressions, so similarity is a pure
-    projection over the document table (``zip_with``/``aggregate`` on the JVM,
-    no join) followed by the per-request top-k.  Larger request tables are
-    processed in passes of ``VECTOR_REQUESTS_PER_PASS`` and unioned, so every
-    request is answered.
+    ``allowed`` is (``key``, doc_id) pairs.  Documents are scored after the access
+    filter, so a request gets its best ``k`` however few it may see.  Vectors that are
+    zero or of another length than the request's are left out.
     """
     def dot(a, b):
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast(DoubleType()), lambda acc, v: acc + v)
 
-    docs = doc_vectors.select("doc_id", F.col("vector").cast("array<double>").alias("dv"))
-    if allowed is not None:
-        docs = docs.join(allowed, "doc_id", "left_semi")
-    docs = docs.withColumn("dn", F.sqrt(dot(F.col("dv"), F.col("dv"))))
-    if request_vectors.limit(MAX_VECTOR_REQUESTS + 1).count() > MAX_VECTOR_REQUESTS:
-        raise ValueError(f"more than {MAX_VECTOR_REQUESTS} request vectors: split the requests into batches")
-    reqs = request_vectors.select(key, "vector").orderBy(key).collect()
-    passes = []
-    for start in range(0, len(reqs), VECTOR_REQUESTS_PER_PASS):
-        sims = []
-        for row in reqs[start:start + VECTOR_REQUESTS_PER_PASS]:
-            vec = [float(x) for x in row["vector"]]
-            qn = sum(x * x for x in vec) ** 0.5
-            qv = F.array(*[F.lit(x) for x in vec])
-            score = F.when(
-                (F.size("dv") == len(vec)) & (F.col("dn") > 0) & F.lit(qn > 0),
-                dot(F.col("dv"), qv) / (F.col("dn") * F.lit(qn if qn > 0 else 1.0)),
-            )
-            sims.append(F.struct(F.lit(row[key]).alias(key), score.alias("score")))
-        exploded = docs.select("doc_id", F.explode(F.array(*sims)).alias("s")).select(
-            F.col(f"s.{key}").alias(key), "doc_id", F.col("s.score").alias("score")
-        )
-        passes.append(top_k(exploded.where(F.col("score").isNotNull()), [key], k))
-    if not passes:
-        raise ValueError("no request vectors")
-    out = passes[0]
-    for p in passes[1:]:
-        out = out.unionByName(p)
-    return out
+    def with_norm(table: DataFrame, name: str, *keep: str) -> DataFrame:
+        v = table.select(*keep, F.col("vector").cast("array<double>").alias(name))
+        return v.withColumn(f"{name}_norm", F.sqrt(dot(F.col(name), F.col(name)))).where(F.col(f"{name}_norm") > 0)
+
+    scored = (
+        allowed.join(with_norm(request_vectors, "rv", key), key).join(with_norm(doc_vectors, "dv", "doc_id"), "doc_id")
+        .where(F.size("dv") == F.size("rv"))
+        .select(key, "doc_id", (dot(F.col("dv"), F.col("rv")) / (F.col("dv_norm") * F.col("rv_norm"))).alias("score"))
+    )
+    return top_k(scored, [key], k)
 
 
 def hybrid_search(index: SearchIndex, doc_vectors: DataFrame, requests: DataFrame, key: str, k: int,
-                  allowed: DataFrame | None = None, depth: int = 20, rrf_k: int = 60) -> DataFrame:
+                  allowed: DataFrame, depth: int = 20, rrf_k: int = 60) -> DataFrame:
     """Keyword and vector retrieval under an access filter, fused by reciprocal rank.
 
     ``requests`` has ``key``, ``query`` (text) and ``vector``; ``allowed`` is
     (``key``, doc_id) pairs a request may see.  Each retriever keeps its best
     ``depth`` allowed documents, and the fused list keeps ``k``.
     """
-    keyword = bm25_scores(index, requests.select(key, "query"), [key], "query")
-    if allowed is not None:
-        keyword = keyword.join(allowed, [key, "doc_id"], "left_semi")
+    keyword = bm25_scores(index, requests.select(key, "query"), [key], "query").join(allowed, [key, "doc_id"], "left_semi")
     kw_ranks = top_k(keyword, [key], depth)
-    vec = doc_vectors
-    vec_ranks = vector_top_k(vec, requests.select(key, "vector"), key, depth * 4 if allowed is not None else depth)
-    if allowed is not None:
-        vec_ranks = top_k(vec_ranks.join(allowed, [key, "doc_id"], "left_semi").drop("rank"), [key], depth)
+    vec_ranks = vector_top_k(doc_vectors, requests.select(key, "vector"), key, depth, allowed)
     return fuse_ranks([kw_ranks, vec_ranks], [key], k, rrf_k).select(key, "rank", "doc_id", "score")

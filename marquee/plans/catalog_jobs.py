@@ -28,7 +28,7 @@ def semantic_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_assets(spark: SparkSession, folder: str, as_of=AS_OF, k: int = 5, requests=tuple(ASSET_REQUESTS)) -> DataFrame:
     access = TableSet(spark, folder)["access_history"]
-    popularity = K.asset_popularity(access, as_of, 30)
+    popularity = K.asset_popularity(access, as_of, 30, with_views=True)
     req = spark.createDataFrame(list(requests), "request_id int, query string")
     return K.rank_assets(popularity, K.view_bases(access), req, as_of, k).select(
         "request_id", "rank", "object_name", "score", "relevance", "authority", "popularity", "freshness"
