@@ -29,10 +29,16 @@ def drop_near_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks for: not at all, once or twice."""
-    sized = docs.withColumn("mix_words", word_count(F.coalesce("text", F.lit(""))))
-    taken = mixing.mix_sources(sized, "mix_words")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Take each source's documents as often as its weight asks for: not at all, once or twice.
+
+    The mix is drawn on ids and lengths, and texts are shuffled once to meet it.  Rows
+    repeated in full are taken equally often.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source", "text").alias("key"))
+    sized = docs.select("doc_id", "source", F.xxhash64("doc_id", "source", "text").alias("key"), word_count(F.coalesce("text", F.lit(""))).alias("words"))
+    copies = mixing.mix_sources(sized, "words").groupBy("key").agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = rows.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
