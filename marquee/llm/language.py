@@ -32,7 +32,7 @@ UNKNOWN = "und"
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For each code point its lower-case letter, or 0 for anything but letters."""
-    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x110000)], np.uint64)
+    return np.fromiter((ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x110000)), np.uint32, 0x110000)
 
 
 def grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POLYNOMIAL = 0xD6E8FEB86659FD93
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
@@ -73,10 +73,10 @@ def text_starts(offsets: np.ndarray, start: int, stop: int) -> np.ndarray:
 
 def count_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Words of each text."""
-    starts = [np.zeros(0, np.int64)]
+    before = np.zeros(len(offsets), np.int64)  # words before each text
     for a, b in segments(data):
-        starts.append(word_edges(data[a:b], text_starts(offsets, a, b))[0] + a)
-    return np.diff(np.searchsorted(np.concatenate(starts), offsets)).astype(np.int64)
+        before += np.searchsorted(word_edges(data[a:b], text_starts(offsets, a, b))[0], offsets - a)
+    return np.diff(before)
 
 
 @arrow_udf(LongType())
