@@ -1,33 +1,33 @@
 """Structured Streaming jobs over landed log files.
 
-Every job reads a folder of landed Parquet files as a file stream, keeps its
-offsets and operator state in a checkpoint folder, and writes to an
-exactly-once sink, so a stop and restart neither loses nor repeats rows.
-``run_available`` processes everything landed so far and returns; calling
-it again after more files land resumes from the checkpoint.
-
-Log timestamps are zone-free; watermarks need a time-zone-aware timestamp, so
-each job derives ``_event_time`` (the instant whose UTC wall clock is the log
-time, computed from epoch microseconds, so the session zone never matters) for
-the watermark and drops it before writing.
+Every job reads a folder of landed Parquet files as a file stream and applies each
+micro-batch to stored tables.  Rows are stored once per key, in a table partitioned by
+day, so a batch is only compared with the days that it touches.  However late a row
+arrives, it counts: results are computed anew, from stored rows, for the windows or
+periods that a batch touches, and appended as a later version.
+
+Every step can be repeated: a batch that is replayed after a failure adds only what is
+not stored yet.  ``run_available`` processes everything landed so far and returns;
+calling it again after more files land resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from decimal import Decimal
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from marquee.functions.timeutil import epoch_micros, from_epoch_micros
 from marquee.operators import usage as U
+from marquee.sources import files
 
-LATE_ARRIVAL = "4 days"
+DAY = "log_day"
+VERSION = "batch_id"
+WINDOW_KEY = ["user_name", "window_start"]
+TRIGGER_KEY = ["monitor", "period_start", "trigger_pct"]
 
 
 def read_landed(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -38,11 +38,6 @@ def read_landed(spark: SparkSession, source: str, schema: StructType, files_per_
     return reader.parquet(source)
 
 
-def with_event_time(df: DataFrame, ts_col: str, delay: str) -> DataFrame:
-    """Watermark on the log's own time column, interpreted as UTC wall-clock time."""
-    return df.withColumn("_event_time", F.timestamp_micros(epoch_micros(F.col(ts_col)))).withWatermark("_event_time", delay)
-
-
 def run_available(query_builder, checkpoint: str) -> None:
     """Start a stream with ``trigger(availableNow=True)`` and wait until it has drained its input."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -51,133 +46,105 @@ def run_available(query_builder, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def dedup_stream(stream: DataFrame, key: str, ts_col: str, delay: str = LATE_ARRIVAL) -> DataFrame:
-    """Drop repeated keys, including late repeats, keeping state only as long as a row may arrive late."""
-    return with_event_time(stream, ts_col, delay).dropDuplicatesWithinWatermark([key]).drop("_event_time")
+def _apply(spark: SparkSession, source: str, schema: StructType, checkpoint: str, step: Callable[[DataFrame, int], None]) -> None:
+    run_available(read_landed(spark, source, schema).writeStream.foreachBatch(step), checkpoint)
 
 
-def ingest_deduplicated(spark: SparkSession, source: str, schema: StructType, key: str, ts_col: str, sink: str,
-                        checkpoint: str, columns: list[str] | None = None, delay: str = LATE_ARRIVAL) -> None:
-    """Ingest each landed file once into an append-only Parquet table with one row per key."""
-    out = dedup_stream(read_landed(spark, source, schema), key, ts_col, delay)
-    if columns:
-        out = out.select(*columns)
-    run_available(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+def _days(dates: DataFrame) -> list:
+    """The distinct values of a column of dates: one for each calendar day at most."""
+    return [row[0] for row in dates.distinct().collect() if row[0] is not None]
+
+
+def _stored(spark: SparkSession, table: str, schema: StructType, days: Column) -> DataFrame:
+    """Stored rows of the days that meet a condition, and those without a day."""
+    if not files.exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).where(days | F.col(DAY).isNull())
+
+
+def store_new_rows(batch: DataFrame, table: str, keys: list[str], ts_col: str) -> StructType:
+    """Append the rows whose key is not stored yet, one for each key, and return the table's schema.
+
+    Repeats of a key must carry the same time.  Null keys are equal to each other.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn(DAY, F.to_date(ts_col))
+    known = _stored(spark, table, rows.schema, F.col(DAY).isin(_days(rows.select(DAY))))
+    known = known.select(*[F.col(k).alias(f"known_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys])
+    new = rows.dropDuplicates(keys).join(known, same, "left_anti")
+    new.hint("rebalance", F.col(DAY)).write.mode("append").partitionBy(DAY).parquet(table)
+    return rows.schema
+
+
+def _write_version(rows: DataFrame, table: str, batch_id: int) -> None:
+    rows.withColumn(VERSION, F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+
+
+def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """One row for each key: the version that the last batch wrote."""
+    versions = spark.read.parquet(table)
+    columns = [c for c in versions.columns if c != VERSION]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*columns), VERSION).alias("latest"))
+    return latest.select(*[F.col("latest")[c].alias(c) for c in columns])
 
 
-def failure_windows_stream(stream: DataFrame, size: str = "10 minutes", n: int = 3, delay: str = LATE_ARRIVAL) -> DataFrame:
-    """Failed logins per name in tumbling windows, emitted once per window when it reaches ``n``.
+def ingest_deduplicated(spark: SparkSession, source: str, schema: StructType, key: str, ts_col: str, sink: str,
+                        checkpoint: str, columns: list[str] | None = None) -> None:
+    """Ingest each landed file once into an append-only Parquet table with one row per key.
 
-    Failures are deduplicated on event id and counted per window; a window is
-    emitted in append mode once the watermark passes its end.  The filter on
-    failures is pushed below the watermark, so event time is that of failed
-    logins: a window closes when a later failure (of any name) arrives.
+    The table is partitioned by the day of ``ts_col`` (``log_day``), which must be among ``columns``.
     """
-    timed = with_event_time(stream, "event_timestamp", delay)
-    failures = timed.where(F.col("is_success") == "NO").dropDuplicatesWithinWatermark(["event_id"])
-    counts = failures.groupBy(F.window("_event_time", size).alias("w"), "user_name").agg(
-        F.count(F.lit(1)).alias("failures")
-    )
-    return counts.where(F.col("failures") >= n).select(
-        "user_name",
-        from_epoch_micros(F.unix_micros(F.col("w.start"))).alias("window_start"),
-        from_epoch_micros(F.unix_micros(F.col("w.end"))).alias("window_end"),
-        F.col("failures").cast("bigint"),
-    )
+    def step(batch: DataFrame, batch_id: int) -> None:
+        store_new_rows(batch.select(*(columns or batch.columns)), sink, [key], ts_col)
+
+    _apply(spark, source, schema, checkpoint, step)
 
 
 def failure_windows(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                     size: str = "10 minutes", n: int = 3) -> None:
-    out = failure_windows_stream(read_landed(spark, source, schema), size, n)
-    run_available(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-
-
-QUOTA_OUTPUT = (
-    "monitor string, period_start date, trigger_pct int, action string, crossing_time timestamp_ntz, "
-    "running_credits decimal(28,6)"
-)
-QUOTA_STATE = "hours string, fired string"
-
-
-def _quota_state_fn(triggers, period_end_fn):
-    def fn(key, batches, state: GroupState):
-        monitor, quota, period_start = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        hours, fired = {}, set()
-        if state.exists:
-            raw_hours, raw_fired = state.get
-            hours = {k: Decimal(v) for k, v in json.loads(raw_hours).items()}
-            fired = set(json.loads(raw_fired))
-        for pdf in batches:
-            for wh, hour, credits in zip(pdf["warehouse_name"], pdf["hour"], pdf["credits_used"]):
-                hours[f"{pd.Timestamp(hour).isoformat()}|{wh}"] = Decimal(str(credits))
-        per_hour: dict[str, Decimal] = {}
-        for k, v in hours.items():
-            h = k.split("|", 1)[0]
-            per_hour[h] = per_hour.get(h, Decimal(0)) + v
-        emitted = []
-        running = Decimal(0)
-        limit = Decimal(str(quota))
-        pending = [(p, a) for p, a in triggers if p not in fired]
-        for h in sorted(per_hour):
-            running += per_hour[h]
-            for p, a in list(pending):
-                if running * 100 >= limit * p:
-                    emitted.append((monitor, period_start, p, a, pd.Timestamp(h), running))
-                    fired.add(p)
-                    pending.remove((p, a))
-        state.update((json.dumps({k: str(v) for k, v in hours.items()}), json.dumps(sorted(fired))))
-        state.setTimeoutTimestamp(period_end_fn(period_start))
-        if emitted:
-            yield pd.DataFrame(
-                emitted,
-                columns=["monitor", "period_start", "trigger_pct", "action", "crossing_time", "running_credits"],
-            )
-
-    return fn
-
-
-def _month_end_ms(period_start) -> int:
-    d = period_start if isinstance(period_start, dt.date) else pd.Timestamp(period_start).date()
-    nxt = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
-    # state may be dropped once event time is a full late-arrival delay past the period
-    return int((dt.datetime(nxt.year, nxt.month, nxt.day) + dt.timedelta(days=4)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-
-
-def quota_stream(stream: DataFrame, monitors=U.DEFAULT_MONITORS, triggers=U.DEFAULT_TRIGGERS,
-                 delay: str = LATE_ARRIVAL) -> DataFrame:
-    """Quota triggers emitted once per (monitor, month) as metering arrives.
-
-    State per monitor and month holds the credits of each (warehouse, hour)
-    seen -- so repeated rows count once -- and the triggers already fired; it
-    expires (event-time timeout) once the month is over by the late-arrival
-    delay.  A trigger is emitted the first time the running total reaches it.
+    """Failed logins per name in tumbling windows with at least ``n``; ``read_failure_windows`` reads them from ``sink``."""
+    events, window = f"{sink}/events", F.window("event_timestamp", size).alias("w")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        failures = batch.where("is_success = 'NO' AND event_timestamp IS NOT NULL").select("event_id", "event_timestamp", "user_name")
+        stored_schema = store_new_rows(failures, events, ["event_id"], "event_timestamp")
+        touched = failures.select(window).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).distinct()
+        days = _days(touched.select(F.explode(F.array(F.to_date("window_start"), F.to_date("window_end")))))
+        stored = _stored(spark, events, stored_schema, F.col(DAY).isin(days)).select("user_name", window)
+        counts = (
+            stored.select("user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+            .join(touched, ["window_start", "window_end"], "left_semi")
+            .groupBy("user_name", "window_start", "window_end").agg(F.count("*").alias("failures"))
+        )
+        _write_version(counts.where(F.col("failures") >= n), f"{sink}/windows", batch_id)
+
+    _apply(spark, source, schema, checkpoint, step)
+
+
+def read_failure_windows(spark: SparkSession, sink: str) -> DataFrame:
+    """user_name, window_start, window_end and failures of every window found so far."""
+    return latest_rows(spark, f"{sink}/windows", WINDOW_KEY)
+
+
+def quota_alerts(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
+                 monitors=U.DEFAULT_MONITORS, triggers=U.DEFAULT_TRIGGERS) -> None:
+    """Quota triggers reached per monitor and month; ``read_quota_alerts`` reads them from ``sink``.
+
+    Metering of an earlier hour, however late, corrects the crossing times of its month.
     """
-    routes = []
-    for name, quota, prefix in monitors:
-        cover = F.lit(True) if prefix is None else F.col("warehouse_name").startswith(prefix)
-        routes.append(F.when(cover, F.struct(F.lit(name).alias("monitor"), F.lit(str(quota)).alias("quota"))))
-    timed = with_event_time(stream, "start_time", delay)
-    routed = timed.select(
-        F.explode(F.filter(F.array(*routes), lambda r: r.isNotNull())).alias("m"),
-        "_event_time",
-        "warehouse_name",
-        F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("hour"),
-        "credits_used",
-        F.trunc("start_time", "month").alias("period_start"),
-    ).select(F.col("m.monitor").alias("monitor"), F.col("m.quota").alias("quota"), "period_start", "warehouse_name",
-             "hour", "credits_used", "_event_time")
-    return routed.groupBy("monitor", "quota", "period_start").applyInPandasWithState(
-        _quota_state_fn(list(triggers), _month_end_ms),
-        outputStructType=QUOTA_OUTPUT,
-        stateStructType=QUOTA_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def quota_alerts(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str) -> None:
-    out = quota_stream(read_landed(spark, source, schema))
-    run_available(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    metering = f"{sink}/metering"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.select("start_time", "warehouse_name", "credits_used")
+        stored_schema = store_new_rows(hours, metering, ["start_time", "warehouse_name"], "start_time")
+        months = _days(hours.select(F.trunc("start_time", "month")))
+        stored = _stored(spark, metering, stored_schema, F.trunc(DAY, "month").isin(months))
+        _write_version(U.quota_triggers(stored, monitors, triggers), f"{sink}/triggers", batch_id)
+
+    _apply(spark, source, schema, checkpoint, step)
+
+
+def read_quota_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The triggers reached so far, as ``usage.quota_triggers`` gives them for all metering."""
+    return latest_rows(spark, f"{sink}/triggers", TRIGGER_KEY)
