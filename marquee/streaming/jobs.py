@@ -2,7 +2,7 @@
 
 Every job reads a folder of landed Parquet files as a file stream and applies each
 micro-batch to stored tables.  Rows are stored once per key, in a table partitioned by
-day, so a batch is only compared with the days that it touches.  However late a row
+day, week or month, so a batch is only compared with the periods that it touches.  However late a row
 arrives, it counts: results are computed anew, from stored rows, for the windows or
 periods that a batch touches, and appended as a later version.
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from marquee.operators import usage as U
 from marquee.sources import files
 
-DAY = "log_day"
+PERIOD = "log_period"
 VERSION = "batch_id"
 WINDOW_KEY = ["user_name", "window_start"]
 TRIGGER_KEY = ["monitor", "period_start", "trigger_pct"]
@@ -50,30 +50,37 @@ def _apply(spark: SparkSession, source: str, schema: StructType, checkpoint: str
     run_available(read_landed(spark, source, schema).writeStream.foreachBatch(step), checkpoint)
 
 
-def _days(dates: DataFrame) -> list:
-    """The distinct values of a column of dates: one for each calendar day at most."""
+def _period(ts: Column, by: str) -> Column:
+    """The first day of the day, week or month of a time."""
+    day = F.to_date(ts)
+    return day if by == "day" else F.trunc(day, by)
+
+
+def _periods(dates: DataFrame) -> list:
+    """The distinct values of a column of periods: one for each calendar day at most."""
     return [row[0] for row in dates.distinct().collect() if row[0] is not None]
 
 
-def _stored(spark: SparkSession, table: str, schema: StructType, days: Column) -> DataFrame:
-    """Stored rows of the days that meet a condition, and those without a day."""
+def _stored(spark: SparkSession, table: str, schema: StructType, periods: list) -> DataFrame:
+    """Stored rows of some periods, and those without a time."""
     if not files.exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).where(days | F.col(DAY).isNull())
+    return spark.read.schema(schema).parquet(table).where(F.col(PERIOD).isin(periods) | F.col(PERIOD).isNull())
 
 
-def store_new_rows(batch: DataFrame, table: str, keys: list[str], ts_col: str) -> StructType:
+def store_new_rows(batch: DataFrame, table: str, keys: list[str], ts_col: str, by: str = "day") -> StructType:
     """Append the rows whose key is not stored yet, one for each key, and return the table's schema.
 
-    Repeats of a key must carry the same time.  Null keys are equal to each other.
+    Repeats of a key must carry the same time.  Null keys are equal to each other.  ``by``
+    (day, week or month) is the period that the table is partitioned by: the more rows, the shorter.
     """
     spark = batch.sparkSession
-    rows = batch.withColumn(DAY, F.to_date(ts_col))
-    known = _stored(spark, table, rows.schema, F.col(DAY).isin(_days(rows.select(DAY))))
+    rows = batch.withColumn(PERIOD, _period(F.col(ts_col), by))
+    known = _stored(spark, table, rows.schema, _periods(rows.select(PERIOD)))
     known = known.select(*[F.col(k).alias(f"known_{k}") for k in keys])
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys])
     new = rows.dropDuplicates(keys).join(known, same, "left_anti")
-    new.hint("rebalance", F.col(DAY)).write.mode("append").partitionBy(DAY).parquet(table)
+    new.hint("rebalance", F.col(PERIOD)).write.mode("append").partitionBy(PERIOD).parquet(table)
     return rows.schema
 
 
@@ -93,7 +100,7 @@ def ingest_deduplicated(spark: SparkSession, source: str, schema: StructType, ke
                         checkpoint: str, columns: list[str] | None = None) -> None:
     """Ingest each landed file once into an append-only Parquet table with one row per key.
 
-    The table is partitioned by the day of ``ts_col`` (``log_day``), which must be among ``columns``.
+    The table is partitioned by the day of ``ts_col`` (``log_period``), which must be among ``columns``.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         store_new_rows(batch.select(*(columns or batch.columns)), sink, [key], ts_col)
@@ -108,10 +115,10 @@ def failure_windows(spark: SparkSession, source: str, schema: StructType, sink:
 
     def step(batch: DataFrame, batch_id: int) -> None:
         failures = batch.where("is_success = 'NO' AND event_timestamp IS NOT NULL").select("event_id", "event_timestamp", "user_name")
-        stored_schema = store_new_rows(failures, events, ["event_id"], "event_timestamp")
+        stored_schema = store_new_rows(failures, events, ["event_id"], "event_timestamp", by="week")
         touched = failures.select(window).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).distinct()
-        days = _days(touched.select(F.explode(F.array(F.to_date("window_start"), F.to_date("window_end")))))
-        stored = _stored(spark, events, stored_schema, F.col(DAY).isin(days)).select("user_name", window)
+        weeks = _periods(touched.select(F.explode(F.array(*[_period(F.col(edge), "week") for edge in ("window_start", "window_end")]))))
+        stored = _stored(spark, events, stored_schema, weeks).select("user_name", window)
         counts = (
             stored.select("user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
             .join(touched, ["window_start", "window_end"], "left_semi")
@@ -137,9 +144,8 @@ def quota_alerts(spark: SparkSession, source: str, schema: StructType, sink: str
 
     def step(batch: DataFrame, batch_id: int) -> None:
         hours = batch.select("start_time", "warehouse_name", "credits_used")
-        stored_schema = store_new_rows(hours, metering, ["start_time", "warehouse_name"], "start_time")
-        months = _days(hours.select(F.trunc("start_time", "month")))
-        stored = _stored(spark, metering, stored_schema, F.trunc(DAY, "month").isin(months))
+        stored_schema = store_new_rows(hours, metering, ["start_time", "warehouse_name"], "start_time", by="month")
+        stored = _stored(spark, metering, stored_schema, _periods(hours.select(_period(F.col("start_time"), "month"))))
         _write_version(U.quota_triggers(stored, monitors, triggers), f"{sink}/triggers", batch_id)
 
     _apply(spark, source, schema, checkpoint, step)
