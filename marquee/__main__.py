@@ -18,7 +18,7 @@ from marquee.session import cluster_session
 
 PLAN_MODULES = [
     "campaign_reports", "usage_reports", "audit_jobs", "pipeline_jobs", "governance_jobs", "search_jobs",
-    "catalog_jobs", "scalar_families",
+    "catalog_jobs", "ai_jobs", "scalar_families",
 ]
 
 

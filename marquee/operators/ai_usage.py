@@ -8,6 +8,8 @@ read as NULL.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,28 +53,33 @@ def token_usage_by_model(api_usage: DataFrame, day) -> DataFrame:
     )
 
 
-CACHE_DISCOUNT = 0.1
+CACHE_DISCOUNT = Decimal("0.1")
 CACHE_MIN_TOKENS = 1024
 
 
-def token_cost(api_usage: DataFrame, rates: DataFrame, daily_cap: float) -> DataFrame:
-    """Cost per user and day from per-million-token rates, flagging days over ``daily_cap``.
+def request_costs(api_usage: DataFrame, rates: DataFrame) -> DataFrame:
+    """Exact cost of each request in millionths (``cost_millionths``); null where the model has no rate.
 
     Cached tokens cost a tenth of the input rate once a request reads at least
-    1,024 of them, and the full input rate below that.  The rate card has one
-    row per model (bounded by the model list) and is broadcast.
+    1,024 of them, and the full input rate below that.  ``rates`` has one row per model.
     """
-    t = with_tokens(api_usage).join(F.broadcast(rates), "model_name", "left")
+    prices = rates.select("model_name", *[F.col(c).cast(DecimalType(12, 6)).alias(c) for c in ("input_per_m", "output_per_m")])
+    t = with_tokens(api_usage).join(prices, "model_name", "left")
     cached = F.coalesce(F.col("cached_tokens"), F.lit(0))
     cache_rate = F.when(cached >= CACHE_MIN_TOKENS, F.col("input_per_m") * CACHE_DISCOUNT).otherwise(F.col("input_per_m"))
     cost = (
         F.coalesce(F.col("input_tokens"), F.lit(0)) * F.col("input_per_m")
         + F.coalesce(F.col("output_tokens"), F.lit(0)) * F.col("output_per_m")
         + cached * cache_rate
-    ) / 1e6
-    per_day = t.groupBy("user_id", F.to_date("start_time").alias("day")).agg(
+    )
+    return t.withColumn("cost_millionths", cost.cast(DecimalType(28, 7)))
+
+
+def token_cost(api_usage: DataFrame, rates: DataFrame, daily_cap: float) -> DataFrame:
+    """Cost per user and day from per-million-token rates, flagging days over ``daily_cap``."""
+    per_day = request_costs(api_usage, rates).groupBy("user_id", F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).cast(LongType()).alias("requests"),
-        F.round(F.sum(cost.cast(DoubleType())), 6).alias("cost"),
+        F.round(F.sum("cost_millionths").cast(DoubleType()) / 1e6, 6).alias("cost"),
         F.count_if(F.col("input_per_m").isNull()).cast(LongType()).alias("unpriced_requests"),
     )
     return per_day.withColumn("over_cap", F.col("cost") > F.lit(daily_cap))
@@ -108,7 +115,7 @@ def rolling_user_limit(usage: DataFrame, defaults: DataFrame, overrides: DataFra
         {"rolling_credits": F.sum("token_credits")},
         bucket_us=max(window_us, 24 * HOUR_US),
     )
-    limits = rolled.join(F.broadcast(defaults.select("surface", F.col("credit_limit").alias("default_limit"))), "surface", "left").join(
+    limits = rolled.join(defaults.select("surface", F.col("credit_limit").alias("default_limit")), "surface", "left").join(
         overrides.select("user_name", "surface", F.col("credit_limit").alias("user_limit")), ["user_name", "surface"], "left"
     )
     limit = F.coalesce("user_limit", "default_limit")
@@ -123,3 +130,24 @@ def rolling_user_limit(usage: DataFrame, defaults: DataFrame, overrides: DataFra
         F.col("rolling_credits").cast(DecimalType(28, 6)).alias("rolling_credits"),
         limit.alias("credit_limit"), status.alias("status"),
     )
+
+
+def monthly_chargeback(warehouse_costs: DataFrame, assistant: DataFrame, api_usage: DataFrame, rates: DataFrame) -> DataFrame:
+    """Warehouse, assistant and model credits that each user caused in each month; 0 where a source has none.
+
+    The three are billed in different units and stay apart.  ``warehouse_costs`` has
+    (month, user_name, credits); its idle hours keep their own row.
+    """
+    def month(ts: str) -> Column:
+        return F.trunc(ts, "month").alias("month")
+
+    parts = [
+        warehouse_costs.groupBy("month", "user_name").agg(F.sum("credits").alias("warehouse_credits")),
+        assistant.groupBy(month("usage_time"), "user_name").agg(
+            F.sum("token_credits").cast(DoubleType()).alias("assistant_credits")),
+        request_costs(api_usage, rates).groupBy(month("start_time"), F.col("user_id").alias("user_name")).agg(
+            (F.sum("cost_millionths").cast(DoubleType()) / 1e6).alias("model_credits")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    credits = ["warehouse_credits", "assistant_credits", "model_credits"]
+    return stacked.groupBy("month", "user_name").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in credits])

@@ -134,9 +134,9 @@ def privilege_escalation(grants: DataFrame, as_of, lookback: dt.timedelta = dt.t
 
 
 def trailing_window(
-    events: DataFrame, keys: list[str], ts: str, window_us: int, aggs: dict, bucket_us: int = HOUR_US
+    events: DataFrame, keys: list[str], ts: str, window_us: int, aggs: dict, bucket_us: int = HOUR_US, before: bool = False
 ) -> DataFrame:
-    """For each event, aggregates over the same key's events in ``[t - window, t]``.
+    """For each event, aggregates over the same key's events in ``[t - window, t]``, or ``[t - window, t)`` if ``before``.
 
     Events are split into fixed time buckets per key; an event also joins the
     next bucket as context when it lies within ``window`` of that bucket's
@@ -155,7 +155,7 @@ def trailing_window(
         .withColumn("_target", F.lit(False))
     )
     both = own.unionByName(spill)
-    w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-window_us, 0)
+    w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-window_us, -1 if before else 0)
     for name, agg in aggs.items():
         both = both.withColumn(name, agg.over(w))
     return both.where("_target").drop("_t", "_b", "_target")
@@ -347,3 +347,50 @@ def user_hygiene(users: DataFrame) -> DataFrame:
         )
     )
     return users.select("name", "login_name", "default_role", "disabled", reasons.alias("issues")).where(F.size("issues") > 0)
+
+
+def takeover_timeline(logins: DataFrame, queries: DataFrame, access: DataFrame, lookback: dt.timedelta = dt.timedelta(days=1),
+                      follow: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """First successful logins after a brute-force attack, with what the user did next.
+
+    A login counts when its name was attacked within ``lookback`` before it and nobody
+    logged in since the latest attack; ``failures`` are the attack rows of that time.
+    Queries, unloads and reads of sensitive columns are counted over ``follow``.
+    """
+    attacks = brute_force(logins)
+    successes = dedup(logins.where(F.col("is_success") == "YES"), "event_id").join(
+        attacks.select("user_name").distinct(), "user_name", "left_semi"
+    )
+    columns = ["event_id", "user_name", "event_timestamp"]
+    events = successes.select(*columns, "client_ip", F.lit(False).alias("attack")).unionByName(
+        attacks.select(*columns, F.lit(None).cast("string").alias("client_ip"), F.lit(True).alias("attack"))
+    )
+    aggs = {
+        "last_attack": F.max(F.when(F.col("attack"), F.col("event_timestamp"))),
+        "last_success": F.max(F.when(~F.col("attack"), F.col("event_timestamp"))),
+        "failures": F.count(F.when(F.col("attack"), F.lit(1))),
+    }
+    lookback_us = int(lookback.total_seconds() * 1_000_000)
+    seen = trailing_window(events, ["user_name"], "event_timestamp", lookback_us, aggs, max(DAY_US, lookback_us), before=True)
+    unseen = F.col("last_success").isNull() | (F.col("last_success") < F.col("last_attack"))
+    takeovers = seen.where(~F.col("attack") & F.col("last_attack").isNotNull() & unseen).select(
+        "event_id", "user_name", F.col("event_timestamp").alias("login_time"), "client_ip", "failures"
+    )
+
+    # A login meets the queries of its own and the next bucket, so a busy user's history stays apart.
+    follow_us = int(follow.total_seconds() * 1_000_000)
+    bucket = F.floor(epoch_micros(F.col("login_time")) / follow_us)
+    near = takeovers.select("event_id", "user_name", "login_time", F.explode(F.array(bucket, bucket + 1)).alias("_b"))
+    log = queries.select("query_id", "user_name", "start_time", "query_type",
+                         F.floor(epoch_micros(F.col("start_time")) / follow_us).alias("_b"))
+    ran = near.join(log, ["user_name", "_b"]).where(
+        (F.col("start_time") >= F.col("login_time"))
+        & (F.col("start_time") < F.timestamp_add("MICROSECOND", F.lit(follow_us), F.col("login_time")))
+    ).dropDuplicates(["event_id", "query_id"])
+    sensitive = sensitive_access(access.join(ran.select("query_id").distinct(), "query_id", "left_semi"))
+    counts = ran.join(sensitive.select("query_id", F.lit(1).alias("_read")).distinct(), "query_id", "left").groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count_if(F.col("query_type") == "UNLOAD").alias("unloads"),
+        F.count("_read").alias("sensitive_reads"),
+    )
+    return takeovers.join(counts, "event_id", "left").fillna(0, ["queries", "unloads", "sensitive_reads"])

@@ -413,3 +413,31 @@ def spend_by_vertical_channel(
         .join(channel_names(channels), "channel_id")
     )
     return aggregation_policy(star, ["vertical", "channel_name"], "client_id", k)
+
+
+def flight_forecast(facts: DataFrame, campaigns: DataFrame, as_of) -> DataFrame:
+    """Spend of each running campaign projected to the end of its flight at the pace so far.
+
+    Days without a row count as days without spend.  ``pacing`` is the projection's
+    share of the budget, null without a budget.
+    """
+    day = date_lit(as_of)
+    running = campaigns.where((F.col("start_date") <= day) & (F.col("end_date") >= day)).select(
+        "campaign_id", "budget", "start_date",
+        (F.datediff(day, "start_date") + 1).alias("days_run"),
+        (F.datediff("end_date", "start_date") + 1).alias("flight_days"),
+    )
+    daily = dedup_facts(facts.where(F.col("perf_date") <= day), ["campaign_id", "perf_date", "spend"]).groupBy(
+        "campaign_id", "perf_date"
+    ).agg(F.sum("spend").alias("spend"))
+    spent = daily.join(running.select("campaign_id", "start_date"), "campaign_id").where(
+        F.col("perf_date") >= F.col("start_date")
+    ).groupBy("campaign_id").agg(F.sum("spend").cast(SPEND).alias("spent"))
+    known = running.join(spent, "campaign_id", "left").withColumn("spent", F.coalesce("spent", F.lit(0).cast(SPEND)))
+    projected = F.col("spent") * F.col("flight_days") / F.col("days_run")
+    return known.select(
+        "campaign_id", "budget", "days_run", "flight_days",
+        F.col("spent").cast("decimal(28,2)").alias("spent"),
+        F.round(projected, 2).cast("decimal(28,2)").alias("projected"),
+        F.try_divide(projected.cast("double"), F.col("budget").cast("double")).alias("pacing"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import LongType
 
 from marquee.operators import search as S
 
@@ -46,16 +46,15 @@ def score_answers(runs: DataFrame, truth: DataFrame) -> DataFrame:
     expected_value, tolerance, forbidden (array of strings), in_scope.
     A run is correct when it refuses an out-of-scope question, or, in scope,
     picks the expected tool, executes it, answers within tolerance and
-    mentions nothing forbidden.
+    mentions nothing forbidden.  Questions without an expected value accept any.
     """
     j = runs.join(truth, "question_id")
     text = F.lower(F.coalesce(F.col("answer_text"), F.lit("")))
     forbidden_hit = F.exists(F.coalesce(F.col("forbidden"), F.array().cast("array<string>")), lambda w: text.contains(F.lower(w)))
     tool_right = F.coalesce(F.col("tool_called") == F.col("expected_tool"), F.lit(False))
     executed = F.coalesce(F.col("tool_ok"), F.lit(False))
-    in_tol = F.coalesce(
-        F.abs(F.col("answer_value").cast(DoubleType()) - F.col("expected_value").cast(DoubleType())) <= F.col("tolerance"),
-        F.lit(False),
+    in_tol = F.col("expected_value").isNull() | F.coalesce(
+        F.abs(F.col("answer_value") - F.col("expected_value")) <= F.col("tolerance"), F.lit(False)
     )
     refused = F.coalesce(F.col("refused"), F.lit(False))
     correct = F.when(~F.col("in_scope"), refused).otherwise(~refused & tool_right & executed & in_tol & ~forbidden_hit)

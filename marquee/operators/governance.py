@@ -11,9 +11,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from marquee.functions.policies import is_privileged, mask_email_text, regional_row_filter
+from marquee.functions.timeutil import date_lit
+from marquee.operators.relational import flatten_json
+from marquee.sources.files import update_where
 
 
 def row_policy(docs: DataFrame, principals: list[str], columns: list[str], region_col: str = "data_region") -> DataFrame:
@@ -86,3 +89,35 @@ def audience_overlap(exposures: DataFrame, conversions: DataFrame, identity: Dat
         F.col("matched").cast("bigint"),
         F.round(F.col("matched") / F.col("audience") * 100, 2).alias("match_rate_pct"),
     )
+
+
+def drop_unmapped_accounts(docs: DataFrame, accounts: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Documents whose access lists keep only ids of ``accounts``, in their order; all else stays as it was.
+
+    Null and empty lists stay, and a list that loses all its ids becomes empty.  Only list
+    entries are matched, and only documents that lose one are changed.
+    """
+    entries = docs.select(key, F.posexplode("authorized_ids").alias("position", "account_id"))
+    dead = entries.join(accounts.select("account_id").distinct(), "account_id", "left_anti").groupBy(key).agg(
+        F.collect_set("position").alias("_dead")
+    )
+    live = F.filter("authorized_ids", lambda _, i: ~F.array_contains("_dead", i))
+    return update_where(docs.join(dead, key, "left"), F.col("_dead").isNotNull(), {"authorized_ids": live}).select(*docs.columns)
+
+
+def network_changes(current: DataFrame, feed: DataFrame, as_of, warn_days: int = 7) -> DataFrame:
+    """A new feed of network ranges against the rules in place, with ranges that expire.
+
+    Both have JSON arrays of ``{ipv4_prefix, effective, expires}`` in ``ranges``, in any
+    number of rows.  Dates come from the new feed, or for removed ranges from the rules.
+    """
+    element = StructType().add("ipv4_prefix", "string").add("effective", "date").add("expires", "date")
+    old, new = (flatten_json(df, "ranges", element).dropDuplicates(["ipv4_prefix"]) for df in (current, feed))
+    both = new.select("ipv4_prefix", F.struct("*").alias("new")).join(
+        old.select("ipv4_prefix", F.struct("*").alias("old")), "ipv4_prefix", "full"
+    )
+    change = F.when(F.col("old").isNull(), "ADD").when(F.col("new").isNull(), "REMOVE").otherwise("KEEP")
+    rule = both.select("ipv4_prefix", change.alias("change"), F.coalesce("new", "old").alias("rule"))
+    days_left = F.datediff("rule.expires", date_lit(as_of))
+    state = F.when(days_left <= 0, "EXPIRED").when(days_left <= warn_days, "EXPIRING").otherwise("ACTIVE")
+    return rule.select("ipv4_prefix", "change", "rule.effective", "rule.expires", state.alias("state"))

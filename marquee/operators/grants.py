@@ -14,12 +14,13 @@ shared checkpoint folder to cut lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.timeutil import ts_lit
+from marquee.functions.timeutil import as_datetime, ts_lit
 from marquee.session import checkpoint_root
 
 PUBLIC = "PUBLIC"
@@ -254,3 +255,33 @@ def grant_plan(intended: DataFrame, actual: DataFrame, level_roles: dict[str, st
         "role_name", "access_level", "granted_role", statement.alias("statement"),
         F.coalesce("held", F.lit(False)).alias("already_held"),
     )
+
+
+def unused_role_grants(grants: DataFrame, queries: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Role grants to users that none of the user's queries of the last ``days`` days needed.
+
+    A query needs a grant when its role comes from that grant alone; where two grants
+    of a user both give the role, neither is needed for it.
+    """
+    live = in_force(grants, as_of)
+    granted = live.where((F.col("granted_to") == "USER") & (F.col("granted_on") == "ROLE")).groupBy(
+        F.col("grantee_name").alias("user_name"), F.col("name").alias("role_name")
+    ).agg(F.min("created_on").alias("granted_at"))
+    pairs = granted.select("user_name", "role_name")
+    below = pairs.join(role_closure(role_edges(live)), F.col("role_name") == F.col("ancestor")).select(
+        "user_name", "role_name", F.col("descendant").alias("used_role")
+    )
+    gives = below.unionByName(pairs.withColumn("used_role", F.col("role_name"))).distinct()
+    sole = gives.groupBy("user_name", "used_role").agg(
+        F.count(F.lit(1)).alias("grants"), F.min("role_name").alias("role_name")
+    ).where("grants = 1")
+    used = queries.where(F.col("start_time") <= ts_lit(as_of)).groupBy("user_name", F.col("role_name").alias("used_role")).agg(
+        F.max("start_time").alias("last_used")
+    )
+    needed = used.join(sole, ["user_name", "used_role"]).groupBy("user_name", "role_name").agg(
+        F.max("last_used").alias("last_needed")
+    )
+    since = ts_lit(as_datetime(as_of) - dt.timedelta(days=days))
+    return granted.join(needed, ["user_name", "role_name"], "left").where(
+        F.col("last_needed").isNull() | (F.col("last_needed") < since)
+    )

@@ -84,3 +84,13 @@ def revocation_impact(spark: SparkSession, folder: str, as_of=AS_OF, role: str =
 
 def grant_snapshot_diff(spark: SparkSession, folder: str, t1="2025-11-01 00:00:00", t2=AS_OF) -> DataFrame:
     return G.grant_snapshot_diff(TableSet(spark, folder)["grant_history"], t1, t2)
+
+
+def takeover_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return A.takeover_timeline(t["login_history"], t["query_log"], t["access_history"])
+
+
+def unused_role_grants(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    t = TableSet(spark, folder)
+    return G.unused_role_grants(t["grant_history"], t["query_log"], as_of, days)

@@ -151,3 +151,8 @@ def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
         .join(geo, "n_nationkey")
     )
     return M.revenue_by_region(orders)
+
+
+def flight_forecast(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    t = TableSet(spark, folder)
+    return C.flight_forecast(t["daily_performance"], t["ad_campaign"], as_of)

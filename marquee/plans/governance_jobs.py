@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import governance as V
 from marquee.session import scratch_path
+from marquee.sources.files import write_snapshot
 from marquee.sources.tables import TableSet
 
 PRINCIPALS = ["GLOBAL_ANALYST", "AMER_ANALYST", "EMEA_ANALYST", "APJ_ANALYST", "INTERN"]
@@ -26,3 +28,14 @@ def publish_share(spark: SparkSession, folder: str, principal: str = "EMEA_ANALY
     docs = TableSet(spark, folder)["campaign_doc"]
     target = path or scratch_path(spark, "share-documents")
     return V.publish_share(docs, principal, ["content", "authorized_ids"], target)
+
+
+def access_list_cleanup(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the documents without accounts that no user is mapped to; returns each list and how many ids it lost."""
+    t = TableSet(spark, folder)
+    docs, target = t["campaign_doc"], path or scratch_path(spark, "documents")
+    write_snapshot(V.drop_unmapped_accounts(docs, t["account_map"]), target)
+    updated = spark.read.schema(docs.schema).parquet(target).select("doc_id", "authorized_ids")
+    before = docs.select("doc_id", F.coalesce(F.array_size("authorized_ids"), F.lit(0)).alias("_ids"))
+    left = F.coalesce(F.array_size("authorized_ids"), F.lit(0))
+    return updated.join(before, "doc_id").select("doc_id", "authorized_ids", (F.col("_ids") - left).alias("removed"))

@@ -8,11 +8,13 @@ checkpoint root, so a run never touches another run's output.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from marquee.functions.timeutil import as_datetime
+from marquee.functions.timeutil import as_datetime, ts_lit
 from marquee.operators import findings as FN
 from marquee.operators import maintenance as M
 from marquee.session import scratch_path
@@ -94,6 +96,45 @@ def audit_log_export(spark: SparkSession, folder: str, as_of=AS_OF, root: str |
                       columns=EXPORT_LOGIN_COLUMNS)
 
 
+# Key and event time of each audit log.
+LOG_EVENTS = {
+    "login_history": ("event_id", "event_timestamp"),
+    "query_log": ("query_id", "start_time"),
+    "access_history": ("query_id", "query_start_time"),
+}
+
+
+def backfill_exports(log: DataFrame, ts: str, root: str, name: str, first_run, last_run,
+                     lookback=dt.timedelta(hours=3), margin=dt.timedelta(minutes=5)) -> str:
+    """Export one log for every full hour from ``first_run`` to ``last_run``, each run to its own new folder.
+
+    A run at hour r exports ``r - lookback <= ts < r - margin``.  One scan serves all runs:
+    a row is written to each run whose window it falls in.
+    """
+    first, last = as_datetime(first_run), as_datetime(last_run)
+    rows = log.where((F.col(ts) >= ts_lit(first - lookback)) & (F.col(ts) < ts_lit(last - margin)))
+    hour = F.expr("INTERVAL 1 HOUR")
+    start = F.greatest(F.date_trunc("hour", F.col(ts) + F.lit(margin)).cast("timestamp_ntz") + hour, ts_lit(first))
+    end = F.least(F.date_trunc("hour", F.col(ts) + F.lit(lookback)).cast("timestamp_ntz"), ts_lit(last))
+    runs = rows.withColumn("_first", start).withColumn("_last", end).where("_first <= _last")
+    runs = runs.withColumn("run", F.explode(F.sequence("_first", "_last", hour))).drop("_first", "_last")
+    return files.export_json_runs(runs.withColumn("run", F.date_format("run", "yyyyMMdd'T'HHmmss")), root, name, "run")
+
+
+def audit_export_readback(spark: SparkSession, folder: str, first_run="2025-12-30 12:00:00", last_run=AS_OF,
+                          root: str | None = None) -> DataFrame:
+    """Export the audit logs in overlapping hourly windows, then read the files and keep each event once."""
+    t, target = TableSet(spark, folder), root or scratch_path(spark, "exports")
+    events = []
+    for name, (key, ts) in LOG_EVENTS.items():
+        path = backfill_exports(t[name], ts, target, name, first_run, last_run)
+        found = files.scan_files(spark, path, "json", StructType([*SCHEMAS[name].fields, StructField("run", StringType())]))
+        events.append(found.groupBy(F.lit(name).alias("log"), F.col(key).cast("string").alias("event_key")).agg(
+            F.min(ts).alias("event_time"), F.min("user_name").alias("user_name"), F.count_distinct("run").cast("int").alias("runs")
+        ))
+    return reduce(DataFrame.unionByName, events)
+
+
 def dedup_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per event across overlapping login exports (copies are identical)."""
     return TableSet(spark, folder)["login_history"].dropDuplicates(["event_id"])

@@ -32,13 +32,13 @@ REGION_FILTER = {
 REGION_ROUTES = {"AMER_ANALYST": "AMER", "EMEA_ANALYST": "EMEA", "APJ_ANALYST": "APJ"}
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
+def documents(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
     return D.enrich_documents(t["campaign_doc"], t["advertiser"], t["ad_campaign"], t["media_channel"])
 
 
 def _index(spark: SparkSession, folder: str, boundary: str | None = None) -> S.SearchIndex:
-    return S.build_search_index(_documents(spark, folder), "doc_id", "content", ATTRIBUTES, boundary)
+    return S.build_search_index(documents(spark, folder), "doc_id", "content", ATTRIBUTES, boundary)
 
 
 def _requests(spark: SparkSession, rows=REQUESTS) -> DataFrame:

@@ -37,6 +37,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+# JSON text keeps times to the microsecond, so that they read back as stored.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def export_json(df: DataFrame, root: str, log_name: str, run_id: str) -> str:
     """Unload rows as gzip-compressed JSON lines under ``root/log_name/run_id``.
 
@@ -44,7 +48,14 @@ def export_json(df: DataFrame, root: str, log_name: str, run_id: str) -> str:
     (``errorifexists``) instead of overwriting an earlier export.
     """
     path = f"{root.rstrip('/')}/{log_name}/{run_id}"
-    df.write.mode("errorifexists").option("compression", "gzip").json(path)
+    df.write.mode("errorifexists").options(**JSON_TIMES, compression="gzip").json(path)
+    return path
+
+
+def export_json_runs(df: DataFrame, root: str, log_name: str, run: str) -> str:
+    """Unload the rows of many runs in one pass: a folder ``root/log_name/<run>=...`` for each value of column ``run``."""
+    path = f"{root.rstrip('/')}/{log_name}"
+    df.write.mode("errorifexists").partitionBy(run).options(**JSON_TIMES, compression="gzip").json(path)
     return path
 
 
@@ -55,6 +66,8 @@ def scan_files(spark: SparkSession, path: str, fmt: str, schema: StructType | No
         reader = reader.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true")
+    if fmt == "json":
+        reader = reader.options(**JSON_TIMES)
     df = reader.format(fmt).load(path)
     if with_file:
         df = df.withColumn("source_file", F.col("_metadata.file_path"))

@@ -12,7 +12,7 @@ from compare import diff, duckdb_over
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "marquee", "plans", "sql")
 PLAN_MODULES = [
-    "campaign_reports", "usage_reports", "audit_jobs", "governance_jobs", "search_jobs", "pipeline_jobs", "catalog_jobs", "scalar_families",
+    "campaign_reports", "usage_reports", "audit_jobs", "governance_jobs", "search_jobs", "pipeline_jobs", "catalog_jobs", "ai_jobs", "scalar_families",
 ]
 NAMES = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
 
