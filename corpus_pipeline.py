@@ -31,13 +31,23 @@ def drop_near_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's documents as often as its weight asks for: not at all, once or twice.
 
-    The mix is drawn on ids and lengths, and texts are shuffled once to meet it.  Rows
-    repeated in full are taken equally often.
+    The mix is drawn on ids and lengths.  Sources whose documents are all taken equally often
+    stay where they are; only the texts of the others are shuffled, once, to meet their draw.
+    Rows repeated in full are taken equally often.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source", "text").alias("key"))
-    sized = docs.select("doc_id", "source", F.xxhash64("doc_id", "source", "text").alias("key"), word_count(F.coalesce("text", F.lit(""))).alias("words"))
-    copies = mixing.mix_sources(sized, "words").groupBy("key").agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = rows.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    key = F.xxhash64("doc_id", "source", "text").alias("key")
+    sized = docs.select("doc_id", "source", key, word_count(F.coalesce("text", F.lit(""))).alias("words"))
+    mixed = mixing.mix_sources(sized, "words")
+    # One row for each source, which the driver holds in the mix as well: small enough to broadcast.
+    spread = mixed.groupBy("source").agg(F.min("copies").alias("copies"), F.max("copies").alias("most"))
+    whole = spread.where("copies = most").select("source", "copies").collect()
+    even = F.broadcast(spark.createDataFrame(whole, "name string, copies int"))
+    same = F.col("source").eqNullSafe(F.col("name"))
+    row = F.struct(*docs.columns).alias("row")
+    alike = docs.join(even, same).select(row, "copies")
+    draws = mixed.join(even, same, "left_anti").groupBy("key").agg(F.max("copies").alias("copies"))
+    drawn = docs.join(even, same, "left_anti").select(row, key).join(draws, "key").select("row", "copies")
+    taken = alike.unionByName(drawn).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
