@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import duplicates, huffman, language, mixing, near_duplicates, packing, privacy, shards, token_files, vectors, warc
 from marquee.llm.storage import Workspace
 from marquee.llm.text import word_count
@@ -206,3 +208,19 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, rows):
     for doc_id, ids in found:
         assert ids.tolist() == [*plain.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2]
     assert sorted(r.start for r in token_files.read_token_index(files).collect())[0] == 0
+
+
+def test_pipeline_mix_takes_whole_documents(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(i, f"words of text {i}" if i % 9 else None, "en", [None, "a", "b", "c"][i % 4], 9) for i in range(400)]
+    docs = spark.createDataFrame(rows, schema)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    taken = Counter(tuple(r) for r in mixed.collect())
+    assert set(taken) <= set(rows) and max(taken.values()) <= 2
+    by_source = Counter()
+    for row, n in taken.items():
+        by_source[row[3]] += n * (4 if row[1] else 0)
+    wanted = {r["source"]: r["target"] for r in mixing.mix_sources(docs.withColumn("w", word_count(F.coalesce("text", F.lit("")))), "w").collect()}
+    assert all(abs(by_source[s] - t) <= 8 for s, t in wanted.items())
+    assert corpus_pipeline.mix(spark, docs.limit(0), "").count() == 0
