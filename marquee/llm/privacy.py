@@ -92,8 +92,8 @@ def _terms(text: Column) -> Column:
 
 def disclosing_terms(found: DataFrame, space: Workspace, threshold: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
     """``term`` for every term that discloses some value; ``found`` is the result of ``find_values``."""
-    near = found.where(F.size("found") > 0).select("text", F.explode("found").alias("span")).select(
-        F.xxhash64("text").alias("doc"), F.lower("span.value").alias("value"),
+    near = found.where(F.size("found") > 0).select(F.monotonically_increasing_id().alias("doc"), "text", "found").select("doc", "text", F.explode("found").alias("span")).select(
+        "doc", F.lower("span.value").alias("value"),
         # Words cut at the far ends are left out.
         F.concat_ws(
             " ", F.regexp_replace(F.expr(f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT}))"), r"^\S+", ""),
@@ -102,17 +102,18 @@ def disclosing_terms(found: DataFrame, space: Workspace, threshold: float = DISC
     )
     near = space.save(near, "near")
     pairs = near.select("doc", "value", F.xxhash64("context").alias("context"), F.explode(_terms(F.col("context"))).alias("term"))
-    pairs = pairs.groupBy("term", "value", "context").agg(F.count("*").alias("docs")).groupBy("term", "value").agg(F.count("*").alias("contexts"), F.sum("docs").alias("together"))
-    values = near.groupBy("value").agg(F.count("*").alias("with_value"))
+    pairs = pairs.groupBy("term", "value").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc").alias("together"))
+    documents = found.count()
+    # A value in every document tells nothing about any of them.
+    values = near.groupBy("value").agg(F.countDistinct("doc").alias("with_value")).where(F.col("with_value") < documents)
     pairs = space.save(pairs.where(F.col("contexts") >= least_contexts).join(values, "value"), "pairs")
     if pairs.isEmpty():
         return pairs.select("term")
     terms = space.save(pairs.select("term").distinct(), "terms")
     counted = found.select(F.explode(_terms(F.coalesce("text", F.lit("")))).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    documents = F.lit(float(found.count()))
-    known = F.log(F.col("together") * documents / (F.col("with_term") * F.col("with_value")))
-    share = known / F.log(documents / F.col("with_value"))
-    return space.save(pairs.join(counted, "term").where(share >= threshold).select("term").distinct(), "disclosing")
+    known = F.log(F.col("together") * F.lit(float(documents)) / (F.col("with_term") * F.col("with_value")))
+    enough = known >= threshold * F.log(F.lit(float(documents)) / F.col("with_value"))
+    return space.save(pairs.join(counted, "term").where(enough).select("term").distinct(), "disclosing")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -155,6 +155,16 @@ def test_personal_data_places(docs, spark, none):
     assert privacy.sanitise(none).count() == 0
 
 
+def test_disclosure_counts_documents(spark):
+    # Made-up addresses.
+    long = " ".join(f"{'abcdefgh'[i % 8] * 4} garden jo@ex.org" for i in range(50))
+    rows = [(0, long)] + [(i, f"garden number {i}" if i < 40 else f"plain {i}") for i in range(1, 1000)]
+    out = {r.doc_id: r for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "garden" in out[0].sanitised and out[5].sanitised == "garden number 5"
+    everywhere = [(i, f"{w} garden jo@ex.org") for i, w in enumerate(("one", "two", "six", "ten"))]
+    assert {r.sanitised for r in privacy.sanitise(spark.createDataFrame(everywhere, "doc_id long, text string")).collect()} == {f"{w} garden [email]" for w in ("one", "two", "six", "ten")}
+
+
 def test_vectors_recall_and_odd_rows(spark):
     draw = np.random.default_rng(0)
     table = draw.standard_normal((800, 16)).round(3)
