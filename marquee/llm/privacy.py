@@ -1,15 +1,15 @@
 """Sanitising personal data, and the terms that reveal it.
 
-Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  Words that
-stand near such a value can give it away when they occur with hardly anything else.  Over
+Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  Words in a
+document with such a value can give it away when they occur with hardly anything else.  Over
 the whole corpus, a term t discloses the share
 
     log(n(t, e) N / (n(t) n(e))) / log(N / n(e))
 
 of what there is to know about the value e: N documents, n(t) with the term, n(e) with the
-value, and n(t, e) with the term near the value.  It is 1 when the term always means the
-value and 0 when they are independent.  Terms at or above a threshold, seen near the value
-in several different contexts, are removed with it.
+value, and n(t, e) with both.  It is 1 when the term always means the value and 0 when they
+are independent.  Terms at or above a threshold, seen with the value in several different
+contexts, are removed with it.
 
 Everything is built-in DataFrame functions.
 """
@@ -32,7 +32,8 @@ PATTERNS = {
 }
 NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 TERM = "term"
-CONTEXT = 60  # characters on either side of a value in which terms count as near
+CONTEXT = 60  # characters on either side of a value that tell its contexts apart
+AROUND = 5  # words on either side of a term that do so for terms anywhere in the document
 LEAST_CONTEXTS = 3
 DISCLOSURE = 0.8
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -90,30 +91,51 @@ def _terms(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) > 2)
 
 
+def _surroundings(text: Column) -> Column:
+    """Every lower-case word of three or more letters with a hash of the words around it."""
+    words = F.split(F.lower(text), r"[^\p{L}]+")
+    around = F.transform(words, lambda w, i: F.struct(w.alias("term"), F.xxhash64(F.slice(words, F.greatest(i + 1 - AROUND, F.lit(1)), 2 * AROUND + 1)).alias("around")))
+    return F.filter(around, lambda w: F.length(w["term"]) > 2)
+
+
 def disclosing_terms(found: DataFrame, space: Workspace, threshold: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
     """``term`` for every term that discloses some value; ``found`` is the result of ``find_values``."""
-    near = found.where(F.size("found") > 0).select(F.monotonically_increasing_id().alias("doc"), "text", "found").select("doc", "text", F.explode("found").alias("span")).select(
-        "doc", F.lower("span.value").alias("value"),
+    documents = found.count()
+    rows = found.where(F.size("found") > 0).select(F.monotonically_increasing_id().alias("doc"), "text", "found")
+    rows = space.save(rows, "rows")
+    held = rows.select("doc", F.explode(F.transform("found", lambda s: F.lower(s["value"]))).alias("value")).groupBy("doc", "value").agg(F.count("*").alias("matches"))
+    values = held.groupBy("value").agg(F.count("*").alias("with_value"), F.sum("matches").alias("matches"))
+    # Each context takes a match of its own, and a value in every document tells nothing about any of them.
+    values = space.save(values.where((F.col("matches") >= least_contexts) & (F.col("with_value") < documents)).drop("matches"), "values")
+    if values.isEmpty():
+        return values.select(F.col("value").alias("term"))
+    held = space.save(held.join(values, "value").select("doc", "value"), "held")
+    texts = space.save(rows.join(held.groupBy("doc").agg(F.collect_list("value").alias("values")), "doc"), "texts_with_values")
+
+    # Each row has a term and a value once for each document.
+    together = texts.select("values", F.explode(_terms(F.col("text"))).alias("term")).select("term", F.explode("values").alias("value")).groupBy("term", "value").agg(F.count("*").alias("together"))
+    counted = found.select(F.explode(_terms(F.coalesce("text", F.lit("")))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    known = F.log(F.col("together") * F.lit(float(documents)) / (F.col("with_term") * F.col("with_value")))
+    enough = known >= threshold * F.log(F.lit(float(documents)) / F.col("with_value"))
+    pairs = space.save(together.join(values, "value").join(counted, "term").where(enough).select("term", "value"), "pairs")
+
+    # Contexts are told apart by the text around the value for terms near it, and by the words around the term, once for each document, for all.
+    near = texts.select("values", "text", F.explode("found").alias("span")).where(F.array_contains("values", F.lower("span.value"))).select(
+        F.lower("span.value").alias("value"),
         # Words cut at the far ends are left out.
         F.concat_ws(
             " ", F.regexp_replace(F.expr(f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT}))"), r"^\S+", ""),
             F.regexp_replace(F.expr(f"substring(text, span.end + 1, {CONTEXT})"), r"\S+$", ""),
         ).alias("context"),
     )
-    near = space.save(near, "near")
-    pairs = near.select("doc", "value", F.xxhash64("context").alias("context"), F.explode(_terms(F.col("context"))).alias("term"))
-    pairs = pairs.groupBy("term", "value").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc").alias("together"))
-    documents = found.count()
-    # A value in every document tells nothing about any of them.
-    values = near.groupBy("value").agg(F.countDistinct("doc").alias("with_value")).where(F.col("with_value") < documents)
-    pairs = space.save(pairs.where(F.col("contexts") >= least_contexts).join(values, "value"), "pairs")
-    if pairs.isEmpty():
-        return pairs.select("term")
-    terms = space.save(pairs.select("term").distinct(), "terms")
-    counted = found.select(F.explode(_terms(F.coalesce("text", F.lit("")))).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    known = F.log(F.col("together") * F.lit(float(documents)) / (F.col("with_term") * F.col("with_value")))
-    enough = known >= threshold * F.log(F.lit(float(documents)) / F.col("with_value"))
-    return space.save(pairs.join(counted, "term").where(enough).select("term").distinct(), "disclosing")
+    near = near.select("value", F.xxhash64("context").alias("context"), F.explode(_terms(F.col("context"))).alias("term")).join(pairs, ["term", "value"])
+    anywhere = texts.select("doc", "values", F.explode(_surroundings(F.col("text"))).alias("at")).select("doc", F.explode("values").alias("value"), "at.*").join(pairs, ["term", "value"])
+    anywhere = anywhere.groupBy("term", "value", "doc").agg(F.xxhash64(F.array_sort(F.collect_set("around"))).alias("context"))
+
+    def several(contexts: DataFrame) -> DataFrame:
+        return contexts.groupBy("term", "value").agg(F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= least_contexts).select("term")
+
+    return space.save(several(near).unionByName(several(anywhere)).distinct(), "disclosing")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

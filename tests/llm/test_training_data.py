@@ -165,6 +165,18 @@ def test_disclosure_counts_documents(spark):
     assert {r.sanitised for r in privacy.sanitise(spark.createDataFrame(everywhere, "doc_id long, text string")).collect()} == {f"{w} garden [email]" for w in ("one", "two", "six", "ten")}
 
 
+def test_terms_far_from_a_value_disclose_it(spark):
+    # Made-up letters and address.
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(60)]
+    rows = [(i, f"Dear Zorblax, {' '.join(draw.choices(words, k=60))} write to jo@ex.org") for i in range(5)]
+    rows += [(i, " ".join(draw.choices(words, k=60))) for i in range(5, 200)]
+    copied = " ".join(["quixel", *draw.choices(words, k=60), "al@ex.org"])
+    rows += [(i, copied) for i in range(200, 205)]
+    out = {r.doc_id: r for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Zorblax" not in out[i].sanitised for i in range(5)) and out[200].sanitised == copied.replace("al@ex.org", "[email]")
+
+
 def test_vectors_recall_and_odd_rows(spark):
     draw = np.random.default_rng(0)
     table = draw.standard_normal((800, 16)).round(3)
