@@ -12,8 +12,14 @@ from marquee.llm.text import word_count
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without any language (null, or without a letter) and name the language where it is missing."""
-    predict = language.predictor(docs, language.fit_filter(docs.where(~held_out())))
+    """Drop texts without any language (null, or without a letter) and name the language where it is missing.
+
+    Without labelled texts to learn from, missing languages stay null.
+    """
+    model = language.fit_filter(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predict = language.predictor(docs, model)
     guessed = docs.withColumn("lang_guess", predict(F.col("text"))["lang"]).where(F.col("lang_guess") != language.UNKNOWN)
     return guessed.withColumn("lang", F.coalesce("lang", "lang_guess")).select(*docs.columns)
 

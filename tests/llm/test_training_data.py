@@ -141,6 +141,12 @@ def test_language_of_held_out_texts(spark, none):
     assert language.fit_filter(none).predict(np.frombuffer(b"abc", np.uint8), np.array([0, 3]))[0] == ["und"]
 
 
+def test_pipeline_keeps_texts_without_labels(spark):
+    texts = [(1, "some words", None), (2, "漢字", None), (3, None, None), (4, "12 !", None), (5, "", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.identify_language(spark, docs, "").collect())) == texts[:2]
+
+
 def test_personal_data_places(docs, spark, none):
     # Made-up addresses and numbers.
     text = "é a@b.co_x@d.com, 1.2.3.4.5.6.7.8, 300.1.1.1, 4111 1111 1111 1111, +1 (555) 010-9999, " + "7" * 30
