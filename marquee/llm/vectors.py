@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, with an adaptive scan of dimensions.
 
 Vectors are assigned to lists around centroids fitted on a bounded sample.  A query reads
-its nearest lists, as many as the sample shows to be needed.  Inside a list, rotated unit vectors are scanned a block of columns at
+its nearest lists, as many as the sample shows to be needed, and more if these hold too few
+rows.  Inside a list, rotated unit vectors are scanned a block of columns at
 a time: after each block a candidate is abandoned if its distance, estimated from the
 columns seen, is beyond the best found so far by more than the estimate's error.  What is
 left is scored exactly on the original vectors.
@@ -23,6 +24,7 @@ MOST_LISTS = 4096
 RECALL = 0.97  # share of true neighbours whose lists a query should read
 TUNING_QUERIES = 256
 ROWS_AT_ONCE = 4096  # rows of a list, and queries to it, that meet in one task at a time
+QUERIES_AT_ONCE = 512  # queries whose lists are put in order at a time
 COLUMNS = 16
 CONFIDENCE = 2.1  # errors of the estimate that a candidate may be beyond the best
 
@@ -51,8 +53,9 @@ def rotation(dimensions: int) -> np.ndarray:
 
 
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
-    """Unit centroids of a sample of unit vectors."""
-    centroids = sample[np.random.default_rng(lists).choice(len(sample), min(lists, len(sample)), replace=False)]
+    """Different unit centroids of a sample of unit vectors, each the nearest to some of it."""
+    different = np.unique(sample, axis=0)
+    centroids = different[np.random.default_rng(lists).choice(len(different), min(lists, len(different)), replace=False)]
     for _ in range(rounds):
         nearest = (sample @ centroids.T).argmax(axis=1)
         order = np.argsort(nearest, kind="stable")
@@ -60,7 +63,7 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray
         sums = np.add.reduceat(sample[order], first)
         filled = np.sqrt((sums**2).sum(axis=1)) > 1e-12
         centroids[own[filled]] = _unit(sums[filled])
-    return centroids
+    return centroids[np.unique((sample @ centroids.T).argmax(axis=1))]
 
 
 def lists_to_read(sample: np.ndarray, centroids: np.ndarray, k: int) -> int:
@@ -80,10 +83,11 @@ def lists_to_read(sample: np.ndarray, centroids: np.ndarray, k: int) -> int:
 
 
 def scan(vectors: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
-    """Rows of rotated unit vectors that may be among the ``k`` nearest to ``query``."""
+    """Rows of rotated unit vectors that may be among the ``k`` nearest to ``query``: ``k`` at least, if there are as many."""
     size = vectors.shape[1]
     first = ((vectors[: 8 * k] - query) ** 2).sum(axis=1)
-    limit = np.partition(first, k - 1)[k - 1] if len(first) > k else np.inf
+    best = np.argpartition(first, k - 1)[:k] if len(first) > k else np.arange(len(first))
+    limit = first[best].max() if len(first) > k else np.inf
     alive, partial = np.arange(len(vectors)), np.zeros(len(vectors))
     for start in range(0, size, COLUMNS):
         stop = min(start + COLUMNS, size)
@@ -91,7 +95,7 @@ def scan(vectors: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
         slack = (1 + CONFIDENCE / np.sqrt(stop)) ** 2 if stop < size else 1 + 1e-9
         near = partial * (size / stop) <= limit * slack + 1e-12
         alive, partial = alive[near], partial[near]
-    return alive
+    return np.union1d(alive, best)
 
 
 def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -99,16 +103,39 @@ def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(axis=1) / (np.sqrt((vectors**2).sum(axis=1)) * np.sqrt((query**2).sum()))
 
 
-def _assign(centroids, read: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds the ``read`` nearest lists to each row, one row for each."""
+def _assign(centroids) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the nearest list to each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                near = np.argpartition(-(_unit(_rows(part.column(1))) @ centroids.value.T), read - 1, axis=1)[:, :read]
-                repeated = part.take(pa.array(np.repeat(np.arange(part.num_rows), read)))
-                yield repeated.append_column("list", pa.array(near.ravel().astype(np.int32)))
+                near = (_unit(_rows(part.column(1))) @ centroids.value.T).argmax(axis=1)
+                yield part.append_column("list", pa.array(near.astype(np.int32)))
+
+    return run
+
+
+def lists_for(queries: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, read: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lists of each unit query, nearest first, and how many of them to read.
+
+    These are ``read`` lists that are not empty, and more until they hold ``least`` rows or none is left.
+    """
+    order = np.argsort(np.where(sizes > 0, -(queries @ centroids.T), np.inf), axis=1, kind="stable")
+    needed = (np.cumsum(sizes[order], axis=1) < least).sum(axis=1) + 1
+    return order, np.minimum(np.maximum(needed, read), np.count_nonzero(sizes))
+
+
+def _ask(centroids, sizes: np.ndarray, read: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the lists to read to each query, one row for each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, QUERIES_AT_ONCE):
+                part = batch.slice(start, QUERIES_AT_ONCE)
+                order, count = lists_for(_unit(_rows(part.column(1))), centroids.value, sizes, read, least)
+                repeated = part.take(pa.array(np.repeat(np.arange(part.num_rows), count)))
+                yield repeated.append_column("list", pa.array(order[np.arange(order.shape[1]) < count[:, None]].astype(np.int32)))
 
     return run
 
@@ -137,7 +164,8 @@ def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest vectors to each query: query_id, rank, vec_id and score (the cosine).
 
-    Both tables have ``vec_id`` and ``embedding``.  A query's own id is no candidate of it.
+    Both tables have ``vec_id``, each once, and ``embedding``.  A query's own id is no candidate of it.
+    Every query gets ``k`` rows if the table has as many candidates.
     Ties go to the smaller id.  Rows without an id, vectors that are null, zero, not finite, or
     of another length than most take no part.  Every row is indexed; only the centroids come
     from a sample, of SAMPLE_PER_LIST vectors for each list on average.
@@ -163,8 +191,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     centroids = spark.sparkContext.broadcast(fitted)
     schema = "vec_id long, embedding array<double>, list int"
     read = lists_to_read(sample, fitted, k)
-    indexed = space.save(checked(vectors).where(of_size).mapInArrow(_assign(centroids, 1), schema), "indexed")
-    asked = space.save(checked(queries).where(of_size).mapInArrow(_assign(centroids, read), schema), "asked")
+    indexed = space.save(checked(vectors).where(of_size).mapInArrow(_assign(centroids), schema), "indexed")
+    # At most MOST_LISTS rows.
+    held = np.zeros(len(fitted), np.int64)
+    for row in indexed.groupBy("list").agg(F.count("*").alias("rows")).collect():
+        held[row["list"]] = row["rows"]
+    # One more than asked for, as the query itself may be among them.
+    asked = space.save(checked(queries).where(of_size).mapInArrow(_ask(centroids, held, read, k + 1), schema), "asked")
 
     def blocks(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count("*") / ROWS_AT_ONCE).cast("int").alias(name))

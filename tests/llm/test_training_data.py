@@ -200,6 +200,18 @@ def test_vectors_recall_and_odd_rows(spark):
     assert vectors.nearest(rows.limit(0), rows).count() == 0
 
 
+def test_vectors_apart_from_dense_groups_get_all_neighbours(spark):
+    draw = np.random.default_rng(4)
+    # Nine tight groups, a third of all rows alike, and single vectors far from both.
+    groups = np.repeat(np.eye(16)[:9], 40, axis=0) + draw.standard_normal((360, 16)) * 0.001
+    table = np.concatenate([groups, np.tile(np.eye(16)[10], (200, 1)), -np.eye(16)[11:15]])
+    rows = spark.createDataFrame([*enumerate(table.tolist())], "vec_id long, embedding array<double>")
+    out = Counter(r.query_id for r in vectors.nearest(rows, rows.where("vec_id % 20 = 0 OR vec_id >= 560")).collect())
+    assert out == dict.fromkeys([*range(0, 560, 20), 560, 561, 562, 563], 5)
+    centroids = vectors.fit_centroids(vectors._unit(table), 24)
+    assert len(np.unique(centroids, axis=0)) == len(centroids)
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "x" * 200
     pages = [(5, "http://a/\r\nb", long), (2, "u", long), (7, None, long), (1, "u", "short"), (3, "u", "short"), (4, "u", None), (None, "u", "z" * 3_000_000)]
