@@ -71,9 +71,11 @@ def lists_to_read(sample: np.ndarray, centroids: np.ndarray, k: int) -> int:
 
     The whole table is denser than the sample, so its neighbours are nearer and found at least as often.
     """
-    asked = sample[:TUNING_QUERIES]
+    # From all over the sample, as neighbouring rows of a table are often alike.
+    drawn = np.random.default_rng(len(sample)).permutation(len(sample))[:TUNING_QUERIES]
+    asked = sample[drawn]
     near = asked @ sample.T
-    near[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
+    near[np.arange(len(asked)), drawn] = -np.inf
     best = np.argsort(-near, axis=1)[:, : min(k, len(sample) - 1)]
     if not best.size:
         return len(centroids)

@@ -212,6 +212,20 @@ def test_vectors_apart_from_dense_groups_get_all_neighbours(spark):
     assert len(np.unique(centroids, axis=0)) == len(centroids)
 
 
+def test_lists_to_read_suit_a_table_in_order_of_groups():
+    draw = np.random.default_rng(6)
+    dense = np.eye(16)[0] + draw.standard_normal((300, 16)) * 0.001
+    sample = vectors._unit(np.concatenate([dense, draw.standard_normal((1500, 16))]))
+    centroids = vectors._unit(np.concatenate([np.eye(16)[:1], draw.standard_normal((40, 16))]))
+    read = vectors.lists_to_read(sample, centroids, 5)
+    near = sample[300:] @ sample.T
+    near[np.arange(1500), np.arange(300, 1800)] = -2
+    best = np.argsort(-near, axis=1)[:, :5]
+    place = np.argsort(np.argsort(-(sample[300:] @ centroids.T), axis=1), axis=1)
+    lists = (sample @ centroids.T).argmax(axis=1)
+    assert np.mean(np.take_along_axis(place, lists[best], axis=1) < read) > 0.93
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "x" * 200
     pages = [(5, "http://a/\r\nb", long), (2, "u", long), (7, None, long), (1, "u", "short"), (3, "u", "short"), (4, "u", None), (None, "u", "z" * 3_000_000)]
