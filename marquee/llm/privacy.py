@@ -93,9 +93,13 @@ def _terms(text: Column) -> Column:
 
 def _surroundings(text: Column) -> Column:
     """Every lower-case word of three or more letters with a hash of the words around it."""
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-    around = F.transform(words, lambda w, i: F.struct(w.alias("term"), F.xxhash64(F.slice(words, F.greatest(i + 1 - AROUND, F.lit(1)), 2 * AROUND + 1)).alias("around")))
-    return F.filter(around, lambda w: F.length(w["term"]) > 2)
+
+    def placed(words: Column) -> Column:
+        around = F.transform(words, lambda w, i: F.struct(w.alias("term"), F.xxhash64(F.slice(words, F.greatest(i + 1 - AROUND, F.lit(1)), 2 * AROUND + 1)).alias("around")))
+        return F.filter(around, lambda w: F.length(w["term"]) > 2)
+
+    # As the only element of an array, the words are split once and not again for each of them.
+    return F.transform(F.array(F.split(F.lower(text), r"[^\p{L}]+")), placed)[0]
 
 
 def disclosing_terms(found: DataFrame, space: Workspace, threshold: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
