@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import duplicates, language, mixing, near_duplicates, packing, privacy, shards, token_files, vectors, warc
+from marquee.llm import duplicates, language, mixing, near_duplicates, packing, periodic, pieces, privacy, shards, token_files, vectors, warc
 from marquee.llm.storage import Workspace
 from marquee.llm.text import word_count
 
@@ -93,8 +93,37 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     space = Workspace(spark, "token-files")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    files = space.save(token_files.write_token_files(_documents(spark, folder), f"{space.path}/files", tokenizer, END_ID), "listing")
-    return token_files.read_token_index(files)
+    return token_files.read_token_index(token_files.write_token_files(_documents(spark, folder), f"{space.path}/files", tokenizer, END_ID))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text they decode to, as digests.
+
+    The model comes from the folder that TOKENIZER_DIR names.
+    """
+    encode, decode = pieces.encoder(spark, pieces.model_path()), pieces.decoder(spark, pieces.model_path())
+    encoded = _documents(spark, folder).select("doc_id", encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document (doc_id, text): how many, the longest one, and digests of all and of the collapsed text.
+
+    Of equally long runs the first counts, then that with the smaller period.
+    """
+    found = docs.select("doc_id", periodic.run_finder()(F.col("text")).alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    order = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    best = found.withColumn("best", F.array_max(order))
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
 
 
 def find_exact_repeats(spark: SparkSession, folder: str) -> DataFrame:

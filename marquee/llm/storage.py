@@ -20,9 +20,9 @@ class Workspace:
         self.path = scratch_path(spark, purpose)
         self._written: set[str] = set()
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the written table."""
-        df.write.parquet(f"{self.path}/{name}")
+    def save(self, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+        """Write ``df``, in Spark's usual compression unless another is named, and return the written table."""
+        df.write.parquet(f"{self.path}/{name}", compression=compression)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 

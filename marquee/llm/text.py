@@ -21,7 +21,8 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 SEGMENT_BYTES = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POLYNOMIAL = 0xD6E8FEB86659FD93
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_EXACT_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z hash as a-z
 
 
@@ -39,24 +40,33 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def segments(data: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of about SEGMENT_BYTES that end where a word cannot continue."""
+def segments(data: np.ndarray, gaps: np.ndarray = SPACE, size: int = SEGMENT_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of about ``size`` bytes that end before one of the bytes that ``gaps`` marks; by default, between words."""
     start = 0
     while start < len(data):
-        stop = min(start + SEGMENT_BYTES, len(data))
+        stop = min(start + size, len(data))
         while stop < len(data):
-            gaps = np.flatnonzero(SPACE[data[stop : stop + 4096]])
-            if len(gaps):
-                stop += int(gaps[0])
+            found = np.flatnonzero(gaps[data[stop : stop + 4096]])
+            if len(found):
+                stop += int(found[0])
                 break
             stop = min(stop + 4096, len(data))
         yield start, stop
         start = stop
 
 
-def word_edges(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def text_groups(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that have ``size`` bytes at most, or are one longer text."""
+    start = 0
+    while start < len(offsets) - 1:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
+        yield start, stop
+        start = stop
+
+
+def word_edges(data: np.ndarray, first: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of words; ``first`` marks bytes that open a text (one more entry than bytes)."""
-    solid = ~SPACE[data]
+    solid = ~gaps[data]
     before = np.empty(len(data), bool)
     before[0], before[1:] = True, ~solid[:-1]
     after = np.empty(len(data), bool)
@@ -112,11 +122,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def hash_ranges(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of bytes, with A-Z lower-cased."""
+def hash_ranges(raw: np.ndarray, begin: np.ndarray, end: np.ndarray, exact: bool = False) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, with A-Z lower-cased unless ``exact``."""
     up, down = _POWERS.upto(len(raw) + 1)
     total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=total[1:])
+    np.cumsum((_EXACT_VALUES if exact else _BYTE_VALUES)[raw] * up[: len(raw)], out=total[1:])
     return mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
 
 

@@ -23,12 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.chunk_table import ChunkTable
 from marquee.llm.files import create, open_seekable
 from marquee.llm.huffman import CHECKPOINT, Codec, code_lengths
+from marquee.llm.storage import Workspace
 from marquee.llm.text import hash_ranges, segments, text_bytes, text_starts, word_edges
 
 BLOCK_IDS = 1 << 20
-CACHED_WORDS = 3_000_000
 TEXTS_AT_ONCE = 500
 MAGIC = b"TOKENIDS"
 _CLOSING, _PLAIN = np.zeros(256, bool), np.zeros(256, bool)
@@ -52,8 +53,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         whole, upper, first, second = self._ids(["ab cd.", "AB\nCD.", "ab", "cd."])
         self.by_word = whole == upper == first + second
-        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # known words, by hash
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)  # their ids, row by row
+        self.table = ChunkTable(self._ids)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -77,52 +77,38 @@ class WordEncoder:
             # A full stop or comma that closes a word after a plain letter is always a piece of its own.
             closing = end[_CLOSING[raw[end - 1]] & (end - begin > 1) & _PLAIN[raw[end - 2]]] - 1
             begin, end = np.sort(np.concatenate([begin, closing])), np.sort(np.concatenate([end, closing]))
-            hashes, at, word = np.unique(hash_ranges(raw, begin, end), return_index=True, return_inverse=True)
-            rows = self._rows(hashes, raw, begin[at], end[at])[word]
-            size = self.starts[rows + 1] - self.starts[rows]
-            ends = np.cumsum(size)
-            ids.append(self.ids[np.repeat(self.starts[rows] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
+            found, size = self.table.look_up(hash_ranges(raw, begin, end), raw, begin, end)
+            ids.append(found)
             places.append(begin + a)
             sizes.append(size)
-            if len(self.hashes) > CACHED_WORDS:
-                self.hashes, self.rows, self.starts, self.ids = self.hashes[:0], self.rows[:0], self.starts[:1], self.ids[:0]
         edges = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])[np.searchsorted(np.concatenate(places), offsets)]
         return np.split(np.concatenate(ids), edges[1:-1])
 
-    def _rows(self, hashes: np.ndarray, raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Rows of distinct words, encoding those not yet known."""
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.flatnonzero(np.append(self.hashes, 0)[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
-        if len(new):
-            text = raw.tobytes()
-            found = self._ids([text[i:j].decode() for i, j in zip(begin[new].tolist(), end[new].tolist(), strict=True)])
-            rows = len(self.starts) - 1 + np.arange(len(new))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) // 4 for f in found])])
-            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
-            self.rows, self.hashes = np.insert(self.rows, at[new], rows), np.insert(self.hashes, at[new], hashes[new])
-            at = np.searchsorted(self.hashes, hashes)
-        return self.rows[at]
-
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
-    """Ids of documents and of their tokens with the end id, some hundred documents at a time."""
-    encoder, end = _encoder(definition), np.array([end_id], np.uint32)
-    for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(start, TEXTS_AT_ONCE)
-            yield part.column(0).to_pylist(), [np.concatenate([ids, end]) for ids in encoder.encode(part.column(1))]
+def _encode(definition, end_id: int, width: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces each text by its ids and the end id, as numbers of the given width."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = _encoder(definition.value), np.array([end_id], width)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = [np.concatenate([ids.astype(width), end]).tobytes() for ids in encoder.encode(part.column(2))]
+                yield pa.record_batch([part.column(0), part.column(1), pa.array(ids, pa.binary())], ["doc_id", "tie", "ids"])
+
+    return run
 
 
-def _count_ids(definition, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_ids(width: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
-        for _, texts in _encoded(batches, definition.value, end_id):
-            more = np.bincount(np.concatenate(texts))
+        for batch in batches:
+            more = np.bincount(text_bytes(batch.column(0))[0].view(width))
             counts, more = (counts, more) if len(counts) >= len(more) else (more, counts)
             counts[: len(more)] += more
         used = np.flatnonzero(counts)
@@ -197,14 +183,14 @@ def read_token_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
             yield None if missing else doc_id, ids[:count]
 
 
-def _write_files(folder: str, definition, end_id: int, lengths: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _write_files(folder: str, lengths: np.ndarray, width: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A retried task writes a file of its own; only that of the task that succeeded is listed.
         path, writer = f"{folder}/{uuid.uuid4().hex}.ids", None
-        for doc_ids, texts in _encoded(batches, definition.value, end_id):
+        for batch in batches:
             writer = writer or TokenFileWriter(path, Codec(lengths))
-            for doc_id, ids in zip(doc_ids, texts, strict=True):
-                writer.add(doc_id, ids)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                writer.add(doc_id, np.frombuffer(ids.as_buffer(), width).astype(np.uint32))
         if writer:
             writer.close()
             yield pa.record_batch([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([path]), pa.array([writer.tokens], pa.int64())], ["part", "path", "tokens"])
@@ -217,17 +203,22 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
     ``tokenizer`` is the path of a tokenizer's JSON on the driver.  Every document ends with
     ``end_id``; a null text is empty.  Documents without an id come first, and documents that
-    share one are ordered by text.  The result is lazy: save it, as every evaluation
-    writes the files anew.
+    share one are ordered by text.  Texts are encoded once: their ids are kept in a table while
+    they are counted, sorted and written.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.mapInArrow(_count_ids(definition, end_id), "id long, times long").groupBy("id").agg(F.sum("times")).collect()
+    space, json = Workspace(docs.sparkSession, "token-ids"), Path(tokenizer).read_text(encoding="utf-8")
+    width = "<u2" if max(_encoder(json).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    definition = docs.sparkSession.sparkContext.broadcast(json)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("tie"), F.coalesce("text", F.lit("")).alias("text"))
+    encoded = space.save(texts.mapInArrow(_encode(definition, end_id, width), "doc_id long, tie long, ids binary"), "encoded", compression="zstd")
+    counted = encoded.select("ids").mapInArrow(_count_ids(width), "id long, times long").groupBy("id").agg(F.sum("times")).collect()
     counts = np.zeros(max((i for i, _ in counted), default=0) + 1, np.int64)
     for i, times in counted:
         counts[i] = times
-    ordered = texts.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    return ordered.mapInArrow(_write_files(folder, definition, end_id, code_lengths(counts)), FILES)
+    ordered = encoded.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "ids")
+    files = space.save(ordered.mapInArrow(_write_files(folder, code_lengths(counts), width), FILES), "files")
+    space.drop("encoded")
+    return files
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

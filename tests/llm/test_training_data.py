@@ -6,15 +6,18 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import duplicates, huffman, language, mixing, near_duplicates, packing, privacy, shards, token_files, vectors, warc
+from marquee.llm import duplicates, huffman, jobs, language, mixing, near_duplicates, packing, periodic, pieces, privacy, shards, token_files, vectors, warc
 from marquee.llm.storage import Workspace
 from marquee.llm.text import word_count
 
@@ -256,12 +259,19 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, rows):
     texts = {r[0]: r[1] for r in rows} | {1000 + i: t for i, t in enumerate(extra)}
     space = Workspace(spark, "test-token-files")
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    files = space.save(token_files.write_token_files(table, f"{space.path}/files", path, 2), "listing")
+    files = token_files.write_token_files(table, f"{space.path}/files", path, 2)
     found = [x for f in sorted(files.collect()) for x in token_files.read_token_file(f.path)]
     assert [i for i, _ in found] == sorted(texts)
     for doc_id, ids in found:
         assert ids.tolist() == [*plain.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2]
-    assert sorted(r.start for r in token_files.read_token_index(files).collect())[0] == 0
+    start, expected = 0, []
+    for doc_id in sorted(texts):
+        ids = [*plain.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2]
+        expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, token_files.read_token_index(files).collect())) == expected
+    empty = token_files.write_token_files(table.limit(0), f"{space.path}/none", path, 2)
+    assert token_files.read_token_index(empty).count() == 0
 
 
 def test_pipeline_mix_takes_whole_documents(spark):
@@ -278,3 +288,68 @@ def test_pipeline_mix_takes_whole_documents(spark):
     wanted = {r["source"]: r["target"] for r in mixing.mix_sources(docs.withColumn("w", word_count(F.coalesce("text", F.lit("")))), "w").collect()}
     assert all(abs(by_source[s] - t) <= 8 for s, t in wanted.items())
     assert corpus_pipeline.mix(spark, docs.limit(0), "").count() == 0
+
+
+def _word_runs(words, shortest):
+    """Every run by comparing all words at all distances: (start, length, period)."""
+    found = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        while start + period < len(words):
+            stop = start
+            while stop + period < len(words) and words[stop] == words[stop + period]:
+                stop += 1
+            if stop > start and stop - start + period >= max(shortest, 2 * period):
+                found.setdefault((start, stop + period), period)
+            start = max(stop, start + 1)
+    return sorted((a, b - a, period) for (a, b), period in found.items())
+
+
+def test_periodic_runs(spark, docs, rows, none):
+    draw = random.Random(9)
+    texts = [r[1] for r in rows if r[1] is None or len(r[1]) < 5000]
+    for _ in range(150):
+        words = []
+        for _ in range(draw.randint(1, 6)):
+            part = [draw.choice("abcdefghijklmnop"[: draw.choice([1, 2, 3, 16])]) for _ in range(draw.randint(1, 12))]
+            words += part * draw.randint(1, 5) + part[: draw.randint(0, len(part))] + draw.choices(["X", "é", "x", f"n{len(words)}"], k=draw.randint(0, 2))
+        texts.append(draw.choice([" ", "\n\t "]).join(words))
+    texts += ["Ab ab " * 3 + "Ab", "same " * 200_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "runs long, text string")
+    out = table.select(F.col("runs").alias("id"), periodic.run_finder()(F.col("text")).alias("found")).collect()
+    assert len(out) == len(texts)
+    for row in out:
+        words = WORDS.findall(texts[row.id] or "")
+        runs = [(0, len(words), 1)] if len(words) == 200_000 else _word_runs(words, 12)
+        repeated = {i for start, length, period in runs for i in range(start + period, start + length)}
+        assert [tuple(r) for r in row.found.runs] == runs
+        assert row.found.collapsed == " ".join(w for i, w in enumerate(words) if i not in repeated)
+    assert jobs.summarise_runs(none).count() == 0
+    by_id = {r.doc_id: r for r in jobs.summarise_runs(docs).collect()}
+    assert set(by_id) == {r[0] for r in rows} and all((r.n_runs == 0) == (r.start is None) for r in by_id.values())
+
+
+def test_sentence_pieces(spark, docs, rows, none):
+    model = pieces.SentencePieceProcessor(model_file=pieces.model_path())
+    draw = random.Random(2)
+    marks = [" ", "  ", "\n", "\t", "a", "the", "ing", "é", "漢", "😀", "▁", "\x00", "\x01", ".", "<s>", "<0x41>", "\u00a0", "\u0301", "�"]
+    texts = ["".join(draw.choices(marks, k=draw.randint(0, 12))) for _ in range(3000)] + [r[1] for r in rows] + ["x" * 50_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "ids long, text string").repartition(3)
+    encode, decode = pieces.encoder(spark, pieces.model_path()), pieces.decoder(spark, pieces.model_path())
+    encoded = table.select(F.col("ids").alias("id"), encode(F.col("text")).alias("pieces"))
+    for row in encoded.select("id", "pieces", decode(F.col("pieces")).alias("text")).collect():
+        expected = model.encode(texts[row.id] or "")
+        assert row.pieces == expected and row.text == model.decode(expected)
+    odd_ids = spark.createDataFrame([(None,), ([],), ([1, 2, 0, 300, 235],)], "ids array<int>")
+    assert [r[0] for r in odd_ids.select(decode(F.col("ids"))).collect()] == ["", "", model.decode([1, 2, 0, 300, 235])]
+    assert none.select(encode(F.col("text"))).count() == 0
+
+
+def test_models_that_join_words_are_used_on_whole_texts():
+    codec = pieces.PieceCodec(Path(pieces.model_path()).read_bytes())
+    texts = pa.array(["a  b c", "", " ", "tab\t"])
+    by_chunk = codec.encode(texts)
+    assert codec.by_chunk and not codec._parts_at_spaces(["▁a", "a▁b"])
+    codec.by_chunk = codec.by_piece = False
+    assert all((a == b).all() for a, b in zip(by_chunk, codec.encode(texts), strict=True))
+    assert codec.decode(*by_chunk).to_pylist() == texts.to_pylist()
