@@ -101,12 +101,11 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
     The model comes from the folder that TOKENIZER_DIR names.
     """
-    encode, decode = pieces.encoder(spark, pieces.model_path()), pieces.decoder(spark, pieces.model_path())
-    encoded = _documents(spark, folder).select("doc_id", encode(F.col("text")).alias("ids"))
+    encoded = _documents(spark, folder).select("doc_id", pieces.round_trip(spark, pieces.model_path())(F.col("text")).alias("both")).select("doc_id", "both.*")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

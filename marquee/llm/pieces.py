@@ -150,3 +150,22 @@ def decoder(spark: SparkSession, model: str) -> Callable[[Column], Column]:
         return _codec(shared.value).decode(values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     return lambda ids: decode(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(spark: SparkSession, model: str) -> Callable[[Column], Column]:
+    """A column function from a text to ``struct<ids array<int>, decoded string>``: its ids and what they decode to.
+
+    It does both at once, so that ids need not travel back to be decoded.
+    """
+    shared = spark.sparkContext.broadcast(Path(model).read_bytes())
+
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec, parts = _codec(shared.value), []
+        for a, b in text_groups(text_bytes(texts)[1], TEXT_BYTES):
+            ids, offsets = codec.encode(texts.slice(a, b - a))
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
+            parts.append(pa.StructArray.from_arrays([lists, codec.decode(ids, offsets)], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
+
+    return lambda text: both(F.coalesce(text, F.lit("")))

@@ -336,6 +336,8 @@ def test_sentence_pieces(spark, docs, rows, none):
     texts = ["".join(draw.choices(marks, k=draw.randint(0, 12))) for _ in range(3000)] + [r[1] for r in rows] + ["x" * 50_000]
     table = spark.createDataFrame(list(enumerate(texts)), "ids long, text string").repartition(3)
     encode, decode = pieces.encoder(spark, pieces.model_path()), pieces.decoder(spark, pieces.model_path())
+    both = table.select("ids", pieces.round_trip(spark, pieces.model_path())(F.col("text")).alias("both"))
+    assert all(r.both.ids == model.encode(texts[r.ids] or "") and r.both.decoded == model.decode(r.both.ids) for r in both.collect())
     encoded = table.select(F.col("ids").alias("id"), encode(F.col("text")).alias("pieces"))
     for row in encoded.select("id", "pieces", decode(F.col("pieces")).alias("text")).collect():
         expected = model.encode(texts[row.id] or "")
