@@ -53,11 +53,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         whole, upper, first, second = self._ids(["ab cd.", "AB\nCD.", "ab", "cd."])
         self.by_word = whole == upper == first + second
-        self.table = ChunkTable(self._ids)
+        # Ids that end a word, in vocabularies that mark them.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        names = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(names.values(), default=0) + 1, bool)
+        self.ends_word[[i for name, i in names.items() if suffix and name.endswith(suffix)]] = True
+        self.table = ChunkTable(self._word_ids)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.  Words of letters alone go to the tokenizer in one line, which is much faster."""
+        lettered = [i for i, word in enumerate(words) if word.isalpha()]
+        line = self.tokenizer.encode_batch_fast([" ".join([words[i] for i in lettered])], add_special_tokens=False)[0]
+        ids = np.array(line.ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(lettered):  # ends are not marked, or some words are parted further
+            return self._ids(words)
+        ids, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+        out: list[bytes | None] = [None] * len(words)
+        for i, a, b in zip(lettered, edges[:-1], edges[1:], strict=True):
+            out[i] = ids[a:b]
+        others = [i for i, found in enumerate(out) if found is None]
+        for i, found in zip(others, self._ids([words[i] for i in others]), strict=True):
+            out[i] = found
+        return out
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         data, offsets = text_bytes(texts)
