@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -81,16 +82,26 @@ def _build(keys: DataFrame, bits: int, column: str) -> np.ndarray:
     return table
 
 
+@dataclass(frozen=True)
+class MemberFilter:
+    """Tells which 64-bit hashes may be among the keys it was built from."""
+
+    table: np.ndarray
+    bits: int
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.ones(len(hashes), bool)
+        for at in _positions(hashes, self.bits):
+            found &= _has(self.table, at)
+        return found
+
+
 def _tester(keys: DataFrame, table: np.ndarray, bits: int) -> Callable[[Column], Column]:
-    shared = keys.sparkSession.sparkContext.broadcast(table)
+    shared = keys.sparkSession.sparkContext.broadcast(MemberFilter(table, bits))
 
     @F.arrow_udf("boolean")
     def passes(values: pa.Array) -> pa.Array:
-        hashes = values.to_numpy(zero_copy_only=False)
-        found = np.ones(len(hashes), bool)
-        for at in _positions(hashes, bits):
-            found &= _has(shared.value, at)
-        return pa.array(found)
+        return pa.array(shared.value.has(values.to_numpy(zero_copy_only=False)))
 
     return passes
 
@@ -104,7 +115,13 @@ def repeated(keys: DataFrame) -> Callable[[Column], Column]:
     return _tester(keys, _build(keys, bits, "again"), bits)
 
 
+def member_filter(keys: DataFrame) -> MemberFilter:
+    """The filter behind ``member``, for use inside a task's own code."""
+    bits = filter_bits(keys.count())
+    return MemberFilter(_build(keys, bits, "once"), bits)
+
+
 def member(keys: DataFrame) -> Callable[[Column], Column]:
     """A test for hashes that may be among ``keys`` (one column, 64-bit hashes without nulls)."""
-    bits = filter_bits(keys.count())
-    return _tester(keys, _build(keys, bits, "once"), bits)
+    built = member_filter(keys)
+    return _tester(keys, built.table, built.bits)

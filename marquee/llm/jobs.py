@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import duplicates, language, mixing, near_duplicates, packing, periodic, pieces, privacy, shards, token_files, vectors, warc
+from marquee.llm import duplicates, language, mixing, near_duplicates, packing, periodic, phrases, pieces, privacy, shards, token_files, vectors, warc
 from marquee.llm.storage import Workspace
 from marquee.llm.text import word_count
 
@@ -96,6 +96,11 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_index(token_files.write_token_files(_documents(spark, folder), f"{space.path}/files", tokenizer, END_ID))
 
 
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 closest phrases of each language, of those that occur at least 100 times."""
+    return phrases.find_phrases(_documents(spark, folder), least=100, most=2000)
+
+
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the text they decode to, as digests.
 

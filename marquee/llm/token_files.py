@@ -52,7 +52,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         whole, upper, first, second = self._ids(["ab cd.", "AB\nCD.", "ab", "cd."])
-        self.by_word = whole == upper == first + second
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = whole == upper == first + second and all("<|" in content for content in special)
         # Ids that end a word, in vocabularies that mark them.
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         names = self.tokenizer.get_vocab()
@@ -83,7 +84,9 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         data, offsets = text_bytes(texts)
-        marks = np.flatnonzero((data == 0xCC) | (data == 0xCD) | (data == 0x7C)) if self.by_word else offsets[:-1]
+        special = np.zeros(len(data), bool)
+        special[1:] = (data[1:] == 0x7C) & (data[:-1] == 0x3C)
+        marks = np.flatnonzero((data == 0xCC) | (data == 0xCD) | special) if self.by_word else offsets[:-1]
         whole = np.unique(np.searchsorted(offsets, marks, side="right") - 1) if self.by_word else np.arange(len(texts))
         out = self._by_word(data, offsets) if self.by_word else [np.zeros(0, np.uint32)] * len(texts)
         for i, ids in zip(whole.tolist(), self._ids([texts[i].as_py() for i in whole.tolist()]), strict=True):

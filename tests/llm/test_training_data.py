@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import duplicates, huffman, jobs, language, mixing, near_duplicates, packing, periodic, pieces, privacy, shards, token_files, vectors, warc
+from marquee.llm import duplicates, huffman, jobs, language, mixing, near_duplicates, packing, periodic, phrases, pieces, privacy, shards, token_files, vectors, warc
 from marquee.llm.storage import Workspace
 from marquee.llm.text import word_count
 
@@ -355,3 +355,38 @@ def test_models_that_join_words_are_used_on_whole_texts():
     codec.by_chunk = codec.by_piece = False
     assert all((a == b).all() for a, b in zip(by_chunk, codec.encode(texts), strict=True))
     assert codec.decode(*by_chunk).to_pylist() == texts.to_pylist()
+
+
+def _close_phrases(rows, least, most):
+    """Close phrases by counting every phrase of up to five words."""
+    counts, out = {}, []
+    for lang, text in rows:
+        for part in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            words = re.findall(r"[^\x20\x09]+", part)
+            own = counts.setdefault(lang or "und", Counter())
+            own[()] += len(words)
+            own.update(tuple(words[i : i + n]) for n in range(1, 6) for i in range(len(words) - n + 1))
+    for lang, own in counts.items():
+        often = {p: a for p, a in own.items() if len(p) > 1 and a >= least}
+        covered = {p[i:j] for p, a in often.items() for i in range(len(p)) for j in range(i + 2, len(p) + 1) if j - i < len(p) and a >= own[p[i:j]]}
+        scored = []
+        for p in often.keys() - covered:
+            score, cut = min((1000 * own[p] * own[()] // (own[p[:k]] * own[p[k:]]), k) for k in range(1, len(p)))
+            scored.append((-score, -own[p], " ".join(p).encode(), own[p[:cut]], own[p[cut:]]))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(scored)[:most], 1):
+            out.append((lang, rank, phrase.decode(), -a, left, right, own[()], -score))
+    return sorted(out)
+
+
+def test_close_phrases(spark, docs, rows, none):
+    draw = random.Random(4)
+    vocabulary = ["a", "A", "b", "é", "c\x01", "c", "dd", "x|y"]
+    extra = [(draw.choice(["en", "fr", None]), "".join(draw.choice(vocabulary) + draw.choice([" ", " ", "  ", "\t", ", ", "\n"]) for _ in range(draw.randint(0, 60)))) for _ in range(200)]
+    extra += [("en", "one fixed saying here")] * 30 + [("en", "word " * 30_000)]
+    table = docs.select("lang", "text", F.lit(1).alias("times"), F.lit("").alias("words")).unionByName(
+        spark.createDataFrame([(*r, 1, "") for r in extra], "lang string, text string, times int, words string")
+    )
+    texts = [(r[2], r[1]) for r in rows] + extra
+    for least, most in ((3, 1000), (20, 15)):
+        assert sorted(map(tuple, phrases.find_phrases(table, least, most).collect())) == _close_phrases(texts, least, most)
+    assert phrases.find_phrases(none).count() == 0
