@@ -28,7 +28,6 @@ K1 = 1.2
 B = 0.75
 SCORE_DECIMALS = 6
 ALL = "__all__"
-REQUEST_BROADCAST_ROWS = 200_000
 
 
 def tokens(text: Column) -> Column:
@@ -45,6 +44,17 @@ class SearchIndex:
     attributes: tuple[str, ...]
     boundary: str | None = None
 
+    def scores(self, requests: DataFrame, key: list[str], query_col: str = "query", boundary_col: str | None = None) -> DataFrame:
+        return bm25_scores(self, requests, key, query_col, boundary_col)
+
+    def search(self, requests: DataFrame, k: int, key: list[str], query_col: str = "query", where: Column | None = None,
+               boundary_col: str | None = None) -> DataFrame:
+        """The best ``k`` documents of each request: ``key``, rank, doc_id and score."""
+        scores = self.scores(requests, key, query_col, boundary_col)
+        if where is not None:
+            scores = scores.join(self.docs.where(where).select("doc_id"), "doc_id", "left_semi")
+        return top_k(scores, key, k).select(*key, "rank", "doc_id", "score")
+
     def scored_postings(self) -> DataFrame:
         """Postings with the document frequency of their term (and boundary)."""
         keys = ["_b", "term"]
@@ -67,6 +77,12 @@ def corpus_statistics(docs: DataFrame) -> DataFrame:
     return docs.groupBy("_b").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
 
 
+def check_attributes(docs: DataFrame, attributes: list[str], boundary: str | None = None) -> None:
+    missing = [a for a in [*attributes, *([boundary] if boundary else [])] if a not in docs.columns]
+    if missing:
+        raise ValueError(f"attributes not in the source: {missing}")
+
+
 def build_search_index(
     docs: DataFrame, id_col: str, text_col: str, attributes: list[str], boundary: str | None = None
 ) -> SearchIndex:
@@ -76,16 +92,14 @@ def build_search_index(
     corpus statistics are computed per boundary, so documents of one boundary
     never affect scores in another.
     """
-    missing = [a for a in [*attributes, *([boundary] if boundary else [])] if a not in docs.columns]
-    if missing:
-        raise ValueError(f"attributes not in the source: {missing}")
+    check_attributes(docs, attributes, boundary)
     tagged = docs.withColumn("_b", F.col(boundary) if boundary else F.lit(ALL))
     postings = _postings(tagged, id_col, text_col)
     doc_table = tagged.select(
         F.col(id_col).alias("doc_id"),
         *[c for c in dict.fromkeys(attributes) if c != id_col],
         "_b",
-        F.size(tokens(F.col(text_col))).cast(IntegerType()).alias("dl"),
+        F.coalesce(F.size(tokens(F.col(text_col))), F.lit(0)).cast(IntegerType()).alias("dl"),
     )
     return SearchIndex(
         docs=doc_table,
@@ -105,22 +119,6 @@ def index_postings(index: SearchIndex, extra: list[str] | None = None) -> DataFr
     return out.select("doc_id", "term", "tf", "dl", "df", *(extra or []))
 
 
-def save_index(index: SearchIndex, path: str) -> None:
-    """Write the index tables under ``path`` (a new folder; existing ones are refused)."""
-    for name in ("docs", "postings", "term_stats", "corpus"):
-        getattr(index, name).write.mode("errorifexists").parquet(f"{path}/{name}")
-
-
-def load_index(spark, path: str, attributes: tuple[str, ...], boundary: str | None = None) -> SearchIndex:
-    frames = {name: spark.read.parquet(f"{path}/{name}") for name in ("docs", "postings", "term_stats", "corpus")}
-    return SearchIndex(attributes=attributes, boundary=boundary, **frames)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = REQUEST_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it is small; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def request_terms(requests: DataFrame, key: list[str], query_col: str, boundary_col: str | None = None) -> DataFrame:
     b = F.col(boundary_col) if boundary_col else F.lit(ALL)
     return requests.select(*key, b.alias("_b"), F.explode(F.array_distinct(tokens(F.col(query_col)))).alias("term"))
@@ -146,7 +144,7 @@ def corpus_constants(index: SearchIndex) -> tuple[Column, Column]:
 def bm25_scores(index: SearchIndex, requests: DataFrame, key: list[str], query_col: str = "query",
                 boundary_col: str | None = None) -> DataFrame:
     """BM25 score of every (request, document) sharing at least one term; score > 0 only."""
-    qt = bounded_broadcast(request_terms(requests, key, query_col, boundary_col))
+    qt = request_terms(requests, key, query_col, boundary_col)
     n, avgdl = corpus_constants(index)
     cand = qt.join(index.postings, ["_b", "term"]).join(index.term_stats, ["_b", "term"])
     df, tf = F.col("df"), F.col("tf").cast(DoubleType())
@@ -168,11 +166,7 @@ def top_k(scores: DataFrame, key: list[str], k: int) -> DataFrame:
 def search(index: SearchIndex, requests: DataFrame, k: int, key: str = "request_id", query_col: str = "query",
            where: Column | None = None) -> DataFrame:
     """The ``k`` most relevant documents per request; ``where`` filters documents before ranking."""
-    scores = bm25_scores(index, requests, [key], query_col)
-    if where is not None:
-        allowed = index.docs.where(where).select("doc_id")
-        scores = scores.join(allowed, "doc_id", "left_semi")
-    return top_k(scores, [key], k).select(key, "rank", "doc_id", "score")
+    return index.search(requests, k, [key], query_col, where)
 
 
 def filter_expression(spec: dict, attributes: tuple[str, ...], array_attributes: tuple[str, ...] = ()) -> Column:
@@ -202,17 +196,16 @@ def secure_search(index: SearchIndex, requests: DataFrame, accounts: DataFrame,
                   acl: str = "authorized_ids") -> DataFrame:
     """Search on behalf of callers, forcing documents whose access list shares one of the caller's accounts.
 
-    Only scored candidates are checked: each (caller, document) candidate is
-    joined to the document's access-list entries and kept when one of them is
-    an account of the caller (an equi-join on caller and account).  The work
-    therefore grows with the candidates, never with callers times documents.
-    Null or empty access lists allow nobody; callers with no account get one
-    ``no_account`` row.
+    Each distinct query is scored once and keeps its best ``k`` documents for every account;
+    a caller gets the best of their accounts' lists.  The work grows with the scored
+    documents' access lists, never with callers times documents.  Null or empty access lists
+    allow nobody; callers with no account get one ``no_account`` row.
     """
     acc = accounts.select(F.col("user_name").alias(caller), "account_id").distinct()
-    doc_acl = index.docs.select("doc_id", F.explode(acl).alias("account_id"))
-    scores = bm25_scores(index, requests, [caller], "query")
-    allowed = scores.join(doc_acl, "doc_id").join(acc, [caller, "account_id"], "left_semi").select(
+    doc_acl = index.docs.select("doc_id", F.explode(acl).alias("account_id")).distinct()
+    scores = index.scores(requests.select("query").distinct(), ["query"])
+    for_account = top_k(scores.join(doc_acl, "doc_id"), ["query", "account_id"], k).drop("rank")
+    allowed = requests.select(caller, "query").join(acc, caller).join(for_account, ["query", "account_id"]).select(
         caller, "doc_id", "score"
     ).dropDuplicates([caller, "doc_id"])
     hits = top_k(allowed, [caller], k).select(caller, F.lit("ok").alias("status"), "rank", "doc_id", "score")
@@ -233,8 +226,7 @@ def boundary_search(index: SearchIndex, requests: DataFrame, routes: dict[str, s
     route_df = requests.sparkSession.createDataFrame(list(routes.items()), f"{role} string, _route string")
     routed = requests.join(F.broadcast(route_df), role, "left")
     ok = routed.where(F.col("_route").isNotNull())
-    scores = bm25_scores(index, ok, [role, query_col], query_col, boundary_col="_route")
-    hits = top_k(scores, [role, query_col], k).select(
+    hits = index.search(ok, k, [role, query_col], query_col, boundary_col="_route").select(
         role, query_col, F.lit("ok").alias("status"), "rank", "doc_id", "score"
     )
     refused = routed.where(F.col("_route").isNull()).select(
@@ -248,37 +240,6 @@ def boundary_search(index: SearchIndex, requests: DataFrame, routes: dict[str, s
     return hits.unionByName(refused)
 
 
-def refresh_index(index: SearchIndex, upserts: DataFrame, deletes: DataFrame, id_col: str, text_col: str) -> SearchIndex:
-    """Apply changed/added documents (``upserts``) and ``deletes`` to an index incrementally.
-
-    Only touched documents are re-tokenized.  Document frequencies change by
-    the postings removed and added per term, so untouched postings are never
-    re-aggregated; the result equals a rebuild over the changed corpus.
-    """
-    touched = upserts.select(F.col(id_col).alias("doc_id")).unionByName(
-        deletes.select(F.col(id_col).alias("doc_id"))
-    ).distinct()
-    fresh = build_search_index(upserts, id_col, text_col, list(index.attributes), index.boundary)
-    removed = index.postings.join(touched, "doc_id", "left_semi")
-    minus = removed.groupBy("_b", "term").agg(F.count(F.lit(1)).alias("minus"))
-    plus = fresh.postings.groupBy("_b", "term").agg(F.count(F.lit(1)).alias("plus"))
-    stats = (
-        index.term_stats.join(minus, ["_b", "term"], "full")
-        .join(plus, ["_b", "term"], "full")
-        .select(
-            "_b",
-            "term",
-            (F.coalesce("df", F.lit(0)) - F.coalesce("minus", F.lit(0)) + F.coalesce("plus", F.lit(0)))
-            .cast(LongType())
-            .alias("df"),
-        )
-        .where(F.col("df") > 0)
-    )
-    docs = index.docs.join(touched, "doc_id", "left_anti").unionByName(fresh.docs)
-    postings = index.postings.join(touched, "doc_id", "left_anti").unionByName(fresh.postings)
-    return SearchIndex(docs, postings, stats, corpus_statistics(docs), index.attributes, index.boundary)
-
-
 def fuse_ranks(rank_lists: list[DataFrame], key: list[str], k: int, rrf_k: int = 60) -> DataFrame:
     """Reciprocal rank fusion: sum of 1/(rrf_k + rank) over the lists a document appears in."""
     stacked = None
@@ -319,7 +280,7 @@ def hybrid_search(index: SearchIndex, doc_vectors: DataFrame, requests: DataFram
     (``key``, doc_id) pairs a request may see.  Each retriever keeps its best
     ``depth`` allowed documents, and the fused list keeps ``k``.
     """
-    keyword = bm25_scores(index, requests.select(key, "query"), [key], "query").join(allowed, [key, "doc_id"], "left_semi")
+    keyword = index.scores(requests.select(key, "query"), [key]).join(allowed, [key, "doc_id"], "left_semi")
     kw_ranks = top_k(keyword, [key], depth)
     vec_ranks = vector_top_k(doc_vectors, requests.select(key, "vector"), key, depth, allowed)
     return fuse_ranks([kw_ranks, vec_ranks], [key], k, rrf_k).select(key, "rank", "doc_id", "score")

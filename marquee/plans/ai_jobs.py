@@ -120,7 +120,7 @@ def hybrid_search(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     texts = t["text_vector"]
     vectors = texts.where(F.col("query").isNull()).select(F.col("text_id").alias("doc_id"), "vector")
     requests = texts.where(F.col("query").isNotNull()).select(F.col("text_id").alias("request_id"), "user_name", "query", "vector")
-    index = S.build_search_index(search_jobs.documents(spark, folder), "doc_id", "content", search_jobs.ATTRIBUTES)
+    index = search_jobs.saved_index(spark, folder)
     accounts = requests.select("request_id", "user_name").join(t["account_map"].distinct(), "user_name")
     allowed = index.docs.select("doc_id", F.explode("authorized_ids").alias("account_id")).join(accounts, "account_id").select(
         "request_id", "doc_id"

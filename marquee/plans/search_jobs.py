@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from marquee.operators import campaigns as C
 from marquee.operators import documents as D
 from marquee.operators import search as S
 from marquee.operators import text_match as T
-from marquee.session import scratch_path
+from marquee.operators.search_segments import StoredIndex, add_segment, open_index
+from marquee.session import checkpoint_root, scratch_path
+from marquee.sources import files
 from marquee.sources.tables import TableSet
 
 ATTRIBUTES = ["client_id", "client_name", "campaign_name", "channel_name", "doc_type", "data_region", "authorized_ids"]
@@ -37,8 +40,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return D.enrich_documents(t["campaign_doc"], t["advertiser"], t["ad_campaign"], t["media_channel"])
 
 
-def _index(spark: SparkSession, folder: str, boundary: str | None = None) -> S.SearchIndex:
-    return S.build_search_index(documents(spark, folder), "doc_id", "content", ATTRIBUTES, boundary)
+def saved_index(spark: SparkSession, folder: str, boundary: str | None = None) -> StoredIndex:
+    """The saved index of a folder's documents: written when a search first needs it, and anew once its tables change."""
+    tables = [files.state(spark, f"{folder}/{name}.parquet") for name in ("campaign_doc", "advertiser", "ad_campaign", "media_channel")]
+    name = hashlib.sha256(repr((folder, boundary, tables)).encode()).hexdigest()[:16]
+    root = f"{checkpoint_root(spark)}/search-index-{name}"
+    return open_index(spark, root, ATTRIBUTES, boundary) or add_segment(
+        root, 0, documents(spark, folder), "doc_id", "content", ATTRIBUTES, boundary
+    )
 
 
 def _requests(spark: SparkSession, rows=REQUESTS) -> DataFrame:
@@ -46,20 +55,17 @@ def _requests(spark: SparkSession, rows=REQUESTS) -> DataFrame:
 
 
 def build_search_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Build the index, write its tables as a new version folder, and return the postings."""
-    index = _index(spark, folder)
-    target = path or scratch_path(spark, "search-index")
-    S.save_index(index, target)
-    saved = S.load_index(spark, target, tuple(ATTRIBUTES))
-    return S.index_postings(saved)
+    """Build the index, write its tables under a new folder, and return the postings."""
+    root = path or scratch_path(spark, "search-index")
+    return S.index_postings(add_segment(root, 0, documents(spark, folder), "doc_id", "content", ATTRIBUTES).tables())
 
 
 def search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return S.search(_index(spark, folder), _requests(spark), k)
+    return S.search(saved_index(spark, folder), _requests(spark), k)
 
 
 def filtered_search(spark: SparkSession, folder: str, k: int = 10, spec=None) -> DataFrame:
-    index = _index(spark, folder)
+    index = saved_index(spark, folder)
     where = S.filter_expression(spec or REGION_FILTER, index.attributes)
     return S.search(index, _requests(spark), k, where=where)
 
@@ -72,13 +78,13 @@ def secure_search(spark: SparkSession, folder: str, query: str = "budget pacing"
         spark.createDataFrame([(c,) for c in extra_callers], "caller string")
     ).distinct()
     requests = callers.withColumn("query", F.lit(query))
-    return S.secure_search(_index(spark, folder), requests, accounts, k)
+    return S.secure_search(saved_index(spark, folder), requests, accounts, k)
 
 
 def boundary_search(spark: SparkSession, folder: str, k: int = 5,
                     roles=("AMER_ANALYST", "EMEA_ANALYST", "APJ_ANALYST", "INTERN"),
                     queries=("budget pacing", "Werbung Angebot")) -> DataFrame:
-    index = _index(spark, folder, boundary="data_region")
+    index = saved_index(spark, folder, boundary="data_region")
     requests = spark.createDataFrame([(r, q) for r in roles for q in queries], "role string, query string")
     return S.boundary_search(index, requests, REGION_ROUTES, k).select(
         "role", "query", "status", "rank", "doc_id", "score"
@@ -97,8 +103,8 @@ def metrics_with_context(spark: SparkSession, folder: str, as_of="2025-12-20", q
         F.col("spend").cast("decimal(22,2)").alias("total_spend"),
         ratio(F.col("revenue"), F.col("spend"), 2).alias("roas"),
     )
-    index = _index(spark, folder)
-    scores = S.bm25_scores(index, spark.createDataFrame([(query,)], "query string"), ["query"], "query")
+    index = saved_index(spark, folder)
+    scores = index.scores(spark.createDataFrame([(query,)], "query string"), ["query"])
     per_client = scores.join(index.docs.select("doc_id", "client_id"), "doc_id")
     best = S.top_k(per_client, ["client_id"], k).select("client_id", "rank", "doc_id", "score")
     return kpis.join(best, "client_id", "left").select("client_id", "total_spend", "roas", "rank", "doc_id", "score")

@@ -1,11 +1,9 @@
 """Keeping the search index fresh from a stream of document versions.
 
-Each micro-batch is applied with ``foreachBatch`` as an incremental refresh:
-the batch's documents replace any earlier version of the same id, term
-statistics change by the postings removed and added, and the result is
-written as a new index version folder named after the batch id.  A version
-is committed by a marker written last; replaying a batch whose version is
-already committed does nothing, so a restart from the checkpoint is safe.
+Each micro-batch becomes one segment of the index, written with ``foreachBatch``: its
+documents replace any earlier version of the same id, and only they are tokenized and
+written.  The index version carries the batch's number and is committed last; replaying a
+batch whose version exists does nothing, so a restart from the checkpoint is safe.
 """
 
 from __future__ import annotations
@@ -13,59 +11,38 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.operators import search as S
-from marquee.sources import files
+from marquee.operators.search_segments import StoredIndex, add_segment, open_index
 from marquee.streaming.jobs import read_landed, run_available
 
-COMMIT = "_COMMITTED"
+ARRIVAL = "_arrival"
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Data folder of the newest committed index version (named in its commit marker)."""
-    versions = [n for n in files.list_children(spark, root) if n.startswith("v-")]
-    for name in reversed(versions):
-        marker = f"{root}/{name}/{COMMIT}"
-        if files.complete(spark, marker):
-            return spark.read.text(marker).first()[0]
-    return None
+def newest_versions(batch: DataFrame, id_col: str) -> DataFrame:
+    """Of several rows with one id, the one that arrived last, by the column ``_arrival``."""
+    columns = [c for c in batch.columns if c != ARRIVAL]
+    newest = batch.groupBy(id_col).agg(F.max_by(F.struct(*columns), ARRIVAL).alias("_row"))
+    return newest.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
-def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, enrich: Callable[[DataFrame], DataFrame],
-                id_col: str, text_col: str, attributes: list[str]) -> None:
-    """Refresh the newest committed index with one batch of document versions."""
-    target = f"{root}/v-{batch_id:012d}"
-    if files.complete(spark, f"{target}/{COMMIT}"):
-        return
-    current = latest_version(spark, root)
-    versions = batch.dropDuplicates([id_col])
-    upserts = enrich(versions)
-    deletes = versions.select(id_col)
-    if current is None:
-        index = S.build_search_index(upserts, id_col, text_col, attributes)
-    else:
-        base = S.load_index(spark, current, tuple(attributes))
-        index = S.refresh_index(base, upserts, deletes, id_col, text_col)
-    attempt = f"{target}/data-{files.list_children(spark, target).__len__():03d}"
-    S.save_index(index, attempt)
-    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{target}/{COMMIT}")
-
-
-def committed_index(spark: SparkSession, root: str, attributes: list[str]) -> S.SearchIndex:
-    data = latest_version(spark, root)
-    if data is None:
+def committed_index(spark: SparkSession, root: str, attributes: list[str]) -> StoredIndex:
+    index = open_index(spark, root, attributes)
+    if index is None:
         raise LookupError(f"no committed index under {root}")
-    return S.load_index(spark, data, tuple(attributes))
+    return index
 
 
 def refresh_from_stream(spark: SparkSession, source: str, schema: StructType, root: str, checkpoint: str,
                         enrich: Callable[[DataFrame], DataFrame], id_col: str, text_col: str,
                         attributes: list[str]) -> None:
     """Apply every landed document file to the index, one committed version per micro-batch."""
-    stream = read_landed(spark, source, schema)
+    file = F.col("_metadata")
+    arrival = F.struct(file["file_modification_time"], file["file_name"], file["row_index"])
+    stream = read_landed(spark, source, schema).withColumn(ARRIVAL, arrival)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, root, batch, batch_id, enrich, id_col, text_col, attributes)
+        add_segment(root, batch_id, enrich(newest_versions(batch, id_col)), id_col, text_col, attributes)
 
     run_available(stream.writeStream.foreachBatch(each), checkpoint)

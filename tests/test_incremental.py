@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 
 from marquee.operators import maintenance as M
 from marquee.operators import search as S
+from marquee.operators.search_segments import add_segment
+from marquee.session import scratch_path
 from marquee.sources import incremental as I
 from marquee.sources.tables import SCHEMAS
 
@@ -73,10 +75,11 @@ def test_index_refresh_equals_rebuild(spark):
         [(1, "budget pacing budget", "EMEA"), (2, "Café résumé", "AMER"), (3, "pacing plan", "APJ")],
         "doc_id long, content string, data_region string",
     )
-    base = S.build_search_index(docs, "doc_id", "content", ["data_region"])
+    root = scratch_path(spark, "test-index")
+    add_segment(root, 0, docs, "doc_id", "content", ["data_region"])
     upserts = spark.createDataFrame([(2, "café plan", "EMEA"), (4, "new budget", "AMER")], docs.schema)
     deletes = spark.createDataFrame([(3,)], "doc_id long")
-    refreshed = S.refresh_index(base, upserts, deletes, "doc_id", "content")
+    refreshed = add_segment(root, 1, upserts, "doc_id", "content", ["data_region"], deletes=deletes).tables()
     final = docs.where("doc_id = 1").unionByName(upserts)
     rebuilt = S.build_search_index(final, "doc_id", "content", ["data_region"])
     cols = ["doc_id", "term", "tf", "dl", "df", "data_region"]
