@@ -92,13 +92,16 @@ def column_lineage(edges: DataFrame, max_depth: int = 10) -> DataFrame:
 
 
 def view_bases(access: DataFrame) -> DataFrame:
-    """Which base tables each view resolves to, from queries that read a view directly."""
+    """Which base tables each view resolves to, from queries that read a view directly.
+
+    Tables that such a query also reads by their own name are not the view's.
+    """
     a = access.dropDuplicates(["query_id"])
     views = a.select(
         F.explode(F.filter(F.transform("direct_objects_accessed", lambda o: o["object_name"]), lambda n: n.endswith(VIEW_SUFFIX))).alias("view"),
-        "base_objects_accessed",
+        F.array_except(*[F.transform(c, lambda o: o["object_name"]) for c in ("base_objects_accessed", "direct_objects_accessed")]).alias("tables"),
     )
-    return views.select("view", F.explode(F.transform("base_objects_accessed", lambda o: o["object_name"])).alias("table")).distinct()
+    return views.select("view", F.explode("tables").alias("table")).distinct()
 
 
 def semantic_coverage(access: DataFrame) -> DataFrame:
@@ -194,10 +197,9 @@ def metric_definitions(queries: DataFrame) -> DataFrame:
 
 
 def normalize_definition(col) -> F.Column:
-    """What a definition computes: lower case, without white space, time ranges and the values compared with."""
+    """What a definition computes: lower case, without white space and comparisons with dates, which change by the day."""
     without_times = F.regexp_replace(F.lower(col), TIME_RANGE_PATTERN, " ")
-    without_values = F.regexp_replace(without_times, r"'[^']*'|(?<![a-z0-9_])\d+(?:\.\d+)?", "?")
-    joined = F.regexp_replace(F.regexp_replace(without_values, r"\bwhere\s+(?:and\b|$)|(?:\s+and)+\s*$", " where "), r"\s*\bwhere\s*$", "")
+    joined = F.regexp_replace(F.regexp_replace(without_times, r"\bwhere\s+(?:and\b|$)|(?:\s+and)+\s*$", " where "), r"\s*\bwhere\s*$", "")
     return F.regexp_replace(joined, r"\s+", "")
 
 

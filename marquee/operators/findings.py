@@ -22,6 +22,7 @@ from marquee.operators import grants as G
 from marquee.sources import files
 
 FINDING_COLUMNS = ["detection_name", "source_key", "finding_id", "severity", "user_name", "detected_at", "details"]
+FINDING_KEY = ["detection_name", "source_key"]
 LEDGER_SCHEMA = StructType(
     [
         StructField("finding_id", LongType()),
@@ -40,7 +41,8 @@ def finding_id(detection: Column, key: Column) -> Column:
 def as_findings(hits: DataFrame, name: str, severity: str, key_cols: list[str], user: str, at: Column,
                 details: Column) -> DataFrame:
     """Shape one detection's hits as finding rows."""
-    key = F.concat_ws("|", *[F.col(c).cast(StringType()) for c in key_cols])
+    # concat_ws passes nulls over, which would give different keys one text.
+    key = F.concat_ws("|", *[F.coalesce(F.col(c).cast(StringType()), F.lit("")) for c in key_cols])
     return hits.select(
         F.lit(name).alias("detection_name"),
         key.alias("source_key"),
@@ -77,11 +79,11 @@ def run_detections(logins: DataFrame, queries: DataFrame, access: DataFrame, gra
         as_findings(A.sensitive_access(access), "sensitive_access", "LOW", ["query_id", "object_name", "column_name"],
                     "user_name", F.col("query_start_time"), F.format_string("read %s.%s", "object_name", "column_name")),
     ]
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["finding_id"])
+    return reduce(DataFrame.unionByName, parts).dropDuplicates(FINDING_KEY)
 
 
 def append_findings(findings: DataFrame, table_path: str, run_id: str) -> DataFrame:
-    """Append only findings whose id is not already stored; a rerun adds nothing.
+    """Append only findings whose detection and source key are not already stored; a rerun adds nothing.
 
     Each append is a new folder under the table; the table is the union of
     its complete folders.
@@ -91,8 +93,8 @@ def append_findings(findings: DataFrame, table_path: str, run_id: str) -> DataFr
     existing = [p for p in existing if files.complete(spark, p)]
     new = findings
     if existing:
-        stored = spark.read.parquet(*existing).select("finding_id")
-        new = findings.join(stored, "finding_id", "left_anti")
+        stored = spark.read.parquet(*existing).select(*FINDING_KEY)
+        new = findings.join(stored, FINDING_KEY, "left_anti")
     # A run may be repeated when there is more to find, so its id does not decide what is written.
     target = files.write_once(new.select(*FINDING_COLUMNS), table_path, f"run={run_id}-{uuid.uuid4().hex[:8]}")
     return spark.read.parquet(*existing, target).select(*FINDING_COLUMNS)

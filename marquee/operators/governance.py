@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from marquee.functions.policies import is_privileged, mask_email_text, regional_row_filter
 from marquee.functions.timeutil import date_lit
+from marquee.operators.people import linked_ids
 from marquee.operators.relational import flatten_json
 from marquee.sources.files import update_where
 
@@ -72,14 +73,21 @@ def publish_share(df: DataFrame, principal: str, drop_columns: list[str], path:
 def audience_overlap(exposures: DataFrame, conversions: DataFrame, identity: DataFrame, k: int) -> DataFrame:
     """Campaign audience overlap between two parties through an identity graph.
 
-    ``exposures`` (campaign_id, party-A person id), ``conversions`` (party-B
-    person id) and ``identity`` (a_id, b_id) are matched on distinct ids only;
-    the result carries counts and match rates, never ids, and groups with
-    fewer than ``k`` matched people are suppressed.
+    ``exposures`` (campaign_id, a_id of party A) and ``conversions`` (b_id of party B) meet in
+    the people that ``identity`` (a_id, b_id) makes of their ids: a person with several ids
+    counts once, and ids may be linked through those of a third party.  Ids of different
+    parties must differ, and an id without links is a person of its own.  The result carries
+    counts and match rates, never ids, and groups with fewer than ``k`` matched people are
+    suppressed.
     """
-    reach = exposures.select("campaign_id", "a_id").distinct()
-    linked = identity.select("a_id", "b_id").distinct().join(conversions.select("b_id").distinct(), "b_id", "left_semi")
-    matched = reach.join(linked, "a_id", "left_semi")
+    people = linked_ids(identity)
+
+    def persons(ids: DataFrame, column: str) -> DataFrame:
+        named = ids.join(people.withColumnRenamed("id", column), column, "left")
+        return named.withColumn("person", F.coalesce("person", column)).drop(column).distinct()
+
+    reach = persons(exposures.select("campaign_id", "a_id").where("a_id IS NOT NULL").distinct(), "a_id")
+    matched = reach.join(persons(conversions.select("b_id").distinct(), "b_id"), "person", "left_semi")
     audience = reach.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("audience"))
     hits = matched.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("matched"))
     out = audience.join(hits, "campaign_id", "left").fillna(0, ["matched"])

@@ -285,3 +285,40 @@ def unused_role_grants(grants: DataFrame, queries: DataFrame, as_of, days: int =
     return granted.join(needed, ["user_name", "role_name"], "left").where(
         F.col("last_needed").isNull() | (F.col("last_needed") < since)
     )
+
+
+def still_held(disabled: DataFrame, grants: DataFrame, accounts: DataFrame, ai_grants: DataFrame, activity: DataFrame, as_of) -> DataFrame:
+    """What disabled users (``user_name``) hold at ``as_of``: roles, document accounts and credit limits.
+
+    ``activity`` (user_name, at) are their logins and queries; the latest up to ``as_of`` goes with each row.
+    """
+    roles = in_force(grants, as_of).where((F.col("granted_to") == "USER") & (F.col("granted_on") == "ROLE"))
+    limits = in_force(ai_grants, as_of).where(F.col("grant_kind") == "CREDIT LIMIT")
+    held = roles.select(F.col("grantee_name").alias("user_name"), F.lit("ROLE").alias("kind"), "name").unionByName(
+        accounts.select("user_name", F.lit("ACCOUNT").alias("kind"), F.col("account_id").alias("name"))
+    ).unionByName(limits.select(F.col("grantee_name").alias("user_name"), F.lit("CREDIT LIMIT").alias("kind"), F.col("grant_name").alias("name")))
+    users = disabled.select("user_name").distinct()
+    active = activity.where(F.col("at") <= ts_lit(as_of)).join(users, "user_name", "left_semi").groupBy("user_name").agg(F.max("at").alias("last_active"))
+    return held.join(users, "user_name", "left_semi").distinct().join(active, "user_name", "left")
+
+
+def access_changes(held: DataFrame, old: DataFrame, new: DataFrame, calls: DataFrame, levels: dict[str, str], full_only: list[str]) -> DataFrame:
+    """Users whose access to AI functions a plan would change, with how many of their ``calls`` it would refuse.
+
+    ``held`` is (user_name, role) with inherited roles; ``old`` and ``new`` are (role, grant_name)
+    as granted now and as planned; ``levels`` names the grants for FULL and FUNCTIONS.
+    ``full_only`` functions need FULL, all others either level.
+    """
+    def level(rights: DataFrame, name: str) -> DataFrame:
+        own = held.join(rights, "role").groupBy("user_name").agg(F.collect_set("grant_name").alias("own"))
+        has = [F.array_contains("own", levels[x]) for x in ("FULL", "FUNCTIONS")]
+        return own.select("user_name", F.when(has[0], "FULL").when(has[1], "FUNCTIONS").alias(name))
+
+    users = held.select("user_name").distinct().join(level(old, "old_level"), "user_name", "left").join(level(new, "new_level"), "user_name", "left")
+    changed = users.fillna("NONE", ["old_level", "new_level"]).where("old_level != new_level")
+
+    def allows(name: str):
+        return F.when(F.col("function_name").isin(full_only), F.col(name) == "FULL").otherwise(F.col(name) != "NONE")
+
+    refused = calls.join(changed, "user_name").where(allows("old_level") & ~allows("new_level")).groupBy("user_name").agg(F.count("*").alias("lost_calls"))
+    return changed.join(refused, "user_name", "left").fillna(0, ["lost_calls"])

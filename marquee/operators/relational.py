@@ -60,14 +60,10 @@ def flatten_json(df: DataFrame, col: str, element: StructType, keep: list[str] |
 
 
 def expiry_status(df: DataFrame, expires: str, as_of, warn_days: int = 7) -> DataFrame:
-    """Days until ``expires`` and a status: expired below 0, expiring soon up to ``warn_days``, else active."""
+    """Adds ``days_remaining`` until ``expires`` and a ``state``: expired below 0, expiring soon up to ``warn_days``, else active."""
     left = F.datediff(F.col(expires), date_lit(as_of))
-    status = (
-        F.when(left < 0, F.lit("EXPIRED"))
-        .when(left <= warn_days, F.concat(F.lit("EXPIRING IN "), left.cast("string"), F.lit(" DAYS")))
-        .otherwise(F.lit("ACTIVE"))
-    )
-    return df.withColumn("days_remaining", left).withColumn("expiry_status", status)
+    state = F.when(left < 0, "EXPIRED").when(left <= warn_days, "EXPIRING SOON").otherwise("ACTIVE")
+    return df.withColumn("days_remaining", left).withColumn("state", state)
 
 
 def latest_events(log: DataFrame, ts: str, where: Column, since, k: int, tie: str) -> DataFrame:

@@ -455,3 +455,33 @@ def top_queries_by_cost(wh: DataFrame, queries: DataFrame, warehouse: str, as_of
         F.sum("credits").alias("credits"), F.count(F.lit(1)).cast(LongType()).alias("hours")
     )
     return per_query.orderBy(F.col("credits").desc(), "query_id").limit(k)
+
+
+def spend_drivers(wh: DataFrame, queries: DataFrame, month) -> DataFrame:
+    """Why each warehouse's credits changed from the month before: more queries, or costlier ones.
+
+    Where both months have queries, ``volume_effect`` (the change in queries at the old cost of
+    one) and ``cost_effect`` (all queries at the change in cost) add up to the change in credits.
+    """
+    first = month_start(as_date(month))
+    before, end = add_months(first, -1), add_months(first, 1)
+
+    def by_month(rows: DataFrame, what) -> DataFrame:
+        rows = rows.where((F.col("start_time") >= ts_lit(before)) & (F.col("start_time") < ts_lit(end)) & F.col("warehouse_name").isNotNull())
+        return rows, [what(F.col("start_time") < ts_lit(first)), what(F.col("start_time") >= ts_lit(first))]
+
+    hours, sums = by_month(dedup_warehouse_hours(wh), lambda month: F.sum(F.when(month, F.col("credits_used"))))
+    credits = hours.groupBy("warehouse_name").agg(sums[0].alias("credits_before"), sums[1].alias("credits_after"))
+    runs, counts = by_month(queries.select("query_id", "warehouse_name", "start_time").dropDuplicates(["query_id"]), F.count_if)
+    queries = runs.groupBy("warehouse_name").agg(counts[0].alias("queries_before"), counts[1].alias("queries_after"))
+    both = credits.join(queries, "warehouse_name", "full")
+    known = both.select(
+        "warehouse_name", *[F.coalesce(c, F.lit(0)).cast(CREDIT_SUM).alias(c) for c in ("credits_before", "credits_after")],
+        *[F.coalesce(c, F.lit(0)).cast(LongType()).alias(c) for c in ("queries_before", "queries_after")],
+    )
+    comparable = (F.col("queries_before") > 0) & (F.col("queries_after") > 0)
+    cost_before, cost_after = (F.col(f"credits_{t}").cast(DoubleType()) / F.nullif(F.col(f"queries_{t}"), F.lit(0)) for t in ("before", "after"))
+    return known.select(
+        "*", F.when(comparable, (F.col("queries_after") - F.col("queries_before")) * cost_before).alias("volume_effect"),
+        F.when(comparable, F.col("queries_after") * (cost_after - cost_before)).alias("cost_effect"),
+    )

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.timeutil import as_datetime, ts_lit
 from marquee.operators import ai_usage as AI
 from marquee.operators import audit as A
 from marquee.operators import evaluation as E
@@ -153,3 +154,21 @@ def compare_runs(spark: SparkSession, folder: str, baseline: str = "1") -> DataF
         F.count_if(F.col("change") == "improved").alias("improved"), F.count_if(F.col("change") == "regressed").alias("regressed")
     )
     return summary.join(counts, "config", "left").fillna(0, ["improved", "regressed"]).orderBy("config")
+
+
+# Database roles that a plan gives to roles by how their names start.
+ACCESS_PLAN = {"DATA_": "AI_USER", "MKT_": "AI_FUNCTIONS_USER", "OPS_": "AI_FUNCTIONS_USER"}
+AGGREGATE_FUNCTIONS = ["AI_AGG", "AI_SUMMARIZE_AGG"]
+
+
+def ai_access_preview(spark: SparkSession, folder: str, as_of=AS_OF, plan: dict = ACCESS_PLAN, days: int = 30) -> DataFrame:
+    """Who would gain or lose access to AI functions under ``plan``, and how many of their latest calls would have failed."""
+    t = TableSet(spark, folder)
+    held = G.held_roles(G.in_force(t["grant_history"], as_of))
+    now = G.in_force(t["ai_grant"], as_of).where("grant_kind = 'DATABASE ROLE'").select(F.col("grantee_name").alias("role"), "grant_name")
+    given = F.coalesce(*[F.when(F.col("role").startswith(start), grant) for start, grant in plan.items()])
+    planned = held.select("role").distinct().withColumn("grant_name", given).where("grant_name IS NOT NULL")
+    since = ts_lit(as_datetime(as_of) - dt.timedelta(days=days))
+    calls = t["ai_usage"].where(F.col("function_name").isNotNull() & (F.col("usage_time") >= since) & (F.col("usage_time") <= ts_lit(as_of)))
+    calls = calls.dropDuplicates(["request_id"]).select("user_name", "function_name")
+    return G.access_changes(held, now, planned, calls, {"FULL": "AI_USER", "FUNCTIONS": "AI_FUNCTIONS_USER"}, AGGREGATE_FUNCTIONS)

@@ -12,6 +12,7 @@ from marquee.operators import campaigns as C
 from marquee.operators import documents as D
 from marquee.operators import metrics as M
 from marquee.operators import quality as Q
+from marquee.operators import relational as R
 from marquee.sources.tables import TableSet
 
 AS_OF = "2025-12-20"
@@ -156,3 +157,9 @@ def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def flight_forecast(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     t = TableSet(spark, folder)
     return C.flight_forecast(t["daily_performance"], t["ad_campaign"], as_of)
+
+
+def expiry_status(spark: SparkSession, folder: str, as_of="2025-12-31", warn_days: int = 7) -> DataFrame:
+    """Days left of every campaign, with a warning for those about to end."""
+    campaigns = TableSet(spark, folder)["ad_campaign"].select("campaign_id", "end_date")
+    return R.expiry_status(campaigns, "end_date", as_of, warn_days)

@@ -84,3 +84,7 @@ def user_cost_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def top_queries_by_cost(spark: SparkSession, folder: str, warehouse="BI_WH_0001", as_of=AS_OF_TIME, k: int = 20) -> DataFrame:
     t = TableSet(spark, folder)
     return U.top_queries_by_cost(t["warehouse_metering"], t["query_log"], warehouse, as_of, k)
+
+
+def spend_drivers(spark: SparkSession, folder: str, month="2025-12-01") -> DataFrame:
+    return U.spend_drivers(_t(spark, folder, "warehouse_metering"), _t(spark, folder, "query_log"), month)

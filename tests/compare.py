@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = [
     "media_channel", "advertiser", "ad_campaign", "daily_performance", "campaign_doc", "account_map",
     "service_metering", "warehouse_metering", "query_log", "login_history", "access_history", "grant_history",
-    "ai_usage", "eval_question", "orders", "customer", "nation", "region", "lineitem",
+    "ai_usage", "ai_grant", "eval_question", "orders", "customer", "nation", "region", "lineitem",
 ]
 
 

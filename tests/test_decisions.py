@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from marquee.operators import catalog, evaluation, findings, grants, search
+from marquee.session import scratch_path
 
 
 def test_entitlements_hold_under_any_join_plan(spark):
@@ -56,10 +59,46 @@ def test_vector_search_finds_the_only_allowed_document(spark):
     assert [r.doc_id for r in search.vector_top_k(docs, requests, "caller", 5, allowed).collect()] == [199]
 
 
-def test_values_and_time_ranges_are_no_part_of_a_definition(spark):
+def test_time_ranges_are_no_part_of_a_definition(spark):
     rows = [
         "SUM(x) WHERE created_at>='2025-01-01'", "sum(x) where created_at >= '2025-02-01'", "SUM(x)",
         "SUM(x) WHERE region = 'A' AND created_at>='2025-02-01'", "SUM(x) WHERE region='B'",
     ]
     out = spark.createDataFrame([(r,) for r in rows], "d string").select(catalog.normalize_definition("d").alias("n")).collect()
-    assert [r.n for r in out] == ["sum(x)"] * 3 + ["sum(x)whereregion=?"] * 2
+    assert [r.n for r in out] == ["sum(x)"] * 3 + ["sum(x)whereregion='a'", "sum(x)whereregion='b'"]
+
+
+def test_findings_with_null_keys_stay_apart(spark):
+    hits = spark.createDataFrame([("a", None, "c"), ("a", "c", None), ("a", None, "c")], "x string, y string, z string")
+    found = findings.as_findings(hits, "made_up", "LOW", ["x", "y", "z"], "x", F.lit("2025-01-01").cast("timestamp_ntz"), F.lit(""))
+    assert {r.source_key for r in found.collect()} == {"a||c", "a|c|"}
+    assert len({r.finding_id for r in found.collect()}) == 2
+
+
+def test_equal_ids_of_different_findings_are_both_stored(spark):
+    rows = [("d", key, 7, "LOW", "u", None, "") for key in ("k1", "k2")]  # a made-up collision of ids
+    schema = "detection_name string, source_key string, finding_id long, severity string, user_name string, detected_at timestamp_ntz, details string"
+    table = scratch_path(spark, "test-findings")
+    findings.append_findings(spark.createDataFrame(rows[:1], schema), table, "1")
+    assert findings.append_findings(spark.createDataFrame(rows, schema), table, "2").count() == 2
+
+
+def test_definitions_conflict_by_value_but_not_by_date(spark):
+    rows = [
+        ("A", "T.X", "sum(x) WHERE status = 'PAID' AND day >= '2025-01-01'"), ("B", "T.X", "SUM( x ) where status='PAID' and day >= '2025-02-01'"),
+        ("A", "T.Y", "sum(y) WHERE status='PAID'"), ("B", "T.Y", "sum(y) WHERE status='OPEN'"),
+        ("A", "T.Z", "sum(z)"), ("A", "T.Z", "avg(z)"),
+    ]
+    out = catalog.definition_conflicts(spark.createDataFrame(rows, "team string, metric_name string, definition string")).collect()
+    assert [(r.metric_name, r.definitions, r.teams) for r in out] == [("T.Y", 2, 2)]
+
+
+def test_coverage_leaves_out_tables_read_by_name(spark):
+    objects = "array<struct<object_name string, columns array<string>>>"
+    rows = [
+        ("q1", [("D.S.SALES_V", []), ("D.S.PLAIN", [])], [("D.S.SALES", []), ("D.S.PLAIN", [])]),
+        ("q2", [("D.S.OTHER", [])], [("D.S.OTHER", [])]),
+    ]
+    access = spark.createDataFrame(rows, f"query_id string, direct_objects_accessed {objects}, base_objects_accessed {objects}")
+    out = catalog.semantic_coverage(access).collect()
+    assert [(r.database, r.tables, r.covered_tables) for r in out] == [("D", 3, 1)]

@@ -186,7 +186,7 @@ def test_resolve_values_ties_go_to_smaller_value(spark):
     phrases = spark.createDataFrame([("abc",), ("zzzzz",), ("qqqqqqqq",)], "phrase string")
     got = {r["phrase"]: (r["best"], r["distance"]) for r in T.resolve_values(phrases, values, "phrase", "value").collect()}
     assert got["abc"] == ("Abcd", 1) and got["zzzzz"] == ("Zzzzzz", 1)
-    assert got["qqqqqqqq"] == (None, None)
+    assert got["qqqqqqqq"] == ("Abcd", 8)
 
 
 @pytest.mark.parametrize("pattern_user", ["user=ALICE_1"])

@@ -46,8 +46,8 @@ def test_flatten_json_lateral(spark):
 
 def test_expiry_status_edges(spark):
     df = spark.createDataFrame([(dt.date(2025, 1, 9),), (dt.date(2025, 1, 17),), (dt.date(2025, 1, 18),)], "expires date")
-    got = [r["expiry_status"] for r in R.expiry_status(df, "expires", "2025-01-10").orderBy("expires").collect()]
-    assert got == ["EXPIRED", "EXPIRING IN 7 DAYS", "ACTIVE"]
+    got = [r["state"] for r in R.expiry_status(df, "expires", "2025-01-10").orderBy("expires").collect()]
+    assert got == ["EXPIRED", "EXPIRING SOON", "ACTIVE"]
 
 
 def test_latest_events_and_update_where(spark):
