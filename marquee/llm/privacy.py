@@ -16,6 +16,8 @@ Everything is built-in DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,19 +58,34 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]()
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and not again for each element that ``use`` looks at."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _placed(text: Column, pattern: Column, found: Column, kind: str) -> Column:
-    """Matches with their places in characters: the lengths of the gaps between them and of the matches before."""
+    """Matches with their places in characters: the lengths of the gaps between them and of the matches before.
+
+    The lengths before a match are summed over whole blocks first, then within its own block, so
+    that a text with very many matches takes little longer than its length asks for.
+    """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    sizes = F.transform(found, F.length)
+    width = F.ceil(F.sqrt(F.size(found))).cast("int")
 
-    def total(lengths: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(lengths, F.lit(1), n), F.lit(0), lambda a, x: a + x)
+    def total(lengths: Column, start: Column, n: Column) -> Column:
+        return F.aggregate(F.slice(lengths, start + 1, n), F.lit(0), lambda a, x: a + x)
 
-    def span(value: Column, i: Column) -> Column:
-        start = total(gaps, i + 1) + total(sizes, i)
-        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+    def spans(gaps: Column) -> Column:
+        steps = F.zip_with(gaps, found, lambda gap, value: gap + F.coalesce(F.length(value), F.lit(0)))
+        return _once(steps, lambda steps: _once(
+            F.transform(F.sequence(F.lit(0), width - 1), lambda block: total(steps, block * width, width)),
+            lambda blocks: F.transform(found, lambda value, i: _once(
+                total(blocks, F.lit(0), F.floor(i / width).cast("int")) + total(steps, i - i % width, i % width) + F.get(gaps, i),
+                lambda start: F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")),
+            )),
+        ))
 
-    return F.when(F.size(found) > 0, F.transform(found, span)).otherwise(F.array().cast(SPANS))
+    return F.when(F.size(found) > 0, _once(gaps, spans)).otherwise(F.array().cast(SPANS))
 
 
 def find_values(docs: DataFrame) -> DataFrame:
@@ -147,9 +164,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     Spans are in characters, the end exclusive.  A null text is treated as empty.  Repeated
     rows are sanitised alike, and copies of a context count once as evidence.  Existing
-    columns named like the new ones are replaced.
+    columns named like the new ones are replaced; all others stay, whatever their names.
     """
-    docs = docs.drop("found", "terms", "sanitised")
+    kept = [c for c in docs.columns if c not in ("found", "terms", "sanitised")]
+    docs = docs.select(F.struct(*kept).alias("row"), "text")
     space = Workspace(docs.sparkSession, "privacy")
     found = find_values(docs)
     revealing = disclosing_terms(found, space)
@@ -161,8 +179,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
         pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("any"), F.lit(r")(?!\p{L})"))
         found = found.withColumn("key", F.xxhash64("text")).join(by_text, "key", "left").withColumn("pattern", pattern)
         matches = F.when(F.col("any").isNotNull(), F.regexp_extract_all("text", "pattern", F.lit(0))).otherwise(F.array().cast("array<string>"))
-        found = found.withColumn("matches", matches).withColumn("terms", _placed(F.col("text"), F.col("pattern"), F.col("matches"), TERM)).drop("key", "any", "pattern", "matches")
-    return found.withColumn("sanitised", _replaced(F.coalesce("text", F.lit("")), F.concat("found", "terms")))
+        found = found.withColumn("matches", matches).withColumn("terms", _placed(F.col("text"), F.col("pattern"), F.col("matches"), TERM))
+    sanitised = _replaced(F.coalesce("text", F.lit("")), F.concat("found", "terms"))
+    return found.select(*[F.col("row")[c].alias(c) for c in kept], "found", "terms", sanitised.alias("sanitised"))
 
 
 def _replaced(text: Column, spans: Column) -> Column:

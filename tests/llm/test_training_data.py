@@ -390,3 +390,35 @@ def test_close_phrases(spark, docs, rows, none):
     for least, most in ((3, 1000), (20, 15)):
         assert sorted(map(tuple, phrases.find_phrases(table, least, most).collect())) == _close_phrases(texts, least, most)
     assert phrases.find_phrases(none).count() == 0
+
+
+CLASHING = ["name", "copies", "key", "any", "pattern", "matches", "lang_guess", "guess", "row", "_email", "words"]
+
+
+def test_operators_keep_columns_of_any_name(spark):
+    # Made-up addresses; the word zorblax always stands with one of them.
+    texts = [f"{i} some plain words of a text {w} call zorblax at jo@ex.org now" for i, w in enumerate("abcdef")]
+    texts += [f"other plain words number {i} of the collection" for i in range(40)]
+    table = spark.createDataFrame([(i, t, "en", f"s{i % 3}") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    for column in CLASHING:
+        table = table.withColumn(column, F.concat(F.lit(column), F.col("doc_id").cast("string")))
+
+    def kept(out):
+        rows = out.collect()
+        assert set(table.columns) <= set(out.columns) and rows
+        assert all(row[c] == f"{c}{row.doc_id}" for row in rows for c in CLASHING)
+
+    kept(privacy.sanitise(table))
+    kept(duplicates.drop_repeats(table))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept(stage(spark, table, ""))
+
+
+def test_places_of_very_many_values(spark):
+    # Made-up addresses.
+    parts = [f"é{'x' * (i % 5)} 10.0.{i % 250}.{i % 97}" for i in range(30_000)]
+    text = " ".join(parts)
+    found = privacy.find_values(spark.createDataFrame([(text,), ("1.2.3.4",), (None,)], "text string")).select("found").collect()
+    expected = [(m.start(), m.end()) for m in re.finditer(r"10\.[0-9.]+", text)]
+    assert [(s.start, s.end) for s in found[0].found if s.kind == "ip"] == expected
+    assert [(s.start, s.end) for s in found[1].found] == [(0, 7)] and found[2].found == []
