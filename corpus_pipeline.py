@@ -20,8 +20,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     predict = language.predictor(docs, model)
-    guessed = docs.withColumn("lang_guess", predict(F.col("text"))["lang"]).where(F.col("lang_guess") != language.UNKNOWN)
-    return guessed.withColumn("lang", F.coalesce("lang", "lang_guess")).select(*docs.columns)
+    guessed = docs.select(F.struct("*").alias("row"), predict(F.col("text"))["lang"].alias("guess")).where(F.col("guess") != language.UNKNOWN)
+    named = {"lang": F.coalesce("row.lang", "guess")}
+    return guessed.select(*[named.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_exact_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,10 +50,10 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     whole = spread.where("copies = most").select("source", "copies").collect()
     even = F.broadcast(spark.createDataFrame(whole, "name string, copies int"))
     same = F.col("source").eqNullSafe(F.col("name"))
-    row = F.struct(*docs.columns).alias("row")
-    alike = docs.join(even, same).select(row, "copies")
+    rows = docs.select(F.struct("*").alias("row"), "source", key)
+    alike = rows.join(even, same).select("row", "copies")
     draws = mixed.join(even, same, "left_anti").groupBy("key").agg(F.max("copies").alias("copies"))
-    drawn = docs.join(even, same, "left_anti").select(row, key).join(draws, "key").select("row", "copies")
+    drawn = rows.join(even, same, "left_anti").join(draws, "key").select("row", "copies")
     taken = alike.unionByName(drawn).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
