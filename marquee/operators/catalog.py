@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from marquee.functions.timeutil import as_datetime, ts_lit
-from marquee.operators.grants import _cut, _grow
+from marquee.session import scratch_path
 
 VIEW_SUFFIX = "_V"
 
@@ -65,30 +65,26 @@ def lineage_edges(access: DataFrame) -> DataFrame:
 def column_lineage(edges: DataFrame, max_depth: int = 10) -> DataFrame:
     """Every (source, target) reachable by 1..max_depth edges with its shortest depth; cycles end the search.
 
-    Breadth-first and semi-naive: each round extends only the pairs found in
-    the previous round and keeps those not reached before, so a pair's first
-    depth is its shortest.  Lineage is cut by a checkpoint every few rounds.
+    Each round joins the known paths with each other, which doubles the depth they reach: ten
+    edges take four rounds.  A round that finds no longer path is the last.  The edges are
+    read once, and rounds are written to the shared folder.
     """
-    e = edges.select("src", "dst").distinct()
-    known = _cut(e.select(F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("depth")))
-    frontier = known
-    for depth in range(2, max_depth + 1):
-        step = (
-            frontier.join(e, frontier["target"] == e["src"])
-            .select("source", F.col("dst").alias("target"))
-            .where(F.col("source") != F.col("target"))
-            .distinct()
-        )
-        new = _cut(step.join(known.select("source", "target"), ["source", "target"], "left_anti").withColumn(
-            "depth", F.lit(depth)
-        ))
-        if new.isEmpty():
+    spark, root = edges.sparkSession, scratch_path(edges.sparkSession, "lineage")
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+    first = edges.select(F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("depth"))
+    known, reach = saved(first.where("source != target").distinct(), "depth1"), 1
+    while reach < max_depth:
+        onward = known.select(F.col("source").alias("target"), F.col("target").alias("end"), F.col("depth").alias("more"))
+        longer = known.join(onward, "target").where("source != end").select("source", F.col("end").alias("target"), (F.col("depth") + F.col("more")).alias("depth"))
+        found = known.unionByName(longer.where(F.col("depth") <= max_depth)).groupBy("source", "target").agg(F.min("depth").alias("depth"))
+        known, reach = saved(found, f"depth{2 * reach}"), 2 * reach
+        if known.where(F.col("depth") > reach // 2).isEmpty():
             break
-        known = _grow(known, new, depth)
-        frontier = new
-    return known.where(F.col("source") != F.col("target")).select(
-        "source", "target", F.col("depth").cast(IntegerType())
-    )
+    return known.select("source", "target", F.col("depth").cast(IntegerType()))
 
 
 def view_bases(access: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
+from marquee.sources.monthly import MonthlyTable
 from marquee.sources.tables import SCHEMAS
 
 FACT_COLUMNS = [f.name for f in SCHEMAS["daily_performance"].fields]
@@ -54,14 +55,6 @@ def validate_facts(facts: DataFrame, campaigns: DataFrame, clients: DataFrame, c
     return good, bad
 
 
-def merge_on_key(target: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Upsert: rows of ``batch`` (one per key) replace or add to ``target``."""
-    arriving = batch.dropDuplicates(key)
-    if target is None:
-        return arriving
-    return target.join(arriving.select(*key), key, "left_anti").unionByName(arriving)
-
-
 def daily_rollup(queries: DataFrame) -> DataFrame:
     """Usage per (day, user, warehouse) from one row per query; a null warehouse is its own group."""
     q = queries.dropDuplicates(["query_id"])
@@ -74,36 +67,20 @@ def daily_rollup(queries: DataFrame) -> DataFrame:
     )
 
 
-def refresh_rollup(rollup: DataFrame, all_queries: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Recompute only the days touched by newly ``arrived`` rows and replace them in ``rollup``.
+def refresh_rollup(rollup: MonthlyTable, number: int, all_queries: DataFrame, arrived: DataFrame) -> None:
+    """Bring a stored rollup up to date with newly ``arrived`` rows of the log, as version ``number``.
 
-    The day filter on the full log is a semi join on a small set of days, so
-    only those days' rows are re-aggregated.
+    Only the days that these rows touch are aggregated again, and only their months are written.
     """
-    days = arrived.select(F.to_date("start_time").alias("day")).distinct()
-    touched = all_queries.join(F.broadcast(days), F.to_date(all_queries["start_time"]) == days["day"], "left_semi")
-    return rollup.join(days, "day", "left_anti").unionByName(daily_rollup(touched))
+    if rollup.has(number):
+        return
+    days = [row[0] for row in arrived.select(F.to_date("start_time")).distinct().collect()]
+    fresh = daily_rollup(all_queries.where(F.to_date("start_time").isin(days)))
+    months = sorted({f"{day:%Y-%m}" for day in days if day})
+    stored = rollup.read(months)
+    rollup.replace(number, months, fresh if stored is None else stored.where(~F.col("day").isin(days)).unionByName(fresh))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
-
-def merge_snapshot(target_root: str, batch: DataFrame, key: list[str], batch_id: int) -> str:
-    """Merge one arriving batch into the newest snapshot under ``target_root`` as a new snapshot.
-
-    Snapshot folders are numbered by batch; a batch whose snapshot already
-    exists is not merged again, and merging the same rows twice leaves the
-    table unchanged (rows are replaced by key), so replays are idempotent.
-    """
-    from marquee.sources import files
-
-    spark = batch.sparkSession
-    name = f"snapshot-{batch_id:06d}"
-    done = files.complete_child(spark, target_root, name)
-    if done:
-        return done
-    earlier = [n for n in files.list_children(spark, target_root) if n.startswith("snapshot-") and n < name]
-    earlier = [n for n in earlier if files.complete(spark, f"{target_root}/{n}")]
-    current = spark.read.parquet(f"{target_root}/{earlier[-1]}") if earlier else None
-    return files.write_once(merge_on_key(current, batch, key), target_root, name)

@@ -14,6 +14,7 @@ from marquee.operators import search as S
 from marquee.operators.search_segments import add_segment
 from marquee.session import scratch_path
 from marquee.sources import incremental as I
+from marquee.sources.monthly import MonthlyTable
 from marquee.sources.tables import SCHEMAS
 
 
@@ -54,18 +55,24 @@ def test_login_pull_resumes_from_stored_checkpoint(spark):
 def test_merge_replay_is_idempotent(spark, keys):
     rows = [(k, 1, 1, 1, dt.date(2025, 1, 1), k, 0, 0, Decimal("1.00"), Decimal("1.00"), Decimal("1.00")) for k in keys]
     df = spark.createDataFrame(rows, SCHEMAS["daily_performance"])
-    once = M.merge_on_key(None, df, ["perf_id"])
-    twice = M.merge_on_key(once, df, ["perf_id"])
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    assert once.count() == len(set(keys))
+    table = MonthlyTable(spark, scratch_path(spark, "test-replay"), "perf_date")
+    table.merge(0, df, ["perf_id"])
+    once = sorted(map(tuple, table.read().collect()))
+    table.merge(1, df, ["perf_id"])
+    assert sorted(map(tuple, table.read().collect())) == once and len(once) == len(set(keys))
 
 
 def test_rollup_refresh_equals_rebuild(spark):
     t = dt.datetime(2025, 12, 1, 10)
-    old = _queries(spark, [("a", t), ("b", t + dt.timedelta(days=1))])
+    old = _queries(spark, [("a", t), ("b", t + dt.timedelta(days=1)), ("d", t - dt.timedelta(days=40)), ("e", t + dt.timedelta(days=3))])
     late = _queries(spark, [("c", t), ("b", t + dt.timedelta(days=1))])
     everything = old.unionByName(late)
-    refreshed = M.refresh_rollup(M.daily_rollup(old), everything, late)
+    rollup = MonthlyTable(spark, scratch_path(spark, "test-rollup"), "day")
+    M.refresh_rollup(rollup, 0, old, old)
+    before = rollup.folders()
+    M.refresh_rollup(rollup, 1, everything, late)
+    after, refreshed = rollup.folders(), rollup.read()
+    assert [month for month in before if before[month] == after[month]] == ["2025-10"]
     rebuilt = M.daily_rollup(everything)
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, rebuilt.collect()))
 
@@ -126,3 +133,19 @@ def test_boundary_scores_ignore_other_regions(spark):
     assert first == second
     assert ("INTERN", "budget pacing", "refused", None, None, None) in first
     assert {r[4] for r in first if r[2] == "ok"} == {1, 2}
+
+
+def test_merges_write_only_the_months_they_touch(spark):
+    table = MonthlyTable(spark, scratch_path(spark, "test-monthly"), "day")
+    schema = "id int, day date, n int"
+    jan, feb, mar = (dt.date(2025, m, 5) for m in (1, 2, 3))
+    table.merge(0, spark.createDataFrame([(1, jan, 1), (2, feb, 1), (3, mar, 1), (4, None, 1)], schema), ["id"])
+    first = table.folders()
+    change = spark.createDataFrame([(2, mar, 2), (5, mar, 2), (5, mar, 2)], schema)  # id 2 moves to another month
+    for number in (1, 2):
+        table.merge(number, change, ["id"])
+        assert sorted(map(tuple, table.read().collect())) == [(1, jan, 1), (2, mar, 2), (3, mar, 1), (4, None, 1), (5, mar, 2)]
+    last = table.folders()
+    assert sorted(last) == ["2025-01", "2025-03", "undated"] and {m for m in last if last[m] == first[m]} == {"2025-01", "undated"}
+    table.merge(2, spark.createDataFrame([(9, jan, 9)], schema), ["id"])  # a version that exists stays
+    assert table.folders() == last
