@@ -33,6 +33,7 @@ from marquee.sources import files
 
 TERMS_IN_FOLDER = 20_000_000  # about so many postings lie in one folder of blocks
 MARGIN = 1e-5  # scores are compared after rounding
+STATISTICS = {"terms": "_b string, term string, df long", "corpus": "_b string, docs long, length long"}
 
 
 def _contribution(tf: Column, dl: Column) -> Column:
@@ -55,7 +56,7 @@ class StoredIndex:
     boundary: str | None = None
 
     def _read(self, table: str) -> DataFrame:
-        return _union([self.spark.read.parquet(f"{path}/{table}") for path, _ in self.segments])
+        return self.spark.read.schema(STATISTICS[table]).parquet(*[f"{path}/{table}" for path, _ in self.segments])
 
     def _live(self, rows: DataFrame, number: int) -> DataFrame:
         """Rows of a segment without the documents that later ones replace."""
@@ -66,22 +67,26 @@ class StoredIndex:
     def docs(self) -> DataFrame:
         return _union([self._live(self.spark.read.parquet(f"{path}/docs"), i) for i, (path, _) in enumerate(self.segments)])
 
+    def _corpus(self) -> DataFrame:
+        """Documents and their mean length: one row for each boundary."""
+        totals = self._read("corpus").groupBy("_b").agg(F.sum("docs").alias("n_docs"), F.sum("length").alias("length"))
+        return totals.where("n_docs > 0").select("_b", "n_docs", (F.col("length") / F.col("n_docs")).alias("avgdl"))
+
     def tables(self) -> S.SearchIndex:
         """The index as plain tables of documents, postings and statistics."""
         flat = [
             self._live(self.spark.read.parquet(f"{path}/blocks").select("_b", "term", F.explode("postings").alias("p")).select("_b", "term", "p.*"), i)
             for i, (path, _) in enumerate(self.segments)
         ]
-        corpus = self._read("corpus").groupBy("_b").agg(F.sum("docs").alias("n_docs"), (F.sum("length") / F.sum("docs")).alias("avgdl"))
         return S.SearchIndex(
             self.docs.drop("words"), _union(flat).select("doc_id", "term", "tf", "dl", "_b"),
             self._read("terms").groupBy("_b", "term").agg(F.sum("df").alias("df")).where("df > 0"),
-            corpus.where("n_docs > 0"), self.attributes, self.boundary,
+            self._corpus(), self.attributes, self.boundary,
         )
 
     def _weighted_terms(self, requests: DataFrame, key: list[str], query_col: str, boundary_col: str | None) -> DataFrame:
         """Each request's terms with their weights: written, so that the planner knows that they are few."""
-        corpus = self.tables().corpus
+        corpus = self._corpus()
         terms = S.request_terms(requests, key, query_col, boundary_col).join(self._read("terms"), ["_b", "term"])
         terms = terms.groupBy(*key, "_b", "term").agg(F.sum("df").alias("df")).join(F.broadcast(corpus), "_b")
         idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -217,7 +222,7 @@ def add_segment(root: str, number: int, docs: DataFrame, id_col: str, text_col:
     S.check_attributes(docs, attributes, boundary)
     words = docs.select(
         F.col(id_col).alias("doc_id"), *[c for c in dict.fromkeys(attributes) if c != id_col],
-        (F.col(boundary) if boundary else F.lit(S.ALL)).alias("_b"), F.coalesce(S.tokens(F.col(text_col)), F.array()).alias("words"),
+        (F.col(boundary).cast("string") if boundary else F.lit(S.ALL)).alias("_b"), F.coalesce(S.tokens(F.col(text_col)), F.array()).alias("words"),
     ).withColumn("dl", F.size("words"))
     marks = docs.select(F.col(id_col).alias("doc_id"))
     if deletes is not None:

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.sources import files
 
@@ -23,6 +24,7 @@ class MonthlyTable:
 
     def __init__(self, spark: SparkSession, root: str, date_col: str):
         self.spark, self.root, self.date_col = spark, root, date_col
+        self.schema: StructType | None = None  # known after a write; else read from the files
 
     def month(self):
         return F.coalesce(F.date_format(self.date_col, "yyyy-MM"), F.lit(UNDATED))
@@ -36,15 +38,16 @@ class MonthlyTable:
     def read(self, months: list[str] | None = None) -> DataFrame | None:
         """The rows of the newest version, or of some months of it; None if there are none."""
         paths = [path for month, path in sorted(self.folders().items()) if months is None or month in months]
-        return self.spark.read.parquet(*paths) if paths else None
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else None
 
     def has(self, number: int) -> bool:
         return files.complete_child(self.spark, f"{self.root}/versions", _version(number)) is not None
 
     def replace(self, number: int, months: list[str], rows: DataFrame) -> None:
         """Write version ``number``, in which ``rows`` are all there is of ``months``."""
-        data = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows.withColumn(MONTH, self.month()).repartition(MONTH, F.xxhash64(*rows.columns) % 8).write.partitionBy(MONTH).parquet(data)
+        data, self.schema = f"{self.root}/data/{uuid.uuid4().hex}", rows.schema
+        rows.withColumn(MONTH, self.month()).hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(data)
         new = {name.partition("=")[2]: f"{data}/{name}" for name in files.list_children(self.spark, data) if name.startswith(f"{MONTH}=")}
         listed = {month: path for month, path in self.folders().items() if month not in months} | new
         manifest = self.spark.createDataFrame(sorted(listed.items()), "month string, path string").coalesce(1)
@@ -57,7 +60,11 @@ class MonthlyTable:
         """
         if self.has(number):
             return
-        arriving, current = batch.dropDuplicates(key), self.read()
+        # Written first: the batch is read once, and the rest works on its rows alone.
+        path = f"{self.root}/arrived/{uuid.uuid4().hex}"
+        batch.dropDuplicates(key).write.parquet(path)
+        arriving, self.schema = self.spark.read.schema(batch.schema).parquet(path), batch.schema
+        current = self.read()
         touched = arriving.select(self.month().alias(MONTH))
         if current is not None:
             # A known key may have been stored under another month.
