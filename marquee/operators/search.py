@@ -238,49 +238,3 @@ def boundary_search(index: SearchIndex, requests: DataFrame, routes: dict[str, s
         F.lit(None).cast(DoubleType()).alias("score"),
     )
     return hits.unionByName(refused)
-
-
-def fuse_ranks(rank_lists: list[DataFrame], key: list[str], k: int, rrf_k: int = 60) -> DataFrame:
-    """Reciprocal rank fusion: sum of 1/(rrf_k + rank) over the lists a document appears in."""
-    stacked = None
-    for ranks in rank_lists:
-        part = ranks.select(*key, "doc_id", (F.lit(1.0) / (F.lit(rrf_k) + F.col("rank"))).alias("rrf"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    fused = stacked.groupBy(*key, "doc_id").agg(F.sum("rrf").alias("score"))
-    return top_k(fused, key, k)
-
-
-def vector_top_k(doc_vectors: DataFrame, request_vectors: DataFrame, key: str, k: int, allowed: DataFrame) -> DataFrame:
-    """Cosine-similarity ranking of the documents each request may see.
-
-    ``allowed`` is (``key``, doc_id) pairs.  Documents are scored after the access
-    filter, so a request gets its best ``k`` however few it may see.  Vectors that are
-    zero or of another length than the request's are left out.
-    """
-    def dot(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast(DoubleType()), lambda acc, v: acc + v)
-
-    def with_norm(table: DataFrame, name: str, *keep: str) -> DataFrame:
-        v = table.select(*keep, F.col("vector").cast("array<double>").alias(name))
-        return v.withColumn(f"{name}_norm", F.sqrt(dot(F.col(name), F.col(name)))).where(F.col(f"{name}_norm") > 0)
-
-    scored = (
-        allowed.join(with_norm(request_vectors, "rv", key), key).join(with_norm(doc_vectors, "dv", "doc_id"), "doc_id")
-        .where(F.size("dv") == F.size("rv"))
-        .select(key, "doc_id", (dot(F.col("dv"), F.col("rv")) / (F.col("dv_norm") * F.col("rv_norm"))).alias("score"))
-    )
-    return top_k(scored, [key], k)
-
-
-def hybrid_search(index: SearchIndex, doc_vectors: DataFrame, requests: DataFrame, key: str, k: int,
-                  allowed: DataFrame, depth: int = 20, rrf_k: int = 60) -> DataFrame:
-    """Keyword and vector retrieval under an access filter, fused by reciprocal rank.
-
-    ``requests`` has ``key``, ``query`` (text) and ``vector``; ``allowed`` is
-    (``key``, doc_id) pairs a request may see.  Each retriever keeps its best
-    ``depth`` allowed documents, and the fused list keeps ``k``.
-    """
-    keyword = index.scores(requests.select(key, "query"), [key]).join(allowed, [key, "doc_id"], "left_semi")
-    kw_ranks = top_k(keyword, [key], depth)
-    vec_ranks = vector_top_k(doc_vectors, requests.select(key, "vector"), key, depth, allowed)
-    return fuse_ranks([kw_ranks, vec_ranks], [key], k, rrf_k).select(key, "rank", "doc_id", "score")

@@ -16,7 +16,7 @@ from marquee.operators import ai_usage as AI
 from marquee.operators import audit as A
 from marquee.operators import evaluation as E
 from marquee.operators import grants as G
-from marquee.operators import search as S
+from marquee.operators import hybrid as H
 from marquee.operators import usage as U
 from marquee.plans import search_jobs
 from marquee.sources.tables import TableSet
@@ -116,17 +116,18 @@ def entitlement_check(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
 
 
 def hybrid_search(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Keyword and vector search for each request of ``text_vector``, over the documents its user may see."""
+    """Keyword and vector search for each request of ``text_vector``, over the documents its user may see.
+
+    Of several rows with one id the smallest counts.
+    """
     t = TableSet(spark, folder)
-    texts = t["text_vector"]
-    vectors = texts.where(F.col("query").isNull()).select(F.col("text_id").alias("doc_id"), "vector")
-    requests = texts.where(F.col("query").isNotNull()).select(F.col("text_id").alias("request_id"), "user_name", "query", "vector")
-    index = search_jobs.saved_index(spark, folder)
-    accounts = requests.select("request_id", "user_name").join(t["account_map"].distinct(), "user_name")
-    allowed = index.docs.select("doc_id", F.explode("authorized_ids").alias("account_id")).join(accounts, "account_id").select(
-        "request_id", "doc_id"
-    ).distinct()
-    return S.hybrid_search(index, vectors, requests.drop("user_name"), "request_id", k, allowed)
+    texts, asked = t["text_vector"], F.col("query").isNotNull()
+    vectors = texts.where(~asked).groupBy(F.col("text_id").alias("doc_id")).agg(F.min("vector").alias("vector"))
+    requests = texts.where(asked).groupBy(F.col("text_id").alias("request_id")).agg(
+        F.min(F.struct("user_name", "query", "vector")).alias("r")
+    ).select("request_id", "r.*")
+    accounts = t["account_map"].groupBy("user_name").agg(F.collect_set("account_id").alias("accounts"))
+    return H.hybrid_search(search_jobs.saved_index(spark, folder), vectors, requests.join(accounts, "user_name"), "request_id", k)
 
 
 def _evaluation(spark: SparkSession, folder: str) -> DataFrame:

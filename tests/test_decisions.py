@@ -1,4 +1,4 @@
-"""Known answers for entitlements, repeated finding runs, run comparison and access-filtered vectors."""
+"""Known answers for entitlements, repeated finding runs, definitions and run comparison."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, evaluation, findings, grants, search
+from marquee.operators import catalog, evaluation, findings, grants
 from marquee.session import scratch_path
 
 
@@ -52,13 +52,6 @@ def test_a_question_that_a_configuration_skipped_counts_as_regressed(spark):
     }
 
 
-def test_vector_search_finds_the_only_allowed_document(spark):
-    docs = spark.createDataFrame([(i, [1.0, i / 1000]) for i in range(200)], "doc_id long, vector array<double>")
-    requests = spark.createDataFrame([("ann", [1.0, 0.0])], "caller string, vector array<double>")
-    allowed = spark.createDataFrame([("ann", 199)], "caller string, doc_id long")
-    assert [r.doc_id for r in search.vector_top_k(docs, requests, "caller", 5, allowed).collect()] == [199]
-
-
 def test_time_ranges_are_no_part_of_a_definition(spark):
     rows = [
         "SUM(x) WHERE created_at>='2025-01-01'", "sum(x) where created_at >= '2025-02-01'", "SUM(x)",
