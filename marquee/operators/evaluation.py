@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from marquee.operators import search as S
+from marquee.session import scratch_path
+
+# Scores are compared to six decimals; a bound may fall short by that much.
+ROUNDING = 1e-5
 
 
 def normalize_question(col: Column) -> Column:
@@ -15,17 +21,64 @@ def normalize_question(col: Column) -> Column:
     return F.trim(F.regexp_replace(cleaned, r"\s+", " "))
 
 
-def verified_question_match(questions: DataFrame, verified: DataFrame, q_key: list[str], v_key: str,
-                            q_text: str = "text", v_text: str = "text") -> DataFrame:
-    """Each incoming question's closest verified question: top-1 BM25 over the verified questions.
+@dataclass(frozen=True)
+class QuestionMatcher:
+    """Finds the closest verified question (highest BM25 score) without scoring all that share a word.
 
-    Questions sharing no term with any verified question get a null match.
+    ``weights`` holds what each word adds to the score of each verified question, and ``texts``
+    the same as one map for each question.
     """
-    index = S.build_search_index(verified.select(F.col(v_key).alias("doc_id"), F.col(v_text).alias("body")), "doc_id", "body", [])
-    req = questions.select(F.concat_ws("|", *[F.col(k).cast("string") for k in q_key]).alias("qid"),
-                           *q_key, F.col(q_text).alias("query"))
-    best = S.top_k(S.bm25_scores(index, req, ["qid"], "query"), ["qid"], 1)
-    return req.join(best, "qid", "left").select(*q_key, F.col("doc_id").alias(f"matched_{v_key}"), "score")
+
+    weights: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def over(cls, verified: DataFrame, id_col: str, text_col: str) -> QuestionMatcher:
+        """Of several rows with one id the smallest text counts."""
+        spark = verified.sparkSession
+        one = verified.groupBy(F.col(id_col).alias("doc_id")).agg(F.min(text_col).alias("body"))
+        index = S.build_search_index(one, "doc_id", "body", [])
+        path = scratch_path(spark, "question-words")
+        index.scored_postings().select("term", "doc_id", S.bm25_weight(index).alias("weight")).write.parquet(path)
+        weights = spark.read.parquet(path)
+        entries = F.collect_list(F.struct("term", "weight"))
+        return cls(weights, weights.groupBy("doc_id").agg(F.map_from_entries(entries).alias("weights")))
+
+    def _words(self, asked: DataFrame) -> DataFrame:
+        """Words of each distinct question, with the most that each can add, and that it and all lesser ones can add."""
+        tops = self.weights.groupBy("term").agg(F.max("weight").alias("top"), F.max_by("doc_id", "weight").alias("doc_id"))
+        words = asked.select("query").distinct().select("query", F.explode(F.array_distinct(S.tokens(F.col("query")))).alias("term"))
+        rest = F.sum("top").over(Window.partitionBy("query").orderBy("top", "term"))
+        return words.join(tops, "term").withColumn("rest", rest)
+
+    def _scored(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
+        terms = words.groupBy("query").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        score = F.aggregate("terms", F.lit(0.0), lambda total, t: total + F.coalesce(F.try_element_at("weights", t), F.lit(0.0)))
+        return pairs.join(terms, "query").join(self.texts, "doc_id").select("query", "doc_id", score.alias("score"))
+
+    def candidates(self, asked: DataFrame) -> DataFrame:
+        """Pairs (query, doc_id) that hold every closest question.
+
+        The best verified question for the rarest word sets a score to reach.  One that shares only
+        words that cannot add up to it is no candidate, so common words bring none.
+        """
+        words = self._words(asked)
+        first = words.groupBy("query").agg(F.max_by("doc_id", "top").alias("doc_id"))
+        reached = self._scored(first, words).select("query", F.col("score").alias("reached"))
+        needed = words.join(reached, "query").where(F.col("rest") >= F.col("reached") - ROUNDING).select("query", "term")
+        return needed.join(self.weights, "term").select("query", "doc_id").distinct()
+
+    def closest(self, asked: DataFrame) -> DataFrame:
+        """The closest verified question of each distinct ``query``: doc_id and score, ties to the smaller doc_id."""
+        return S.top_k(self._scored(self.candidates(asked), self._words(asked)), ["query"], 1).drop("rank")
+
+
+def verified_question_match(questions: DataFrame, verified: DataFrame, q_key: list[str], v_key: str,
+                            q_text: str = "text", v_text: str = "text") -> DataFrame:
+    """Each incoming question's closest verified question by BM25; null where no word is shared."""
+    asked = questions.select(*q_key, F.col(q_text).alias("query"))
+    best = QuestionMatcher.over(verified, v_key, v_text).closest(asked)
+    return asked.join(best, "query", "left").select(*q_key, F.col("doc_id").alias(f"matched_{v_key}"), "score")
 
 
 def suggest_verified(asked: DataFrame, verified: DataFrame, asked_text: str, verified_text: str, min_count: int = 2) -> DataFrame:

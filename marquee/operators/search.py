@@ -141,17 +141,20 @@ def corpus_constants(index: SearchIndex) -> tuple[Column, Column]:
     return n_map[F.col("_b")], dl_map[F.col("_b")]
 
 
+def bm25_weight(index: SearchIndex) -> Column:
+    """What a posting (with the document frequency of its term) adds to the score of its document."""
+    n, avgdl = corpus_constants(index)
+    df, tf = F.col("df"), F.col("tf").cast(DoubleType())
+    idf = F.log(1 + (n - df + 0.5) / (df + 0.5))
+    return idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / avgdl))
+
+
 def bm25_scores(index: SearchIndex, requests: DataFrame, key: list[str], query_col: str = "query",
                 boundary_col: str | None = None) -> DataFrame:
     """BM25 score of every (request, document) sharing at least one term; score > 0 only."""
     qt = request_terms(requests, key, query_col, boundary_col)
-    n, avgdl = corpus_constants(index)
     cand = qt.join(index.postings, ["_b", "term"]).join(index.term_stats, ["_b", "term"])
-    df, tf = F.col("df"), F.col("tf").cast(DoubleType())
-    idf = F.log(1 + (n - df + 0.5) / (df + 0.5))
-    norm = tf + K1 * (1 - B + B * F.col("dl") / avgdl)
-    contrib = idf * tf * (K1 + 1) / norm
-    scores = cand.groupBy(*key, "doc_id").agg(F.sum(contrib).alias("score"))
+    scores = cand.groupBy(*key, "doc_id").agg(F.sum(bm25_weight(index)).alias("score"))
     return scores.where(F.col("score") > 0)
 
 

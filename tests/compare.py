@@ -17,6 +17,9 @@ TABLES = [
 ]
 
 
+LAST_PLACE = None
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -74,8 +77,17 @@ def _close(a, b, tol) -> bool:
     return a == b
 
 
-def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, tol: float = 0.0) -> str | None:
-    """None when the Spark frame and the SQL result hold the same rows (within ``tol``), else a message."""
+def _last_places(column: list) -> float:
+    """One unit in the last decimal place that any value of a column of numbers uses; zero for whole numbers."""
+    places = max((max(0, -decimal.Decimal(repr(v)).as_tuple().exponent) for v in column if isinstance(v, float) and math.isfinite(v)), default=0)
+    return 1.000001 * 10.0**-places if 0 < places and any(v % 1 for v in column if isinstance(v, float)) else 0.0
+
+
+def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, tol: float | None = 0.0) -> str | None:
+    """None when the Spark frame and the SQL result hold the same rows (within ``tol``), else a message.
+
+    With ``LAST_PLACE``, numbers may differ by one unit in the last decimal place that their column uses.
+    """
     got_cols = spark_df.columns
     rel = con.sql(sql)
     want_cols = list(rel.columns)
@@ -91,7 +103,8 @@ def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, tol: float = 0.0) -
     def k(r):
         return tuple((x is None, round(x, 4) if isinstance(x, float) else (x if isinstance(x, int) else 0), "" if isinstance(x, (int, float)) or x is None else repr(x)) for x in r)
     got, want = sorted(got, key=k), sorted(want, key=k)
-    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
+    tols = [_last_places(column) if tol is LAST_PLACE else tol for column in zip(*want)]
+    bad = [(g, w) for g, w in zip(got, want) if not all(map(_close, g, w, tols))]
     if bad:
         return f"{len(bad)} rows differ, e.g. {bad[0][0]} vs {bad[0][1]}"
     return None

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from compare import diff, duckdb_over
+from compare import LAST_PLACE, diff, duckdb_over
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "marquee", "plans", "sql")
 PLAN_MODULES = [
@@ -39,5 +39,5 @@ def test_matches_reference_sql(spark, sf001, con, name):
     result = job(name)(spark, sf001)
     # Ratios are rounded half-up from exact decimals; DuckDB divides decimals as
     # doubles, so a value on a rounding boundary may differ in its last place.
-    assert diff(result, con, sql, tol=0.0100001) is None
+    assert diff(result, con, sql, tol=LAST_PLACE) is None
     assert len(con.sql(sql).fetchall()) == result.count()
