@@ -121,6 +121,19 @@ def write_once(df: DataFrame, root: str, prefix: str, fmt: str = "parquet") -> s
     return path
 
 
+def write_text(spark: SparkSession, root: str, name: str, text: str) -> None:
+    """Write a small file from the driver.  It gets its name once it is whole, so readers never see a part of it."""
+    fs, target = _fs(spark, f"{root}/{name}")
+    unfinished = _fs(spark, f"{root}/_{name}")[1]  # Spark reads no files whose names start like this
+    stream = fs.create(unfinished)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not fs.rename(unfinished, target):
+        raise OSError(f"cannot write {root}/{name}")
+
+
 def load_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Create a table from a query or literal rows (``errorifexists``), or add to it (``append``)."""
     if mode not in ("errorifexists", "append"):

@@ -7,6 +7,7 @@ table.  Earlier versions stay readable.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from marquee.sources import files
 
 MONTH = "_month"
 UNDATED = "undated"
+MANIFEST = "month string, path string"
 
 
 class MonthlyTable:
@@ -25,15 +27,21 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, root: str, date_col: str):
         self.spark, self.root, self.date_col = spark, root, date_col
         self.schema: StructType | None = None  # known after a write; else read from the files
+        self.known: tuple[str | None, dict[str, str]] = None, {}  # the version read last; versions never change
 
     def month(self):
         return F.coalesce(F.date_format(self.date_col, "yyyy-MM"), F.lit(UNDATED))
 
     def folders(self) -> dict[str, str]:
         """The folder of each month in the newest version."""
-        versions = f"{self.root}/versions"
-        done = [name for name in files.list_children(self.spark, versions) if files.complete(self.spark, f"{versions}/{name}")]
-        return dict(self.spark.read.parquet(f"{versions}/{max(done)}").collect()) if done else {}
+        versions = self._versions()
+        if versions and versions[-1] != self.known[0]:
+            rows = self.spark.read.schema(MANIFEST).json(f"{self.root}/versions/{versions[-1]}").collect()
+            self.known = versions[-1], dict(rows)
+        return dict(self.known[1])
+
+    def _versions(self) -> list[str]:
+        return [name for name in files.list_children(self.spark, f"{self.root}/versions") if name.startswith("v-")]
 
     def read(self, months: list[str] | None = None) -> DataFrame | None:
         """The rows of the newest version, or of some months of it; None if there are none."""
@@ -42,7 +50,7 @@ class MonthlyTable:
         return reader.parquet(*paths) if paths else None
 
     def has(self, number: int) -> bool:
-        return files.complete_child(self.spark, f"{self.root}/versions", _version(number)) is not None
+        return any(name.startswith(_version(number)) for name in self._versions())
 
     def replace(self, number: int, months: list[str], rows: DataFrame) -> None:
         """Write version ``number``, in which ``rows`` are all there is of ``months``."""
@@ -50,8 +58,8 @@ class MonthlyTable:
         rows.withColumn(MONTH, self.month()).hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(data)
         new = {name.partition("=")[2]: f"{data}/{name}" for name in files.list_children(self.spark, data) if name.startswith(f"{MONTH}=")}
         listed = {month: path for month, path in self.folders().items() if month not in months} | new
-        manifest = self.spark.createDataFrame(sorted(listed.items()), "month string, path string").coalesce(1)
-        files.write_once(manifest, f"{self.root}/versions", _version(number))
+        manifest = "".join(json.dumps({"month": month, "path": path}) + "\n" for month, path in sorted(listed.items()))
+        files.write_text(self.spark, f"{self.root}/versions", f"{_version(number)}-{uuid.uuid4().hex[:8]}", manifest)
 
     def merge(self, number: int, batch: DataFrame, key: list[str]) -> None:
         """Insert the rows of ``batch``, or let them replace those with the same key, as version ``number``.

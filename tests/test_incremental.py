@@ -149,3 +149,4 @@ def test_merges_write_only_the_months_they_touch(spark):
     assert sorted(last) == ["2025-01", "2025-03", "undated"] and {m for m in last if last[m] == first[m]} == {"2025-01", "undated"}
     table.merge(2, spark.createDataFrame([(9, jan, 9)], schema), ["id"])  # a version that exists stays
     assert table.folders() == last
+    assert MonthlyTable(spark, table.root, "day").folders() == last  # as a later run reads it
