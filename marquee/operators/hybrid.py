@@ -5,8 +5,8 @@ vector ranking of the documents that a request may see.  Neither ranking is sort
 first ``rank_offset + 2 * k`` documents: one that leads neither scores less than ``2 / (2 *
 rank_offset + 2 * k)``, which the first ``k`` of either ranking reach.  Of the leaders, only those
 that may still be among the best ``k`` get their exact rank in the other ranking, by counting
-the documents before them.  Requests and documents meet on account ids, and only counts and
-leaders are shuffled.
+the documents before them.  Requests and documents meet on account ids before anything is
+scored, so the work grows with the documents that requests may see, not with all that share a word.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
+from marquee.operators import search as S
 from marquee.operators.search import SCORE_DECIMALS, top_k
 from marquee.session import scratch_path
 
@@ -24,29 +25,35 @@ def _dot(a: Column, b: Column) -> Column:
 
 
 def _with_length(table: DataFrame, name: str) -> DataFrame:
-    """The column ``vector`` as doubles under ``name``, with its length; null, zero and non-finite vectors are left out."""
+    """The column ``vector`` as doubles under ``name``, with its length: null unless that is positive and finite."""
     v = table.withColumn(name, F.col("vector").cast("array<double>")).drop("vector")
-    return v.withColumn(f"{name}_length", F.sqrt(_dot(F.col(name), F.col(name)))).where(
-        (F.col(f"{name}_length") > 0) & (F.col(f"{name}_length") < float("inf"))
-    )
+    length = F.sqrt(_dot(F.col(name), F.col(name)))
+    return v.withColumn(f"{name}_length", F.when((length > 0) & (length < float("inf")), length))
 
 
-def vector_scores(doc_vectors: DataFrame, requests: DataFrame, key: str) -> DataFrame:
-    """Cosine of each request with every document that shares one of its accounts.
+def allowed_scores(index, doc_vectors: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """Keyword (BM25) and vector (cosine) score of each request and each document that shares one of its accounts.
 
-    ``doc_vectors`` has doc_id, vector and ``authorized_ids``; ``requests`` has ``key``, vector and
-    ``accounts``.  Vectors that are null, zero, not finite or of another length than the
-    request's are left out.
+    Documents take the weights of their words along to the requests of their accounts, so no
+    pair is made that the request may not see.  ``keyword`` is null where no word is shared;
+    ``vector`` where either vector is null, zero or not finite, or their lengths differ.
     """
-    docs = _with_length(doc_vectors.select("doc_id", "vector", "authorized_ids"), "dv")
-    asked = _with_length(requests.select(key, "vector", "accounts"), "rv")
+    tables = index.tables()
+    asked = _with_length(requests.select(key, "vector", "accounts", F.array_distinct(S.tokens(F.col("query"))).alias("terms")), "rv")
+    wanted = asked.select(F.explode("terms").alias("term")).distinct()
+    weights = tables.scored_postings().join(wanted, "term", "left_semi").withColumn("weight", S.bm25_weight(tables))
+    words = weights.groupBy("doc_id").agg(F.collect_list(F.struct("term", "weight")).alias("words"))
+    docs = tables.docs.select("doc_id", "authorized_ids").join(words, "doc_id", "left")
+    docs = docs.join(_with_length(doc_vectors.select("doc_id", "vector"), "dv"), "doc_id", "left")
     pairs = docs.withColumn("account", F.explode(F.array_distinct("authorized_ids"))).join(
         asked.withColumn("account", F.explode(F.array_distinct("accounts"))), "account"
     )
     # Of several shared accounts only the first gives a pair.
     once = F.col("account") == F.array_min(F.array_intersect("authorized_ids", "accounts"))
-    cosine = _dot(F.col("dv"), F.col("rv")) / (F.col("dv_length") * F.col("rv_length"))
-    return pairs.where(once & (F.size("dv") == F.size("rv"))).select(key, "doc_id", cosine.alias("score"))
+    shared = F.filter("words", lambda word: F.array_contains("terms", word["term"]))
+    keyword = F.when(F.size(shared) > 0, F.aggregate(shared, F.lit(0.0), lambda total, word: total + word["weight"]))
+    cosine = F.when(F.size("dv") == F.size("rv"), _dot(F.col("dv"), F.col("rv")) / (F.col("dv_length") * F.col("rv_length")))
+    return pairs.where(once).select(key, "doc_id", keyword.alias("keyword"), cosine.alias("vector"))
 
 
 def _ranks(scores: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -101,7 +108,9 @@ def hybrid_search(index, doc_vectors: DataFrame, requests: DataFrame, key: str,
     ``requests`` has ``key``, ``query`` (text), ``vector`` and ``accounts``; a document may be seen
     if its ``authorized_ids`` share an account.  Null or empty lists allow nothing.
     """
-    access = index.docs.select("doc_id", "authorized_ids")
-    keyword = index.scores(requests.select(key, "query"), [key]).join(access, "doc_id").join(requests.select(key, "accounts"), key)
-    keyword = keyword.where(F.arrays_overlap("authorized_ids", "accounts")).select(key, "doc_id", "score")
-    return fuse(keyword, vector_scores(doc_vectors.join(access, "doc_id"), requests, key), key, k, rank_offset)
+    # One row for each document that a request may see; saved, as both rankings read them several times.
+    path = scratch_path(requests.sparkSession, "hybrid-scores")
+    allowed_scores(index, doc_vectors, requests, key).write.parquet(path)
+    scores = requests.sparkSession.read.parquet(path)
+    keyword, vector = (scores.select(key, "doc_id", F.col(name).alias("score")).where("score IS NOT NULL") for name in ("keyword", "vector"))
+    return fuse(keyword, vector, key, k, rank_offset)

@@ -44,6 +44,10 @@ class SearchIndex:
     attributes: tuple[str, ...]
     boundary: str | None = None
 
+    def tables(self) -> SearchIndex:
+        """The index as plain tables, which it is already."""
+        return self
+
     def scores(self, requests: DataFrame, key: list[str], query_col: str = "query", boundary_col: str | None = None) -> DataFrame:
         return bm25_scores(self, requests, key, query_col, boundary_col)
 
