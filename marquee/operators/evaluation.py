@@ -44,41 +44,62 @@ class QuestionMatcher:
         entries = F.collect_list(F.struct("term", "weight"))
         return cls(weights, weights.groupBy("doc_id").agg(F.map_from_entries(entries).alias("weights")))
 
-    def _words(self, asked: DataFrame) -> DataFrame:
-        """Words of each distinct question, with the most that each can add, and that it and all lesser ones can add."""
-        tops = self.weights.groupBy("term").agg(F.max("weight").alias("top"), F.max_by("doc_id", "weight").alias("doc_id"))
-        words = asked.select("query").distinct().select("query", F.explode(F.array_distinct(S.tokens(F.col("query")))).alias("term"))
-        rest = F.sum("top").over(Window.partitionBy("query").orderBy("top", "term"))
-        return words.join(tops, "term").withColumn("rest", rest)
+    def _questions(self, asked: DataFrame) -> DataFrame:
+        """One row for each distinct ``query``, under its digest: texts are not carried along.
 
-    def _scored(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
-        terms = words.groupBy("query").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-        score = F.aggregate("terms", F.lit(0.0), lambda total, t: total + F.coalesce(F.try_element_at("weights", t), F.lit(0.0)))
-        return pairs.join(terms, "query").join(self.texts, "doc_id").select("query", "doc_id", score.alias("score"))
+        ``terms`` are its known words, those that can add most first, and ``tops`` what each can add.
+        The best verified question for the first word sets the score ``reached``.
+        """
+        tops = self.weights.groupBy("term").agg(F.max("weight").alias("top"), F.max_by("doc_id", "weight").alias("doc_id"))
+        words = asked.select(question_digest(F.col("query")).alias("question"), F.explode(F.array_distinct(S.tokens(F.col("query")))).alias("term"))
+        words = words.join(tops, "term").groupBy("question").agg(
+            F.sort_array(F.collect_set(F.struct("top", "term", "doc_id")), asc=False).alias("words")
+        )
+        terms = words.select("question", F.col("words.term").alias("terms"), F.col("words.top").alias("tops"), F.col("words")[0]["doc_id"].alias("doc_id"))
+        return terms.join(self.texts, "doc_id").select("question", "terms", "tops", _score(_shared_terms()).alias("reached"))
 
     def candidates(self, asked: DataFrame) -> DataFrame:
-        """Pairs (query, doc_id) that hold every closest question.
+        """Scored pairs (question, doc_id) that hold every closest question, each once.
 
-        The best verified question for the rarest word sets a score to reach.  One that shares only
-        words that cannot add up to it is no candidate, so common words bring none.
+        A pair is found by the first of the words it shares.  If that word and all later ones cannot
+        add up to the score reached, it is no candidate, so common words bring few.
         """
-        words = self._words(asked)
-        first = words.groupBy("query").agg(F.max_by("doc_id", "top").alias("doc_id"))
-        reached = self._scored(first, words).select("query", F.col("score").alias("reached"))
-        needed = words.join(reached, "query").where(F.col("rest") >= F.col("reached") - ROUNDING).select("query", "term")
-        return needed.join(self.weights, "term").select("query", "doc_id").distinct()
+        enough = F.col("reached") - ROUNDING
+        words = self._questions(asked).select("*", F.posexplode("terms").alias("place", "term"))
+        words = words.withColumn("later", _sum(F.slice("tops", F.col("place") + 2, F.size("tops"))))
+        words = words.where(F.col("tops")[F.col("place")] + F.col("later") >= enough).select("question", "terms", "reached", "term", "later")
+        pairs = words.join(self.weights, "term").where(F.col("weight") + F.col("later") >= enough).join(self.texts, "doc_id")
+        first = pairs.where(_shared_terms()[0] == F.col("term"))
+        return first.select("question", "doc_id", "reached", _score(_shared_terms()).alias("score"))
 
     def closest(self, asked: DataFrame) -> DataFrame:
-        """The closest verified question of each distinct ``query``: doc_id and score, ties to the smaller doc_id."""
-        return S.top_k(self._scored(self.candidates(asked), self._words(asked)), ["query"], 1).drop("rank")
+        """The closest verified question of each distinct ``query``, by its digest: question, doc_id and score, ties to the smaller doc_id."""
+        able = self.candidates(asked).where(F.col("score") >= F.col("reached") - ROUNDING)
+        return S.top_k(able.select("question", "doc_id", "score"), ["question"], 1).drop("rank")
+
+
+def question_digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _shared_terms() -> Column:
+    return F.array_intersect("terms", F.map_keys("weights"))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _score(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.element_at("weights", term))
 
 
 def verified_question_match(questions: DataFrame, verified: DataFrame, q_key: list[str], v_key: str,
                             q_text: str = "text", v_text: str = "text") -> DataFrame:
     """Each incoming question's closest verified question by BM25; null where no word is shared."""
-    asked = questions.select(*q_key, F.col(q_text).alias("query"))
-    best = QuestionMatcher.over(verified, v_key, v_text).closest(asked)
-    return asked.join(best, "query", "left").select(*q_key, F.col("doc_id").alias(f"matched_{v_key}"), "score")
+    best = QuestionMatcher.over(verified, v_key, v_text).closest(questions.select(F.col(q_text).alias("query")))
+    asked = questions.select(*q_key, question_digest(F.col(q_text)).alias("question"))
+    return asked.join(best, "question", "left").select(*q_key, F.col("doc_id").alias(f"matched_{v_key}"), "score")
 
 
 def suggest_verified(asked: DataFrame, verified: DataFrame, asked_text: str, verified_text: str, min_count: int = 2) -> DataFrame:

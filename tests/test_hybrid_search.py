@@ -8,6 +8,7 @@ import pytest
 
 from marquee.operators import hybrid
 from marquee.operators.search import build_search_index
+from plan_metrics import largest_metric
 
 
 def ranking(scores: dict) -> dict:
@@ -57,14 +58,6 @@ def test_a_request_sees_documents_of_its_accounts_only(spark):
     assert sorted((r.request_id, r["rank"], r.doc_id) for r in out) == [(1, 1, 197), (1, 2, 198), (1, 3, 199), (3, 1, 203)]
 
 
-def most_rows(node) -> int:
-    """The most rows that any step of a finished plan put out."""
-    inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}.get(node.getClass().getSimpleName())
-    below = [getattr(node, inner)()] if inner else [node.children().apply(i) for i in range(node.children().size())]
-    metric = node.metrics().get("numOutputRows")
-    return max([metric.get().value() if metric.isDefined() else 0, *map(most_rows, below)])
-
-
 def test_only_pairs_that_a_request_may_see_are_made(spark):
     accounts, each = 60, 5
     rows = [(i, "budget budget pacing" if i % 2 else "lift", [f"a{i % accounts}"], [1.0, i / 100]) for i in range(accounts * each)]
@@ -76,6 +69,6 @@ def test_only_pairs_that_a_request_may_see_are_made(spark):
     scores = hybrid.allowed_scores(index, docs.select("doc_id", "vector"), requests, "request_id")
     got = {(r.request_id, r.doc_id): r.keyword for r in scores.collect()}
     assert set(got) == {(i % accounts, i) for i in range(accounts * each)}
-    assert most_rows(scores._jdf.queryExecution().executedPlan()) <= 3 * len(rows)
+    assert largest_metric(scores._jdf.queryExecution().executedPlan(), "numOutputRows") <= 3 * len(rows)
     whole = {(r.request_id, r.doc_id): r.score for r in index.scores(requests, ["request_id"]).collect()}
     assert {pair: score for pair, score in got.items() if score is not None} == {pair: pytest.approx(whole[pair]) for pair in got if pair in whole}

@@ -6,6 +6,7 @@ import random
 
 from marquee.operators import evaluation
 from marquee.operators import search as S
+from plan_metrics import largest_metric
 
 
 def test_closest_question_equals_scoring_all_pairs(spark):
@@ -26,3 +27,12 @@ def test_closest_question_equals_scoring_all_pairs(spark):
     assert {r.q: (r.matched_v, r.score) for r in got} == {q: best.get(q, (None, None)) for q, _ in rows}
     matcher = evaluation.QuestionMatcher.over(verified, "v", "text")
     assert matcher.candidates(asked.withColumnRenamed("text", "query")).count() < pairs.count() / 3
+
+
+def test_long_questions_are_not_carried_to_their_candidates(spark):
+    verified = spark.createDataFrame([(i, f"spend of channel c{i} by month") for i in range(50)], "v long, text string")
+    padding = "?! " * 40_000
+    asked = spark.createDataFrame([(i, f"spend by month {padding} {i}") for i in range(40)], "q long, text string")
+    best = evaluation.QuestionMatcher.over(verified, "v", "text").closest(asked.withColumnRenamed("text", "query"))
+    assert len(best.collect()) == 40
+    assert largest_metric(best._jdf.queryExecution().executedPlan(), "dataSize") < 40 * len(padding)
