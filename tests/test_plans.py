@@ -6,6 +6,8 @@ import inspect
 
 import pytest
 
+from marquee.operators.search import index_postings
+from marquee.operators.search_segments import StoredIndex
 from marquee.plans import audit_jobs, campaign_reports, catalog_jobs, governance_jobs, search_jobs, usage_reports
 
 PURE_MODULES = [campaign_reports, usage_reports, audit_jobs, catalog_jobs, search_jobs, governance_jobs]
@@ -20,6 +22,8 @@ SKIP = {"effective_grants", "revocation_impact", "unexpected_role", "column_line
 
 
 def plan_of(df) -> str:
+    if isinstance(df, StoredIndex):  # a saved index is read as its postings
+        df = index_postings(df.tables())
     df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
